@@ -37,9 +37,9 @@ class CastingModel:
         self._directors = self._history.groupBy("director").agg(F.count("*").alias("performers"))
         self._performers = materialize(self._with_circles())
         chart = number_rows(self._performers, [F.desc("directors"), "performer"])
-        self._most_popular = materialize(
-            first_missing(self._directors.select("director"), self._history.select(_PAIR), chart, n)
-        )
+        directors = self._directors.select("director")
+        ruled_out = self._history.select(_PAIR).union(directors.select("director", "director"))
+        self._most_popular = materialize(first_missing(directors, ruled_out, chart, n))
 
     def _with_circles(self) -> DataFrame:
         closeness = F.struct("past_titles", "performers", "director")

@@ -19,15 +19,19 @@ def matching_pairs(
     ``a`` has the lower ``member``. This is the last step of a search: callers choose keys under
     which a match is a result or a likely one. The members of a common key are dealt into blocks
     of about ``tile``, and each pair of blocks is a join key of its own, so no task gets more than
-    its share of the output.
+    its share of the output. Without keys, every two rows match.
     """
     common_keys = (
         members.groupBy(*keys)
         .agg(F.ceil(F.count("*") / tile).cast("int").alias("_blocks"))
         .where(F.col("_blocks") > 1)
     )
+    if keys:
+        sized = skew_join(members, common_keys, keys, "left")
+    else:
+        sized = members.withColumn("_blocks", common_keys.scalar())
     blocks = F.coalesce("_blocks", F.lit(1))
-    dealt = skew_join(members, common_keys, keys, "left").select(
+    dealt = sized.select(
         *keys,
         F.struct(*(name for name in members.columns if name not in keys)).alias("_member"),
         F.pmod(F.hash(member), blocks).alias("_own"),

@@ -35,6 +35,7 @@ LOSSLESS_CSV = CsvFormat(
     {
         "header": True,
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "nullValue": MISSING,
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": False,

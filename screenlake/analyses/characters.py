@@ -9,8 +9,7 @@ from screenlake.operators.ranking import top_k
 
 
 def _named_roles(credits: DataFrame) -> DataFrame:
-    # An inner explode would make the optimizer parse each list again to test that it has entries.
-    name = F.explode_outer(json_strings("characters")).alias("character_name")
+    name = F.explode(json_strings("characters")).alias("character_name")
     return played_roles(credits).select("tconst", "nconst", name).where("character_name <> ''")
 
 

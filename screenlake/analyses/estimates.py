@@ -31,7 +31,9 @@ def approx_people_by_genre_decade(
     )
 
 
-def approx_vote_quantiles(titles: DataFrame, ratings: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_vote_quantiles(
+    titles: DataFrame, ratings: DataFrame, accuracy: int = 10_000
+) -> DataFrame:
     """The median, 90th and 99th percentile of votes per title type, for choosing thresholds.
 
     Each is a value that occurs, and its rank is off by at most ``1 / accuracy`` of the group.
@@ -83,7 +85,7 @@ def approx_region_overlap(aliases: DataFrame, sketch_bits: int = 14) -> DataFram
     in_both = F.theta_sketch_estimate(F.theta_intersection("a.sketch", "b.sketch"))
     overlap = F.col("in_both") / (F.col("a.titles") + F.col("b.titles") - F.col("in_both"))
     return (
-        matching_pairs(sketches.withColumn("report", F.lit(1)), ["report"], "region", tile=16)
+        matching_pairs(sketches, [], "region", tile=16)
         .withColumn("in_both", F.least(in_both, "a.titles", "b.titles"))
         .select(
             F.col("a.region").alias("region_a"),

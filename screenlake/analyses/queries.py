@@ -31,7 +31,9 @@ def people_born_between(spark: SparkSession, folder: str, **options) -> DataFram
     return standard.people_born_between(Catalog.open(spark, folder).people(), **options)
 
 
-def long_titles(spark: SparkSession, folder: str, title_type: str = "movie", **options) -> DataFrame:
+def long_titles(
+    spark: SparkSession, folder: str, title_type: str = "movie", **options
+) -> DataFrame:
     """The movies that run for more than two hours."""
     of_type = Catalog.open(spark, folder).titles(titleType=title_type)
     return standard.long_titles(of_type, title_type=title_type, **options)

@@ -35,7 +35,8 @@ def rating_history(readings: DataFrame) -> DataFrame:
 
     Of several readings at one instant, only that with the greatest ``updateId`` counts.
     """
-    instants = latest_readings(usable_readings(readings), ["tconst", "observedAt"], ["averageRating"])
+    usable = usable_readings(readings)
+    instants = latest_readings(usable, ["tconst", "observedAt"], ["averageRating"])
     numbered = in_group_order(
         instants.select("tconst", F.col("observedAt").alias("valid_from"), "averageRating"),
         ["tconst"],

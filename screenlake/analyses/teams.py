@@ -19,7 +19,7 @@ def co_star_pairs(credits: DataFrame, min_titles: int = 2) -> DataFrame:
 
     ``overlap`` is the share of the titles of either that they made together.
     """
-    pairs = overlapping_sets(appearances(credits), "nconst", "tconst", min_titles)
+    pairs = overlapping_sets(materialize(appearances(credits)), "nconst", "tconst", min_titles)
     return pairs.selectExpr(
         "a AS nconst_a", "b AS nconst_b", "shared AS shared_titles", "jaccard AS overlap"
     )
@@ -27,7 +27,7 @@ def co_star_pairs(credits: DataFrame, min_titles: int = 2) -> DataFrame:
 
 def _movie_teams(credits: DataFrame, titles: DataFrame) -> DataFrame:
     movies = titles.where(F.col("titleType") == "movie").select("tconst")
-    return participations(skew_join(credits, movies, "tconst"))
+    return materialize(participations(skew_join(credits, movies, "tconst", "left_semi")))
 
 
 def similar_movies_by_team(
@@ -46,7 +46,7 @@ def recurring_trios(credits: DataFrame, titles: DataFrame, min_movies: int = 3)
     Any two of such a trio recur as a pair, so only recurring pairs are extended. Each is filed
     under its less busy member, whose few movies are the only ones that need to be looked at.
     """
-    teams = materialize(_movie_teams(credits, titles))
+    teams = _movie_teams(credits, titles)
     pairs = overlapping_sets(teams, "nconst", "tconst", min_movies)
     a_is_anchor = F.col("size_a") <= F.col("size_b")
     partners = pairs.select(

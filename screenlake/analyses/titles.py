@@ -46,7 +46,9 @@ def weighted_top_movies(
     overall_mean = movies.agg(F.avg("averageRating")).scalar()
     votes = F.col("numVotes").cast("double")
     score = (votes * F.col("averageRating") + overall_mean * prior_votes) / (votes + prior_votes)
-    scored = movies.select("tconst", "primaryTitle", "averageRating", "numVotes", score.alias("score"))
+    scored = movies.select(
+        "tconst", "primaryTitle", "averageRating", "numVotes", score.alias("score")
+    )
     chart = top_k(scored, [F.desc("score"), "tconst"], k, rank="row_num")
     return chart.select("row_num", *scored.columns)
 

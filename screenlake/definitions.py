@@ -12,8 +12,8 @@ from screenlake.sources.schemas import DELIVERIES, DUMP, Table
 
 _TYPING = {
     "string": r"nullif(nullif({0}, ''), '\N')",
-    "int": "CASE WHEN regexp_full_match({0}, ' *[+-]?[0-9]+ *') THEN try_cast({0} AS INT) END",
-    "double": r"CASE WHEN regexp_full_match({0}, ' *[+-]?[0-9]+(\.[0-9]+)? *') THEN {0}::DOUBLE END",
+    "int": "try_cast(regexp_extract({0}, '^ *[+-]?[0-9]+ *$') AS INT)",
+    "double": r"try_cast(regexp_extract({0}, '^ *[+-]?[0-9]+(\.[0-9]+)? *$') AS DOUBLE)",
 }
 
 

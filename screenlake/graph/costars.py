@@ -3,7 +3,7 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenlake.analyses.people import appearances
@@ -41,13 +41,14 @@ def co_star_graph(credits: DataFrame, crowd_above: int | None = None) -> CoStarG
     crowds = materialize(sizes.where(F.col("count") > crowd_above).select("tconst"))
     cohorts, links = _cohorts(skew_join(cast.rows, crowds, "tconst", "left_semi"))
 
-    members = skew_join(skew_join(cast.rows, crowds, "tconst", "left_anti"), cohorts, "nconst", "left")
+    in_other_titles = skew_join(cast.rows, crowds, "tconst", "left_anti")
+    members = skew_join(in_other_titles, cohorts, "nconst", "left")
     pairs = matching_pairs(members, ["tconst"], "nconst").selectExpr(
         "a.nconst AS a", "b.nconst AS b", "a.cohort AS cohort", "b.cohort AS other"
     )
     not_implied = skew_join(pairs, links, ["cohort", "other"], "left_anti").distinct()
-    both_ways = "stack(2, a, b, cohort, other, b, a, other, cohort)"
-    edges = materialize(not_implied.selectExpr(f"{both_ways} AS (src, dst, src_cohort, dst_cohort)"))
+    both_ways = not_implied.selectExpr("stack(2, a, b, cohort, other, b, a, other, cohort)")
+    edges = materialize(both_ways.toDF("src", "dst", "src_cohort", "dst_cohort"))
 
     reach = links.groupBy("cohort").agg((F.sum("other_size") - 1).alias("co_stars"))
     people = (
@@ -63,8 +64,8 @@ def co_star_graph(credits: DataFrame, crowd_above: int | None = None) -> CoStarG
 def _cohorts(in_crowds: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each crowd member's cohort, and the links between cohorts."""
     # A 128-bit digest of a set of titles that needs neither their order nor a list of them.
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), "tconst")) for half in range(2)]
-    cohorts = materialize(in_crowds.groupBy("nconst").agg(F.concat_ws(":", *halves).alias("cohort")))
+    digest = F.concat_ws(":", *(F.bit_xor(F.xxhash64(F.lit(half), "tconst")) for half in range(2)))
+    cohorts = materialize(in_crowds.groupBy("nconst").agg(digest.alias("cohort")))
     # All of a cohort is in each of its crowds, so counting it in any of them gives its size.
     seats = skew_join(in_crowds, cohorts, "nconst").groupBy("tconst", "cohort").count()
     between = matching_pairs(seats, ["tconst"], "cohort").selectExpr(
@@ -93,7 +94,7 @@ def co_star_core(graph: CoStarGraph, k: int = 10) -> DataFrame:
         remaining, earlier = table.rows, table
 
 
-def _without(graph: CoStarGraph, remaining: DataFrame, leaves) -> DataFrame:
+def _without(graph: CoStarGraph, remaining: DataFrame, leaves: Column) -> DataFrame:
     """The people who stay, with their counts reduced by the co-stars who leave."""
     leavers = remaining.where(leaves)
     lost_edges = skew_join(graph.edges, leavers.selectExpr("nconst AS src"), "src").selectExpr(

@@ -1,13 +1,15 @@
 """People and titles as a two-sided network, laid out for sending values along its links."""
 
-from pyspark import StorageLevel
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenlake.operators.joins import skew_join
+from screenlake.session import shuffle_partitions
 from screenlake.sources.scratch import materialize
 
-LINKS_PER_PART = 100_000
+_MIN_LINKS_PER_PARTITION = 50_000
+_PARTS_PER_PARTITION = 4
 
 
 class _Side:
@@ -16,35 +18,43 @@ class _Side:
     The links of a hub are dealt into several parts, and its value is sent to each of them.
     """
 
-    def __init__(self, links: DataFrame, end: str, other_end: str, links_per_part: int):
+    def __init__(self, links: DataFrame, total: int, end: str, other_end: str):
         self._end = end
-        parts = F.ceil(F.count("*") / links_per_part).cast("int").alias("_parts")
-        self._hubs = materialize(links.groupBy(end).agg(parts).where(F.col("_parts") > 1))
-        partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        even_share = total / shuffle_partitions(links.sparkSession)
+        per_partition = max(even_share, _MIN_LINKS_PER_PARTITION)
+        parts = F.ceil(F.count("*") * _PARTS_PER_PARTITION / per_partition).cast("int")
+        hubs = links.groupBy(end).agg(parts.alias("_parts")).where("_parts > 1")
+        # A hub has more links than a part holds, so there are fewer hubs than parts.
+        self._hubs = F.broadcast(materialize(hubs))
         self.links = (
             self._with_parts(links)
             .select(end, other_end, F.pmod(F.hash(other_end), "_parts").alias("_part"))
-            .repartition(partitions, end, "_part")
+            .repartition(max(math.ceil(total / per_partition), 1), end, "_part")
             .sortWithinPartitions(end, "_part")
-            .persist(StorageLevel.MEMORY_AND_DISK_DESER)
+            .persist()
         )
 
     def _with_parts(self, rows: DataFrame) -> DataFrame:
-        return skew_join(rows, self._hubs, self._end, "left").fillna({"_parts": 1})
+        return rows.join(self._hubs, self._end, "left").fillna({"_parts": 1})
 
     def send(self, values: DataFrame) -> DataFrame:
-        every_part = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
-        copies = self._with_parts(values).withColumn("_part", every_part)
-        return self.links.join(copies, [self._end, "_part"]).drop("_part", "_parts")
+        copies = self._with_parts(values).selectExpr(
+            *values.columns, "explode(sequence(0, _parts - 1)) AS _part"
+        )
+        return self.links.join(copies, [self._end, "_part"]).drop("_part")
 
 
 class Network:
-    """A context in which values travel over ``links``, the distinct pairs of title and person."""
+    """A context in which values travel over ``links``, the distinct pairs of title and person.
+
+    The links are cached while it lasts. They should be a written table, from which a partition
+    that is lost with its executor can be rebuilt cheaply.
+    """
 
-    def __init__(self, links: DataFrame, links_per_part: int = LINKS_PER_PART):
-        links = links.select("tconst", "nconst")
-        self._people = _Side(links, "nconst", "tconst", links_per_part)
-        self._titles = _Side(links, "tconst", "nconst", links_per_part)
+    def __init__(self, links: DataFrame):
+        links, total = links.select("tconst", "nconst"), links.count()
+        self._people = _Side(links, total, "nconst", "tconst")
+        self._titles = _Side(links, total, "tconst", "nconst")
 
     def to_titles(self, by_person: DataFrame) -> DataFrame:
         """Repeat each person's row for every one of their titles, adding ``tconst``."""

@@ -33,9 +33,9 @@ def collaboration_components(credits: DataFrame) -> DataFrame:
 def connected_labels(edges: DataFrame) -> DataFrame:
     """A ``label`` for each ``node`` that has a neighbour, shared exactly within a component.
 
-    Every node merges into the member of its neighbourhood with the lowest hash, and the smaller
-    graph that is left is treated in the same way under a new hash. That takes a logarithmic
-    number of steps even for one long chain (Bögeholz, Brand and Todor, ICDE 2020).
+    Nodes that are near the same node of low hash merge, and the smaller graph that is left is
+    treated in the same way under a new hash. Such random contraction takes a logarithmic number
+    of steps even for one long chain (Bögeholz, Brand and Todor, ICDE 2020).
     """
     edges = edges.toDF("a", "b")
     labels = edges.toDF("node", "label").where(F.lit(False))
@@ -47,12 +47,7 @@ def connected_labels(edges: DataFrame) -> DataFrame:
             earlier.discard()
         if not table.count:
             break
-        offers = table.rows.selectExpr(
-            "explode(array(a, b)) AS node",
-            f"if(xxhash64({step}, a) <= xxhash64({step}, b), a, b) AS label",
-        )
-        lowest = F.min_by("label", F.xxhash64(F.lit(step), "label"))
-        merges.append(materialize(offers.groupBy("node").agg(lowest.alias("label"))))
+        merges.append(materialize(_nearby_low_hashes(table.rows, step)))
         edges, earlier = relabel(table.rows, ["a", "b"], merges[-1]), table
 
     for merge in reversed(merges):
@@ -61,10 +56,25 @@ def connected_labels(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _nearby_low_hashes(edges: DataFrame, seed: int) -> DataFrame:
+    """Label each node with its neighbour of lowest hash or with that one's, whichever is lower.
+
+    Looking two steps ahead merges a hub and all its followers at once, whatever its own hash.
+    """
+    choices = (
+        edges.selectExpr("stack(2, a, b, b, a) AS (node, near)")
+        .groupBy("node")
+        .agg(F.expr(f"min_by(near, xxhash64({seed}, near)) AS near"))
+    )
+    return skew_join(choices, choices.toDF("near", "far"), "near", "left").selectExpr(
+        "node", f"if(xxhash64({seed}, near) < xxhash64({seed}, far), near, far) AS label"
+    )
+
+
 def relabel(rows: DataFrame, columns: list[str], new_names: DataFrame) -> DataFrame:
     """Replace the nodes in ``columns``. ``new_names`` has two columns: a node and its new name."""
     for column in columns:
-        renamed = skew_join(rows, new_names.toDF(column, "_new_name"), column)
+        renamed = skew_join(rows, new_names.toDF(column, "_new_name"), column, "left")
         rows = renamed.withColumn(column, F.col("_new_name")).select(*rows.columns)
     return rows
 
@@ -81,7 +91,9 @@ def degrees_of_separation(credits: DataFrame, source: str | None = None) -> Data
         start = top_k(people, [F.desc("count"), "nconst"], 1)
     else:
         start = people.where(F.col("nconst") == source)
-    frontier = ScratchTable(start.selectExpr("nconst", "0 AS distance", "string(NULL) AS via_nconst"))
+    frontier = ScratchTable(
+        start.selectExpr("nconst", "0 AS distance", "string(NULL) AS via_nconst")
+    )
     levels = [frontier.rows]
     with Network(links) as network:
         while frontier.count:

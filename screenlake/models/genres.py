@@ -24,11 +24,9 @@ def predict_title_genres(
     cube of that share, so one telling feature outvotes many vague ones. ``prior_titles`` are
     added to the denominator, so that a feature seen once does not seem certain.
     """
-    genres = distinct_pieces("genres")
-    split = time_split(F.size(genres) > 0, "unlabelled", holdout_year)
-    examples = titles.select(
-        "tconst", split.alias("split"), F.when(split == "train", genres).alias("genres")
-    )
+    split = time_split(F.size("genres") > 0, "unlabelled", holdout_year)
+    listed = titles.withColumn("genres", distinct_pieces("genres"))
+    examples = materialize(listed.select("tconst", split.alias("split"), "genres"))
     features = materialize(
         union_all(
             [

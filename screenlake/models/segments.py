@@ -1,11 +1,12 @@
 """Clustering people into kinds of career."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenlake.operators.joins import skew_join
+from screenlake.session import run_together
 from screenlake.sources.schemas import ACTING
 from screenlake.sources.scratch import ScratchTable
 
@@ -35,12 +36,12 @@ def career_features(credits: DataFrame, titles: DataFrame) -> DataFrame:
 
 
 def career_segments(
-    credits: DataFrame, titles: DataFrame, segments: int = 8, seed: int = 1
+    credits: DataFrame, titles: DataFrame, segments: int = 8, starts: int = 4
 ) -> DataFrame:
     """``career_features`` with a ``segment`` from k-means over the standardized features.
 
-    Most people have short careers that look alike, so the clustering runs on distinct feature
-    rows weighted by their number of people, which is the same problem in far fewer rows.
+    K-means can settle on a poor split, so it is run from several ``starts`` and the tightest
+    result is kept.
     """
     careers = ScratchTable(
         career_features(credits, titles), **{name: F.stddev_pop(name) for name in FEATURES}
@@ -50,14 +51,15 @@ def career_segments(
     if not any(spreads.values()):
         return careers.rows.withColumn("segment", F.lit(0))
     scaled = [F.col(name) / spread for name, spread in spreads.items() if spread]
-    vector = array_to_vector(F.array(*scaled))
+    points = careers.rows.withColumn("features", array_to_vector(F.array(*scaled)))
 
-    profiles = careers.rows.groupBy(*FEATURES).count().sortWithinPartitions(*FEATURES)
-    k_means = KMeans(
-        k=segments, seed=seed, initSteps=3, maxIter=50, tol=0.005, weightCol="count"
-    ).setPredictionCol("segment")
-    model = k_means.fit(ScratchTable(profiles).rows.withColumn("features", vector))
-    return model.transform(careers.rows.withColumn("features", vector)).drop("features")
+    def fit(seed: int) -> KMeansModel:
+        k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment")
+        return k_means.fit(points)
+
+    models = run_together(points.sparkSession, fit, range(starts))
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(points).drop("features")
 
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:

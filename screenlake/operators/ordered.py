@@ -160,7 +160,9 @@ def _corrections(partial: DataFrame, measures: dict[str, Measure]) -> DataFrame:
     )
 
 
-def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str = "position") -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[ColumnOrName], name: str = "position"
+) -> DataFrame:
     """Sort all rows and number them from 1, without passing them through one task.
 
     The result is still in order, so it can be written without sorting again.

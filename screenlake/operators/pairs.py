@@ -2,14 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenlake.operators.joins import skew_join
-from screenlake.operators.ordered import group_size, in_group_order, position
+from screenlake.operators.ranking import top_n_per_group
+from screenlake.sources.scratch import materialize
 
 MEMBERS_PER_TILE = 512
 
+# An item with no more owners than this gives each of them too few partners to be worth avoiding.
+FEW_OWNERS = 32
+
+# Bounds the list that travels with an owner's rows. Items beyond it are searched like any other.
+_MOST_HELD_BACK = 64
+
 
 def matching_pairs(
     members: DataFrame, keys: Sequence[str], member: str, tile: int = MEMBERS_PER_TILE
@@ -21,38 +28,44 @@ def matching_pairs(
     of about ``tile``, and each pair of blocks is a join key of its own, so no task gets more than
     its share of the output. Without keys, every two rows match.
     """
-    common_keys = (
-        members.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / tile).cast("int").alias("_blocks"))
-        .where(F.col("_blocks") > 1)
-    )
+    blocks = F.when(F.count("*") > 1, F.ceil(F.count("*") / tile).cast("int"))
+    shared_keys = members.groupBy(*keys).agg(blocks.alias("_blocks")).where("_blocks > 0")
     if keys:
-        sized = skew_join(members, common_keys, keys, "left")
+        sized = skew_join(members, shared_keys, keys, "left")
     else:
-        sized = members.withColumn("_blocks", common_keys.scalar())
-    blocks = F.coalesce("_blocks", F.lit(1))
+        sized = members.withColumn("_blocks", shared_keys.scalar())
+    # A member that is alone under its key has no blocks, and drops out here.
     dealt = sized.select(
         *keys,
         F.struct(*(name for name in members.columns if name not in keys)).alias("_member"),
-        F.pmod(F.hash(member), blocks).alias("_own"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_other"),
-    )
-    left = dealt.toDF(*keys, "a", "_row", "_column")
-    right = dealt.toDF(*keys, "b", "_column", "_row")
+        F.pmod(F.hash(member), "_blocks").alias("_own"),
+        F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_other"),
+    ).select(*keys, F.least("_own", "_other"), F.greatest("_own", "_other"), "_own", "_member")
+
+    left = dealt.toDF(*keys, "_low", "_high", "_block_a", "a")
+    right = dealt.toDF(*keys, "_low", "_high", "_block_b", "b")
+    # The planner cannot see how much exploded rows have grown, and might broadcast them.
     return (
-        left.join(right, [*keys, "_row", "_column"])
+        left.join(right.hint("merge"), [*keys, "_low", "_high"])
+        .where("_block_a <> _block_b OR _low = _high")
         .where(F.col("a")[member] < F.col("b")[member])
         .select(*keys, "a", "b")
     )
 
 
 def overlapping_sets(
-    memberships: DataFrame, owner: str, item: str, min_shared: int, min_jaccard: float = 0.0
+    memberships: DataFrame,
+    owner: str,
+    item: str,
+    min_shared: int,
+    min_jaccard: float = 0.0,
+    few_owners: int = FEW_OWNERS,
 ) -> DataFrame:
     """Every pair of owners whose sets of items overlap enough, found exactly.
 
-    ``memberships`` has distinct rows of an owner and an item. Returns owner ``a`` below ``b``,
-    the number of ``shared`` items, their ``jaccard`` similarity, ``size_a`` and ``size_b``.
+    ``memberships`` has distinct rows of an owner and an item, and is read several times. Returns
+    owner ``a`` below ``b``, the number of ``shared`` items, their ``jaccard`` similarity,
+    ``size_a`` and ``size_b``.
 
     This is prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). If a set must share ``t``
     items, then one of them lies outside its ``t - 1`` most common items. Those are held back
@@ -61,54 +74,67 @@ def overlapping_sets(
     """
     if min_shared < 1:
         raise ValueError(f"min_shared must be at least 1, not {min_shared}")
+
+    def jaccard(shared: Column) -> Column:
+        return shared / (F.col("size_a") + F.col("size_b") - shared)
+
+    def is_enough(shared: Column) -> Column:
+        return (shared >= min_shared) & (jaccard(shared) >= min_jaccard)
+
     sets = memberships.select(F.col(owner).alias("owner"), F.col(item).alias("item"))
-    frequencies = sets.groupBy("item").agg(F.count("owner").alias("frequency"))
-    ranked = in_group_order(
-        skew_join(sets, frequencies, "item"),
-        ["owner"],
-        [F.desc("frequency"), "item"],
-        place=position(),
-        size=group_size(),
-    )
-    # The margin keeps floating-point error from demanding one item too many.
-    must_share = F.greatest(F.lit(min_shared), F.ceil(F.col("size") * min_jaccard * (1 - 1e-12)))
-    shareable = ranked.where(F.col("frequency") > 1).select(
-        "owner", "item", "size", (F.col("place") < must_share).alias("held_back")
+    common_items = materialize(sets.groupBy("item").count().where(F.col("count") > few_owners))
+    common = skew_join(sets, common_items, "item")
+    owners = _owners(sets, common, min_shared, min_jaccard)
+    searched = materialize(skew_join(sets, owners, "owner").where("NOT array_contains(held, item)"))
+
+    sides = [
+        F.col(f"{side}.{field}").alias(side if field == "owner" else f"{field}_{side}")
+        for side in "ab"
+        for field in owners.columns
+    ]
+    at_best = F.expr("least(count + size(array_union(held_a, held_b)), size_a, size_b)")
+    candidates = matching_pairs(searched, ["item"], "owner").groupBy(*sides).count()
+    counted = _add_held_back_items(candidates.where(is_enough(at_best)), common)
+    return counted.where(is_enough(F.col("shared"))).select(
+        "a", "b", "shared", jaccard(F.col("shared")).alias("jaccard"), "size_a", "size_b"
     )
 
-    searched = shareable.where(~F.col("held_back")).drop("held_back")
-    candidates = (
-        matching_pairs(searched, ["item"], "owner")
-        .where(F.least("a.size", "b.size") / F.greatest("a.size", "b.size") >= min_jaccard)
-        .groupBy(
-            F.col("a.owner").alias("a"),
-            F.col("b.owner").alias("b"),
-            F.col("a.size").alias("size_a"),
-            F.col("b.size").alias("size_b"),
-        )
-        .agg(F.count("*").alias("found"))
+
+def _owners(sets: DataFrame, common: DataFrame, min_shared: int, min_jaccard: float) -> DataFrame:
+    """Each ``owner`` who has enough items, with their ``size`` and the items ``held`` back."""
+    depth = _MOST_HELD_BACK if min_jaccard else min(min_shared - 1, _MOST_HELD_BACK)
+    commonest = (
+        top_n_per_group(common, ["owner"], [F.desc("count"), "item"], depth)
+        .groupBy("owner")
+        .agg(F.sort_array(F.collect_list(F.struct("row_num", "item")))["item"].alias("commonest"))
     )
-    jaccard = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
+    # The margin keeps floating-point error from demanding one item too many.
+    must_share = F.greatest(F.lit(min_shared), F.ceil(F.col("size") * min_jaccard * (1 - 1e-12)))
+    spare = F.least(must_share - 1, F.lit(depth)).cast("int")
+    held = F.slice(F.coalesce("commonest", F.array()), 1, spare)
     return (
-        _add_held_back_items(candidates, shareable)
-        .select("a", "b", "shared", jaccard.alias("jaccard"), "size_a", "size_b")
-        .where((F.col("shared") >= min_shared) & (F.col("jaccard") >= min_jaccard))
+        sets.groupBy("owner")
+        .agg(F.count("*").alias("size"))
+        .where(F.col("size") >= min_shared)
+        .join(commonest, "owner", "left")
+        .select("owner", "size", held.alias("held"))
     )
 
 
-def _add_held_back_items(candidates: DataFrame, shareable: DataFrame) -> DataFrame:
-    """Complete each pair's count with the items that either side held back from the search."""
-    sides = candidates.withColumn("owner", F.explode(F.array("a", "b")))
-    held_back = shareable.where("held_back").select("owner", "item")
-    is_first = F.col("owner") == F.col("a")
-    probes = skew_join(sides, held_back, "owner", "left").withColumn(
-        "partner", F.when(is_first, F.col("b")).otherwise(F.col("a"))
+def _add_held_back_items(candidates: DataFrame, common: DataFrame) -> DataFrame:
+    """Add to each pair's ``count`` what both held back, and what one did and the other has."""
+    one_sided = "concat(array_except(held_a, held_b), array_except(held_b, held_a))"
+    probes = candidates.selectExpr("*", f"explode_outer({one_sided}) AS item").selectExpr(
+        "a",
+        "b",
+        "size_a",
+        "size_b",
+        "count + size(array_intersect(held_a, held_b)) AS known",
+        "if(array_contains(held_a, item), b, a) AS owner",
+        "item",
     )
-    partner_items = shareable.select(F.col("owner").alias("partner"), "item", "held_back")
-    # An item that both sides held back is met twice, and counted for the first side only.
-    counts = F.col("held_back").isNotNull() & (is_first | ~F.col("held_back"))
     return (
-        skew_join(probes, partner_items, ["partner", "item"], "left")
-        .groupBy(*candidates.columns)
-        .agg((F.col("found") + F.count_if(counts)).alias("shared"))
+        skew_join(probes, common, ["owner", "item"], "left")
+        .groupBy("a", "b", "size_a", "size_b", "known")
+        .agg((F.col("known") + F.count("count")).alias("shared"))
     )

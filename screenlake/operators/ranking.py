@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from screenlake.functions import ColumnOrName
 from screenlake.operators.joins import skew_join
 from screenlake.operators.ordered import in_group_order, position
+from screenlake.session import shuffle_partitions
 
 _NUMBERS_PER_BLOCK = 4096
 
@@ -49,7 +50,7 @@ def count_up_to(rows: DataFrame, last: Column, name: str) -> DataFrame:
         rows.withColumn("_last", last.cast("bigint"))
         .where(F.col("_last") >= 1)
         .withColumn("_first", F.explode(F.sequence(F.lit(1), "_last", F.lit(_NUMBERS_PER_BLOCK))))
-        .repartition(*rows.columns, "_first")
+        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_first")
     )
     block_end = F.least(F.col("_first") + (_NUMBERS_PER_BLOCK - 1), F.col("_last"))
     return blocks.select(*rows.columns, F.explode(F.sequence("_first", block_end)).alias(name))
@@ -68,7 +69,7 @@ def first_missing(owners: DataFrame, held: DataFrame, chart: DataFrame, n: int)
     owner = owners.columns
     entry = [name for name in held.columns if name not in owner]
     taken = skew_join(held, chart.select(*entry, "position"), entry).select(*owner, "position")
-    holdings = owners.join(taken.groupBy(*owner).agg(F.count("position").alias("_held")), owner, "left")
-    tried = count_up_to(holdings, F.coalesce("_held", F.lit(0)) + n, "position").drop("_held")
+    holdings = owners.join(taken.groupBy(*owner).count(), owner, "left")
+    tried = count_up_to(holdings, F.coalesce("count", F.lit(0)) + n, "position").drop("count")
     free = tried.join(taken, [*owner, "position"], "left_anti")
     return skew_join(top_n_per_group(free, owner, ["position"], n), chart, "position")

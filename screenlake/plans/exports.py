@@ -12,6 +12,7 @@ from screenlake.operators.joins import skew_join
 from screenlake.operators.ordered import number_rows
 from screenlake.operators.ranking import top_k, top_n_per_group
 from screenlake.sources import files
+from screenlake.sources.schemas import CREDITS
 from screenlake.sources.sinks import publish_csv, publish_parquet
 
 
@@ -48,8 +49,8 @@ def title_records(
 ) -> DataFrame:
     """One nested record per title, with its rating, its series, its regions and its credits.
 
-    ``credits`` must be free of copies. A record holds all credits of its title, so it is as
-    large as that title's team.
+    Copies of a credit count once. ``ordering`` may still be text, which keeps apart credits that
+    differ only in a malformed one. A record is as large as its title's team.
     """
     parents = titles.selectExpr("tconst AS parentTconst", "primaryTitle AS series_title")
     series = skew_join(episodes, parents, "parentTconst").select("tconst", "series_title")
@@ -57,17 +58,8 @@ def title_records(
         F.sort_array(F.collect_set("region")).alias("regions")
     )
 
-    fields = ["ordering", "nconst", "category"]
-    nulls_last = [key for name in fields for key in (F.col(name).isNull(), name)]
-    entry = F.struct(*nulls_last, F.struct(*fields, "primaryName").alias("credit"))
-    teams = (
-        skew_join(credits, people.select("nconst", "primaryName"), "nconst", "left")
-        .groupBy("tconst")
-        .agg(F.sort_array(F.collect_list(entry))["credit"].alias("credits"))
-    )
-
     records = titles
-    for part in (ratings, series, regions, teams):
+    for part in (ratings, series, regions, _credit_lists(credits, people)):
         records = records.join(part, "tconst", "left")
     return records.select(
         "tconst",
@@ -80,6 +72,20 @@ def title_records(
     )
 
 
+def _credit_lists(credits: DataFrame, people: DataFrame) -> DataFrame:
+    fields = ["ordering", "nconst", "category"]
+    distinct = credits.select("tconst", *fields).distinct()
+    named = skew_join(distinct, people.select("nconst", "primaryName"), "nconst", "left")
+    nulls_last = [key for name in fields for key in (F.col(name).isNull(), name)]
+    in_order = F.sort_array(F.collect_list(F.struct(*nulls_last, "primaryName")))
+    entries = F.transform(
+        in_order, lambda entry: F.struct(*(entry[name] for name in [*fields, "primaryName"]))
+    )
+    # Lists do not shrink when combined early, so plain rows are the cheaper thing to shuffle.
+    by_title = CREDITS.typed(named).repartition("tconst").groupBy("tconst")
+    return by_title.agg(entries.alias("credits"))
+
+
 def build_search_index(
     titles: DataFrame, aliases: DataFrame, ratings: DataFrame, path: str
 ) -> DataFrame:
@@ -88,10 +94,13 @@ def build_search_index(
     Files are sorted by word, so that a lookup skips nearly all of their pages.
     """
     names = titles.select("tconst", "primaryTitle").union(aliases.select("titleId", "title"))
-    pairs = names.select(F.explode_outer(words("primaryTitle")).alias("word"), "tconst")
     votes = titles.join(ratings, "tconst", "left").select("tconst", "numVotes")
-    index = skew_join(pairs.dropna().distinct(), votes, "tconst")
-    return publish_parquet(index.select("word", *votes.columns).sortWithinPartitions("word"), path)
+    index = (
+        skew_join(names, votes, "tconst")
+        .select(F.explode(words("primaryTitle")).alias("word"), *votes.columns)
+        .distinct()
+    )
+    return publish_parquet(index.sortWithinPartitions("word"), path)
 
 
 def summarize_index(index: DataFrame, n: int = 5) -> DataFrame:

@@ -84,7 +84,7 @@ class Delivery:
         return TITLES.typed(keyed.select("fileName", *COLUMNS), verbatim=["fileName"])
 
     def validate(self, folder: str) -> Intake:
-        """Write the good lines to ``accepted``, typed, and the others to ``rejected`` with a reason.
+        """Write good lines to ``accepted``, typed, and the others to ``rejected`` with a reason.
 
         Both tables replace earlier ones. Of good lines with one key, the first is accepted.
         """
@@ -102,8 +102,8 @@ class Delivery:
         sound = checked.where(F.col("reason").isNull())
         firsts = sound.groupBy("tconst").agg(F.min("lineId").alias("lineId")).select("lineId")
         accepted = TITLES.typed(sound.join(firsts, "lineId", "left_semi").select(*COLUMNS))
-        repeats = sound.join(firsts, "lineId", "left_anti").withColumn("reason", F.lit("repeated_key"))
-        rejected = checked.where(F.col("reason").isNotNull()).unionByName(repeats).select(*source)
+        others = checked.join(firsts, "lineId", "left_anti").select(*source)
+        rejected = others.fillna({"reason": "repeated_key"})
         return Intake(
             publish_parquet(accepted, files.join(folder, "accepted")),
             publish_parquet(rejected, files.join(folder, "rejected")),

@@ -9,7 +9,7 @@ from screenlake.analyses import readings
 from screenlake.plans import exports, intake, upkeep
 from screenlake.sources import files
 from screenlake.sources.catalog import Catalog
-from screenlake.sources.schemas import ACTING, CREDITS, TITLE_LINES
+from screenlake.sources.schemas import ACTING, CREDITS, TITLE_LINES, CatalogError
 from screenlake.sources.scratch import new_path
 from screenlake.sources.sinks import publish_parquet
 from screenlake.sources.versioned import VersionedTable
@@ -26,7 +26,9 @@ def load_title_files(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.load()
 
 
-def quarantine_title_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def quarantine_title_lines(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Store the good lines of delivered title files, and return the rejected ones."""
     delivery = intake.Delivery(Catalog.open(spark, folder).raw(TITLE_LINES))
     return delivery.validate(_target(spark, output)).rejected
@@ -52,7 +54,7 @@ def character_roles(spark: SparkSession, folder: str, output: str | None = None)
 def title_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write one nested record per title."""
     catalog = Catalog.open(spark, folder)
-    credits = CREDITS.typed(catalog.raw(CREDITS).distinct())
+    credits = CREDITS.typed(catalog.raw(CREDITS), verbatim=["ordering"])
     records = exports.title_records(
         catalog.titles(),
         catalog.ratings(),
@@ -81,12 +83,19 @@ def rating_history(spark: SparkSession, folder: str, output: str | None = None)
     return publish_parquet(history, _target(spark, output))
 
 
-def merge_title_dump(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store the titles, merge the next dump into them, and return the stored table."""
+def merge_title_dump(
+    spark: SparkSession, folder: str, output: str | None = None, confirm: bool = True
+) -> DataFrame:
+    """Store the titles, merge the next dump into them, and return the stored table.
+
+    With ``confirm``, the dump is merged once more to make sure that this changes nothing.
+    """
     catalog = Catalog.open(spark, folder)
     table = VersionedTable(spark, _target(spark, output))
     upkeep.store_titles(table, catalog.titles())
-    upkeep.merge_title_dump(table, catalog.next_titles())
+    merged = upkeep.merge_title_dump(table, catalog.next_titles())
+    if confirm and upkeep.merge_title_dump(table, catalog.next_titles()) != merged:
+        raise CatalogError(f"merging again changed {table.path}: a dump repeats or lacks a key")
     return table.read()
 
 

@@ -3,15 +3,16 @@
 Every step can be repeated without effect, and one that stops midway leaves the table as it was.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from screenlake.analyses.readings import latest_readings, reading_fault, usable_readings
 from screenlake.analyses.standard import adult_release_totals
+from screenlake.functions.aggregates import sum_or_zero
 from screenlake.functions.periods import utc_week_start
 from screenlake.operators.joins import skew_join
 from screenlake.quality.changes import TITLE_VALUES
-from screenlake.sources import files
+from screenlake.sources.schemas import RATINGS
 from screenlake.sources.scratch import new_path
 from screenlake.sources.versioned import VersionedTable
 
@@ -25,10 +26,13 @@ def store_titles(table: VersionedTable, titles: DataFrame) -> None:
         table.commit(first, FIRST_DUMP)
 
 
-def merge_title_dump(table: VersionedTable, dump: DataFrame, label: str = "next dump") -> None:
+def merge_title_dump(
+    table: VersionedTable, dump: DataFrame, label: str = "next dump"
+) -> dict[str, int]:
     """Insert a dump's new titles, update the changed ones and mark vanished ones ``withdrawn``.
 
     A withdrawn title keeps its last values. A title's ``version`` rises with every change.
+    Returns the table's numbers of ``titles``, ``withdrawn`` titles and ``changes`` so far.
     """
     values = F.struct(*TITLE_VALUES)
     both = (
@@ -44,7 +48,15 @@ def merge_title_dump(table: VersionedTable, dump: DataFrame, label: str = "next
         is_gone.alias("withdrawn"),
         F.coalesce(F.col("version") + changed.cast("int"), F.lit(1)).alias("version"),
     )
-    table.commit(merged, label)
+    totals = Observation()
+    observed = merged.observe(
+        totals,
+        F.count("*").alias("titles"),
+        F.count_if("withdrawn").alias("withdrawn"),
+        sum_or_zero(F.col("version") - 1).alias("changes"),
+    )
+    table.commit(observed, label)
+    return totals.get
 
 
 def store_region_totals(table: VersionedTable, titles: DataFrame, aliases: DataFrame) -> None:
@@ -87,7 +99,7 @@ def store_ratings(table: VersionedTable, ratings: DataFrame) -> None:
     """Start the stored ratings from a dump, unless they have been started."""
     if not table.labels():
         undated = ["timestamp(NULL) AS observedAt", "bigint(NULL) AS updateId"]
-        table.commit(ratings.selectExpr("tconst", "averageRating", "numVotes", *undated), FIRST_DUMP)
+        table.commit(ratings.selectExpr(*RATINGS.columns, *undated), FIRST_DUMP)
 
 
 def upsert_ratings(table: VersionedTable, readings: DataFrame, label: str) -> None:

@@ -54,7 +54,7 @@ def broken_links(catalog: Catalog) -> DataFrame:
 
 
 def _mentions(catalog: Catalog, table: Table, column: str) -> DataFrame:
-    key = F.explode_outer(known_pieces(column)) if column in _LIST_COLUMNS else F.col(column)
+    key = F.explode(known_pieces(column)) if column in _LIST_COLUMNS else F.col(column)
     link = F.lit(f"{table.name}.{column}")
     return catalog.typed(table).select(link.alias("link"), key.alias("missing_key")).dropna()
 
@@ -63,7 +63,7 @@ def crew_credit_mismatches(crew: DataFrame, credits: DataFrame) -> DataFrame:
     """Directors and writers whom only the crew lists or only the credits name for a title."""
     listed = union_all(
         crew.select(
-            "tconst", F.explode_outer(known_pieces(column)).alias("nconst"), F.lit(role).alias("role")
+            "tconst", F.explode(known_pieces(column)).alias("nconst"), F.lit(role).alias("role")
         )
         for role, column in CREW_LISTS.items()
     )

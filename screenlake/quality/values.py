@@ -24,13 +24,15 @@ _RULES = {
 
 def profile_catalog(catalog: Catalog, tables: Iterable[Table] = DUMP) -> DataFrame:
     """Each column's type and its exact numbers of missing, malformed and distinct values."""
+    profiles = {table.name: profile(catalog.raw(table), table.columns) for table in tables}
     return union_all(
-        profile(catalog.raw(table), table.columns).select(F.lit(table.name).alias("table_name"), "*")
-        for table in tables
+        rows.select(F.lit(name).alias("table_name"), "*") for name, rows in profiles.items()
     )
 
 
-def invalid_values(catalog: Catalog, tables: Iterable[Table] = (TITLES, PEOPLE, RATINGS)) -> DataFrame:
+def invalid_values(
+    catalog: Catalog, tables: Iterable[Table] = (TITLES, PEOPLE, RATINGS)
+) -> DataFrame:
     """One row per number that is malformed or impossible, with its raw text and the problem."""
     return union_all(_invalid_numbers(catalog.raw(table), table) for table in tables)
 

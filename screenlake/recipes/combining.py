@@ -67,8 +67,8 @@ def most_voted_by_type(spark: SparkSession, folder: str, n: int = 10) -> DataFra
 
 def newest_and_best_first(spark: SparkSession, folder: str) -> DataFrame:
     """All rated titles by year and then rating, both descending, unknown values last."""
-    order = [F.desc_nulls_last("startYear"), F.desc_nulls_last("averageRating"), "tconst"]
-    return rated_titles(spark, folder).select("tconst", "startYear", "averageRating").orderBy(*order)
+    rated = rated_titles(spark, folder).select("tconst", "startYear", "averageRating")
+    return rated.orderBy(F.desc("startYear"), F.desc("averageRating"), "tconst")
 
 
 def most_credited_people(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:

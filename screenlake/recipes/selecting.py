@@ -52,8 +52,8 @@ def little_known_gems(
     spark: SparkSession, folder: str, above_rating: float = 8.0, max_votes: int = 100
 ) -> DataFrame:
     """The ratings strictly above ``above_rating`` that rest on at most ``max_votes``."""
-    ratings = Catalog.open(spark, folder).ratings()
-    return ratings.where(F.col("averageRating") > above_rating).where(F.col("numVotes") <= max_votes)
+    good = Catalog.open(spark, folder).ratings().where(F.col("averageRating") > above_rating)
+    return good.where(F.col("numVotes") <= max_votes)
 
 
 def acting_credits(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,7 +84,8 @@ class Catalog:
     def typed(self, table: Table, **matching: Codes) -> DataFrame:
         rows = self.raw(table)
         for column, codes in matching.items():
-            rows = rows.where(F.col(column).isin([codes] if isinstance(codes, str) else list(codes)))
+            allowed = [codes] if isinstance(codes, str) else list(codes)
+            rows = rows.where(F.col(column).isin(allowed))
         return table.typed(rows)
 
     def register_views(self, tables: Iterable[Table] = schemas.DUMP) -> None:

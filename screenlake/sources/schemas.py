@@ -13,7 +13,7 @@ ACTING = ("actor", "actress")
 
 
 class CatalogError(ValueError):
-    """A table, file or column that a job needs is absent."""
+    """A table, file or column that a job needs is absent or cannot be used."""
 
 
 @dataclass(frozen=True)

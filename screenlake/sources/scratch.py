@@ -7,7 +7,6 @@ removed when the application ends.
 
 import tempfile
 import uuid
-from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +14,8 @@ from pyspark.sql import functions as F
 
 from screenlake.sources import files
 
+_own_folders: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may go without naming one."""
@@ -28,18 +29,20 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _own_folder(spark: SparkSession, shared: str) -> str:
-    folder = files.join(shared, f"screenlake-{uuid.uuid4().hex}")
-    system, location = files.locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+def _own_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    if shared not in _own_folders:
+        folder = files.join(shared, f"screenlake-{uuid.uuid4().hex}")
+        system, location = files.locate(spark, folder)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+        _own_folders[shared] = folder
+    return _own_folders[shared]
 
 
 def new_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder that lasts until the application ends."""
-    return files.join(_own_folder(spark, shared_folder(spark)), f"{purpose}-{uuid.uuid4().hex}")
+    return files.join(_own_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
 class ScratchTable:

@@ -41,7 +41,8 @@ class DailyActivity:
             "averageRating",
             (delay > self._late_micros).alias("late"),
         )
-        return each_batch(sightings.dropDuplicates(["day", "tconst", "updateId"]), add, self._folder)
+        unseen = sightings.dropDuplicates(["day", "tconst", "updateId"])
+        return each_batch(unseen, add, self._folder)
 
     def read(self) -> DataFrame:
         mean = "rating_sum / readings AS mean_rating"

@@ -40,7 +40,9 @@ class RatingJumps:
 
     def read(self) -> DataFrame:
         standing = newest(self._alerts.read(), ["updateId"]).where("stands")
-        return standing.select("updateId", "tconst", "observedAt", "previous_rating", "averageRating")
+        return standing.select(
+            "updateId", "tconst", "observedAt", "previous_rating", "averageRating"
+        )
 
     def _compare(self, batch: DataFrame, batch_id: int) -> None:
         self._readings.write(batch, batch_id)

@@ -57,7 +57,9 @@ class GenreChart:
         )
         self._chart = VersionedTable(spark, files.join(folder, "chart"))
 
-    def writer(self, readings: DataFrame, titles: DataFrame, ratings: DataFrame) -> DataStreamWriter:
+    def writer(
+        self, readings: DataFrame, titles: DataFrame, ratings: DataFrame
+    ) -> DataStreamWriter:
         def publish(changed: DataFrame, batch_id: int) -> None:
             self._readings.write(changed, batch_id)
             if not (batch_id and self._update_shortlist(changed, titles, batch_id)):

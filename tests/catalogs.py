@@ -53,14 +53,18 @@ _ODD_NUMBERS = [
     *["01", "+1", " 7 ", "-0", "0", "-5", "-15", "2147483647", "-2147483648", "2147483648"],
     *["12.5", "19??", "1e3", "7\n", "\t7", "٣", "1 2", " ", "00000000000001"],
 ]
-_ODD_RATINGS = ["7", "07.50", " 8.25 ", "10.0", "0.0", "-0.0", "84", "7,5", "7.", ".5", "NaN", "1e1"]
+_ODD_RATINGS = [
+    *["7", "07.50", " 8.25 ", "10.0", "0.0", "-0.0", "84"],
+    *["7,5", "7.", ".5", "NaN", "1e1"],
+]
 _ODD_NAMES = [
     *['"Open', 'Say "Hi", Bo', '""', " padded ", "   ", "back\\slash\\", "#1", "tab\there"],
     *["two\nlines", "old\r\nlines", "lone\rreturn", "Гавань", "ΟΔΟΣ 7", "ハーバー", "🎬 Take 2", "ﬁn"],
     *["Cafe\N{COMBINING ACUTE ACCENT}", "Café", "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "x " * 900],
 ]
 _ODD_CHARACTERS = [
-    *["[]", '[""]', "Keeper", '["Cut', "[1]", '["A",null]', "['A']", '[["A"]]', '["A"] x', '["A",]'],
+    *["[]", '[""]', "Keeper", '["Cut'],
+    *["[1]", '["A",null]', "['A']", '[["A"]]', '["A"] x', '["A",]'],
     *['{"a":"b"}', '"A"', ' [ "Pilot" , "Pilot" ] ', '["A, [B]"]', '["\\"Q\\""]', '["\\x"]'],
     *['["Se\\u00f1or"]', '["Señor"]', '["raw\ttab"]', "[" + ",".join(['"Extra"'] * 3000) + "]"],
 ]
@@ -97,9 +101,10 @@ class _AwkwardCatalog:
         return self.pick([",".join(draw() for _ in range(self.random.randint(1, longest)))])
 
     def title(self, key: str) -> dict:
+        types = ["movie", "movie", "tvSeries", "tvEpisode"]
         return {
             "tconst": key,
-            "titleType": self.pick(["movie", "movie", "tvSeries", "tvEpisode"], ["Movie", "movie "]),
+            "titleType": self.pick(types, ["Movie", "movie "]),
             "primaryTitle": self.name(),
             "originalTitle": self.name(),
             "isAdult": self.number(0, 1),

@@ -50,7 +50,8 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark):
 
 
 def test_common_roles_stand_out_among_very_many_rare_ones(spark):
-    role = """CASE WHEN id < 30000 THEN 'Self' WHEN id >= 100000 THEN NULL WHEN id >= 99800 THEN 'Last'
+    role = """CASE WHEN id < 30000 THEN 'Self'
+                   WHEN id >= 100000 THEN NULL WHEN id >= 99800 THEN 'Last'
                    WHEN id % 350 = 0 THEN 'Scattered' WHEN id % 1000 = 1 THEN 'Rare'
                    ELSE string(id) END AS characters"""
     credits = spark.range(120_000).selectExpr(role)
@@ -61,7 +62,8 @@ def test_common_roles_stand_out_among_very_many_rare_ones(spark):
 def test_region_overlaps_are_within_two_points(spark):
     spans = {"A": (0, 200_000), "B": (0, 200_000), "C": (100_000, 300_000), "a": (0, 90_000)}
     spans |= {"tiny": (5, 8), "tiny too": (7, 9), "apart": (400_000, 400_001)}
-    offers = spark.createDataFrame([*spans.items(), (None, (0, 9))], "region string, span array<int>")
+    rows = [*spans.items(), (None, (0, 9))]
+    offers = spark.createDataFrame(rows, "region string, span array<int>")
     aliases = offers.select("region", F.explode(F.expr("sequence(span[0], span[1] - 1)")))
     aliases = aliases.selectExpr("region", "string(col) AS titleId")
 

@@ -73,12 +73,12 @@ def modularity(neighbours: dict, community: dict) -> float:
 
 def test_a_hub_is_spread_over_tasks_when_links_are_too_many_to_broadcast(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    links = spark.range(40_000).selectExpr("string(id) AS tconst", "string(id > 9) AS nconst")
+    links = spark.range(400_000).selectExpr("string(id) AS tconst", "string(id > 9) AS nconst")
     values = spark.createDataFrame([("true", 1), ("false", 2)], "nconst string, value int")
-    with Network(links, links_per_part=1000) as network:
+    with Network(links) as network:
         sent = network.to_titles(values).withColumn("task", F.spark_partition_id())
-        assert_rows(sent.groupBy("value").count(), [(1, 39_990), (2, 10)])
-        assert max(size for _, size in rows_of(sent.groupBy("task").count())) < 15_000
+        assert_rows(sent.groupBy("value").count(), [(1, 399_990), (2, 10)])
+        assert max(size for _, size in rows_of(sent.groupBy("task").count())) < 150_000
 
 
 def test_components(spark):
@@ -172,7 +172,7 @@ def test_communities_match_planted_companies_and_are_repeatable(spark, configure
     companies = [[f"n{company}-{member}" for member in range(16)] for company in range(8)]
     casts = [chance.sample(company, size) for company in companies for size in [8, *[3] * 14]]
     casts += [["star", *chance.sample(company, 2)] for company in companies]
-    casts += [[chance.choice(company) for company in chance.sample(companies, 2)] for _ in range(40)]
+    casts += [[chance.choice(each) for each in chance.sample(companies, 2)] for _ in range(40)]
     casts = {f"t{number}": set(cast) for number, cast in enumerate(casts)}
     neighbours = neighbours_in(casts)
 

@@ -8,7 +8,7 @@ import pytest
 
 from screenlake import Catalog
 from screenlake.plans import exports, intake, queries, upkeep
-from screenlake.sources.schemas import ALIASES, CREDITS, RATINGS, READINGS, TITLES
+from screenlake.sources.schemas import ALIASES, RATINGS, READINGS, TITLES
 from screenlake.sources.versioned import VersionedTable
 from tests.catalogs import START, typed, write_tsv
 from tests.comparing import assert_rows
@@ -17,8 +17,9 @@ from tests.comparing import assert_rows
 @pytest.fixture
 def delivery(spark, tmp_path):
     # Made-up files, broken on purpose.
+    header = "tconst|startYear|remark"
     files = {
-        "a.tsv.gz": 'tconst|startYear|remark\nt1|19??|\nt1|1990|"open\n\ntconst|startYear|remark\nt2',
+        "a.tsv.gz": f'{header}\nt1|19??|\nt1|1990|"open\n\n{header}\nt2',
         "b.tsv.gz": "startYear|tconst\n1991|t1\n1992|t3\n1993|t4|surplus\n1994|\\N",
         "c.tsv.gz": "titleKey\nt5",
     }
@@ -152,7 +153,8 @@ def test_upserts_resume_and_ignore_late_readings(spark, tmp_path):
         (5, "t3", "5.0", "50", None, day(2)),
     ]
     table, quarantine = VersionedTable(spark, tmp_path / "ratings"), tmp_path / "quarantine"
-    upkeep.store_ratings(table, typed(spark, RATINGS, "tconst numVotes", [("t1", "1"), ("t2", "2")]))
+    dump = typed(spark, RATINGS, "tconst numVotes", [("t1", "1"), ("t2", "2")])
+    upkeep.store_ratings(table, dump)
     with pytest.raises(InterruptedError):
         upkeep.upsert_weekly(StopsAtThirdVersion(spark, table.path), feed(rows), quarantine)
     assert_rows(table.read().select("tconst", "numVotes"), [("t1", 10), ("t2", 2)])

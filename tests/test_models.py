@@ -121,8 +121,8 @@ def pairings_in(catalog) -> tuple[Counter, set]:
         teams[credit.tconst][credit.category].add(credit.nconst)
     past, later = Counter(), set()
     for title, year in years.items():
-        team = teams[title]
-        pairs = [(d, p) for d in team["director"] for p in team["actor"] | team["actress"] if d != p]
+        cast = teams[title]["actor"] | teams[title]["actress"]
+        pairs = [(d, p) for d in teams[title]["director"] for p in cast - {d}]
         (later if (year or 0) >= 2015 else past).update(pairs)
     return past, later
 

@@ -154,8 +154,9 @@ def test_matching_pairs_come_once_however_they_are_tiled(spark, tile):
     assert_rows(pairs, expected)
 
 
+@pytest.mark.parametrize("few_owners", [1, 25])
 @pytest.mark.parametrize(("min_shared", "min_jaccard"), [(1, 0), (2, 0), (4, 0), (3, 0.6), (1, 1)])
-def test_overlapping_sets_are_all_found(spark, min_shared, min_jaccard):
+def test_overlapping_sets_are_all_found(spark, min_shared, min_jaccard, few_owners):
     chance = random.Random(5)
     sets = {
         owner: {int(chance.expovariate(0.25)) for _ in range(chance.randint(1, 12))}
@@ -170,7 +171,8 @@ def test_overlapping_sets_are_all_found(spark, min_shared, min_jaccard):
         if shared >= min_shared and jaccard >= min_jaccard:
             expected.append((a, b, shared, jaccard, len(sets[a]), len(sets[b])))
     assert expected
-    assert_rows(overlapping_sets(memberships, "o", "i", min_shared, min_jaccard), expected)
+    found = overlapping_sets(memberships, "o", "i", min_shared, min_jaccard, few_owners)
+    assert_rows(found, expected)
 
 
 def test_an_item_that_everyone_has_pairs_nobody(spark):
@@ -185,6 +187,10 @@ def test_profile_tells_missing_from_malformed(spark):
     rows = [("01", "-0.0", 1), ("1", "0", 1), ("x", "\\N", None), ("", "0,5", 2), (None, "2", 2)]
     table = spark.createDataFrame(rows, "n string, `a.b` string, typed int")
     types = {"n": "int", "a.b": "double"}
-    described = [("n", "int", 5, 2, 1, 1), ("a.b", "double", 5, 1, 1, 2), ("typed", "int", 5, 1, 0, 2)]
+    described = [
+        ("n", "int", 5, 2, 1, 1),
+        ("a.b", "double", 5, 1, 1, 2),
+        ("typed", "int", 5, 1, 0, 2),
+    ]
     assert_rows(profile(table, types), described)
     assert_rows(profile(table.limit(0), types), [(*row[:2], 0, 0, 0, 0) for row in described])

@@ -103,6 +103,6 @@ def test_no_task_orders_a_whole_hot_group(hot_rows, configure):
     configure({"spark.sql.shuffle.partitions": "32"})
     placed = in_group_order(hot_rows, ["key"], ["id"], place=position())
     assert placed.where("key = 0 AND id > 9 AND place <> id div 3 + 7").isEmpty()
-    sizes = [hot_rows.sparkSession.read.parquet(*placed.inputFiles())]
-    largest = sizes[0].groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
-    assert largest < 50_000
+    # Each task of the window wrote one file.
+    written = hot_rows.sparkSession.read.parquet(*placed.inputFiles())
+    assert written.groupBy("_metadata.file_name").count().where("count > 50000").isEmpty()

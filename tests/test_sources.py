@@ -127,7 +127,8 @@ def test_sums_are_added_once_per_label(spark, tmp_path):
 
 def test_scratch_tables_live_in_the_shared_folder_and_remove_only_themselves(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
-    kept, table = scratch.materialize(spark.range(2)), scratch.ScratchTable(spark.range(5), top=F.max("id"))
+    kept = scratch.materialize(spark.range(2))
+    table = scratch.ScratchTable(spark.range(5), top=F.max("id"))
     written = Path(table.rows.inputFiles()[0].removeprefix("file://"))
     assert (table.count, table.measured) == (5, {"top": 4})
     assert written.is_relative_to(shared)

@@ -1,6 +1,5 @@
 """Streams give the results of a recount after every batch, through restarts and replays."""
 
-import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from decimal import Decimal
@@ -92,7 +91,8 @@ def test_cast_list(spark, catalog, tmp_path):
             if category in ("actor", "actress") and role and title in titles and person in people
         ]
 
-    Feed(spark, tmp_path, CastList, CREDITS, catalog.titles(), catalog.people()).check_against(recount)
+    feed = Feed(spark, tmp_path, CastList, CREDITS, catalog.titles(), catalog.people())
+    feed.check_against(recount)
 
 
 def test_adult_region_chart(spark, catalog, tmp_path):

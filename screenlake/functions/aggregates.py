@@ -11,6 +11,11 @@ def sum_or_zero(number: ColumnOrName) -> Column:
     return F.coalesce(F.sum(number), F.lit(0))
 
 
+def set_digest(member: ColumnOrName) -> Column:
+    """A 128-bit digest, as text, of a group's distinct rows. It needs no list of them."""
+    return F.concat_ws(":", *(F.bit_xor(F.xxhash64(F.lit(half), member)) for half in range(2)))
+
+
 def key_of_highest(key: ColumnOrName, score: ColumnOrName) -> Column:
     """The key with the highest known score, ties going to the lowest key; null without scores."""
     score = as_column(score)

@@ -3,7 +3,7 @@
 import logging
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenlake.graph.costars import CoStarGraph
@@ -17,13 +17,13 @@ log = logging.getLogger(__name__)
 _RESTING_ONE_IN = 5
 
 
-def co_star_communities(graph: CoStarGraph, sweeps: int = 4, min_gain: float = 0.01) -> DataFrame:
+def co_star_communities(graph: CoStarGraph, sweeps: int = 4, min_gain: float = 0.02) -> DataFrame:
     """Each performer's community, named by its lowest key. The same input gives the same split.
 
     This is the Louvain method (Blondel et al., 2008). In each of up to ``sweeps`` sweeps, nodes
     move to the neighbouring community that raises modularity most. Communities then become the
-    nodes of a smaller graph, until a level adds less than ``min_gain``. A cohort starts as one
-    node, so a huge cast is weighed in full without its pairs being listed.
+    nodes of a smaller graph, until a level adds less than the share ``min_gain`` of modularity.
+    A cohort starts as one node, so a huge cast is weighed in full without its pairs being listed.
     """
     listed = graph.edges.selectExpr(
         "coalesce(src_cohort, src) AS src", "coalesce(dst_cohort, dst) AS dst", "1D AS weight"
@@ -42,7 +42,7 @@ def co_star_communities(graph: CoStarGraph, sweeps: int = 4, min_gain: float = 0
         log.info("level %d: modularity %.4f", depth, coarser.modularity)
         if gain > 0:
             members, level = relabel(members, ["node"], grouping), coarser
-        if gain < min_gain and coarser.size > 0.8 * level.size or gain <= 0:
+        if gain <= min_gain * abs(level.modularity):
             break
 
     members = materialize(members)
@@ -63,7 +63,7 @@ class _Level:
             merged.rows.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree")),
             squares=F.expr("sum(degree * degree)"),
         )
-        self.edges, self._nodes, self.size = merged.rows, nodes.rows, nodes.count
+        self.edges, self._nodes = merged.rows, nodes.rows
         self._total, self._inside = merged.measured["total"], merged.measured["inside"]
         self.modularity = 0.0
         if self._total:
@@ -89,14 +89,15 @@ class _Level:
             placed = skew_join(table.rows, volumes, "community")
         return latest.rows.select("node", "community") if latest else None
 
-    def _move(self, placed: DataFrame, resting) -> DataFrame:
+    def _move(self, placed: DataFrame, resting: Column) -> DataFrame:
         """One sweep. ``placed`` has each node's degree, its community and that one's volume."""
-        neighbours = placed.selectExpr("node AS dst", "community", "volume")
+        offer = ["community", "volume", "is_lone"]
+        offers = placed.selectExpr("node", "community", "volume", "volume = degree AS is_lone")
         ties = (
-            skew_join(self.edges.where("src <> dst"), neighbours, "dst")
-            .selectExpr("src AS node", "community", "volume", "weight")
-            .union(placed.selectExpr("node", "community", "volume", "0D"))
-            .groupBy("node", "community", "volume")
+            skew_join(self.edges.where("src <> dst"), offers.toDF("dst", *offer), "dst")
+            .selectExpr("src AS node", *offer, "weight")
+            .union(offers.withColumn("weight", F.lit(0.0)))
+            .groupBy("node", *offer)
             .agg(F.sum("weight").alias("weight"))
         )
         homes = placed.selectExpr("node", "degree", "community AS home", "volume AS home_volume")
@@ -104,9 +105,8 @@ class _Level:
         others = F.when(stays, F.col("volume") - F.col("degree")).otherwise(F.col("volume"))
         gain = F.col("weight") - F.col("degree") * others / self._total
         # Of two lone nodes that would join each other, only the lighter one goes.
-        may_go = F.expr(
-            "home_volume > degree OR (volume, xxhash64(community)) > (degree, xxhash64(home))"
-        )
+        is_lighter = F.expr("(degree, xxhash64(home)) < (volume, xxhash64(community))")
+        may_go = ~F.expr("is_lone AND home_volume = degree") | is_lighter
         best = F.max_by("community", F.struct(gain, stays, F.xxhash64("community")))
         return (
             skew_join(ties, homes, "node")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenlake.analyses.people import appearances
+from screenlake.functions.aggregates import set_digest
 from screenlake.operators.joins import skew_join
 from screenlake.operators.pairs import matching_pairs
 from screenlake.sources.scratch import ScratchTable, materialize
@@ -63,9 +64,7 @@ def co_star_graph(credits: DataFrame, crowd_above: int | None = None) -> CoStarG
 
 def _cohorts(in_crowds: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each crowd member's cohort, and the links between cohorts."""
-    # A 128-bit digest of a set of titles that needs neither their order nor a list of them.
-    digest = F.concat_ws(":", *(F.bit_xor(F.xxhash64(F.lit(half), "tconst")) for half in range(2)))
-    cohorts = materialize(in_crowds.groupBy("nconst").agg(digest.alias("cohort")))
+    cohorts = materialize(in_crowds.groupBy("nconst").agg(set_digest("tconst").alias("cohort")))
     # All of a cohort is in each of its crowds, so counting it in any of them gives its size.
     seats = skew_join(in_crowds, cohorts, "nconst").groupBy("tconst", "cohort").count()
     between = matching_pairs(seats, ["tconst"], "cohort").selectExpr(

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenlake.analyses.people import appearances, participations
+from screenlake.graph.pairings import Pairings, find_pairings
 from screenlake.models import HOLDOUT_YEAR
 from screenlake.operators.joins import skew_join
 from screenlake.operators.ordered import in_group_order, number_rows, position
 from screenlake.operators.ranking import count_up_to, first_missing, top_n_per_group
+from screenlake.sources.schemas import ACTING
 from screenlake.sources.scratch import materialize
 
 _PAIR = ["director", "performer"]
@@ -21,52 +22,39 @@ class CastingModel:
 
     A performer belongs to the circle of the director they have made the most titles with. A
     director's affinity for a circle is the share of their own performers who belong to it. A
-    candidate scores that affinity times the root of their number of directors.
+    candidate scores that affinity times the root of their number of directors. Having met in a
+    crowd (see ``Pairings``) rules a candidate out, but is no sign of affinity.
 
     Every candidate has a score and the best are found exactly, without scoring them all: within
     a circle, and outside all familiar circles, candidates rank by popularity alone.
     """
 
     def __init__(
-        self, credits: DataFrame, titles: DataFrame, n: int = 10, holdout_year: int = HOLDOUT_YEAR
+        self,
+        credits: DataFrame,
+        titles: DataFrame,
+        n: int = 10,
+        holdout_year: int = HOLDOUT_YEAR,
+        crowd_above: int | None = None,
     ):
-        self._n = n
-        pairings = materialize(_pairings(credits, titles, holdout_year))
-        self._history = pairings.where(F.col("past_titles") > 0)
-        self._new_pairings = pairings.where(F.col("past_titles") == 0)
-        self._directors = self._history.groupBy("director").agg(F.count("*").alias("performers"))
-        self._performers = materialize(self._with_circles())
-        chart = number_rows(self._performers, [F.desc("directors"), "performer"])
-        directors = self._directors.select("director")
-        ruled_out = self._history.select(_PAIR).union(directors.select("director", "director"))
-        self._most_popular = materialize(first_missing(directors, ruled_out, chart, n))
-
-    def _with_circles(self) -> DataFrame:
-        closeness = F.struct("past_titles", "performers", "director")
-        return (
-            skew_join(self._history, self._directors, "director")
-            .groupBy("performer")
-            .agg(F.count("*").alias("directors"), F.max(closeness)["director"].alias("circle"))
+        held_out = F.coalesce(F.col("startYear") >= holdout_year, F.lit(False)).alias("held_out")
+        jobs = credits.where(F.col("category").isin("director", *ACTING)).select(
+            "tconst", "nconst", (F.col("category") == "director").alias("directs")
         )
+        self._jobs = materialize(
+            skew_join(jobs.dropna(), titles.select("tconst", held_out), "tconst").distinct()
+        )
+        self._n = n
+        self._history = find_pairings(*self._directed_and_cast(held_out=False), crowd_above)
+        self._performers = materialize(_with_circles(self._history))
+        self._most_popular = materialize(self._most_popular_candidates())
 
     def recommend(self) -> DataFrame:
         """Each director's best ``n`` performers among those they have not worked with."""
-        rosters = in_group_order(
-            self._performers, ["circle"], [F.desc("directors"), "performer"], seat=position()
-        )
-        ties = skew_join(self._history, self._performers, "performer").groupBy("director", "circle")
-        familiar = skew_join(ties.agg(F.count("*").alias("known")), self._directors, "director")
-        # Enough seats to leave n after those already known, and the director, are struck out.
-        seats = count_up_to(familiar, F.col("known") + self._n + 1, "seat")
-        from_circles = (
-            skew_join(seats, rosters, ["circle", "seat"])
-            .select(*_PAIR, "directors", (F.col("known") / F.col("performers")).alias("affinity"))
-            .join(self._history, _PAIR, "left_anti")
-        )
         from_anywhere = self._most_popular.select(*_PAIR, "directors", F.lit(0.0))
         score = (F.col("affinity") + _BASE_AFFINITY) * F.sqrt("directors")
         scored = (
-            from_circles.where(F.col("director") != F.col("performer"))
+            self._candidates_from_circles()
             .union(from_anywhere)
             .groupBy(*_PAIR)
             .agg(F.max(score).alias("score"))
@@ -76,23 +64,73 @@ class CastingModel:
 
     def hits(self, recommendations: DataFrame) -> DataFrame:
         """One row: the recommendations that came true later, and the same for mere popularity."""
+        directed, cast = self._directed_and_cast(held_out=True)
         guesses = recommendations.select(*_PAIR, F.lit(True).alias("ours")).union(
             self._most_popular.select(*_PAIR, F.lit(False))
         )
-        return guesses.join(self._new_pairings, _PAIR).selectExpr(
-            "count_if(ours) AS model_hits", "count_if(NOT ours) AS baseline_hits"
+        came_true = skew_join(directed, guesses, "director").join(cast, cast.columns, "left_semi")
+        return (
+            came_true.select(guesses.columns)
+            .distinct()
+            .selectExpr("count_if(ours) AS model_hits", "count_if(NOT ours) AS baseline_hits")
+        )
+
+    def _directed_and_cast(self, held_out: bool) -> tuple[DataFrame, DataFrame]:
+        jobs = self._jobs.where(F.col("held_out") == held_out)
+        return (
+            jobs.where("directs").selectExpr("tconst", "nconst AS director"),
+            jobs.where("NOT directs").selectExpr("tconst", "nconst AS performer"),
+        )
+
+    def _candidates_from_circles(self) -> DataFrame:
+        listed = self._history.listed
+        rosters = in_group_order(
+            self._performers, ["circle"], [F.desc("directors"), "performer"], seat=position()
+        )
+        ties = skew_join(listed, self._performers, "performer").groupBy("director", "circle")
+        familiar = skew_join(ties.count(), self._history.directors, "director").selectExpr(
+            "director", "circle", "count", "count / listed_performers AS affinity"
+        )
+        # Enough seats to leave n after those already known, and the director, are struck out.
+        seats = count_up_to(familiar, F.col("count") + self._n + 1, "seat")
+        return (
+            skew_join(seats, rosters, ["circle", "seat"])
+            .where("director <> performer")
+            .join(listed, _PAIR, "left_anti")
+            .select(*_PAIR, "directors", "affinity")
+        )
+
+    def _most_popular_candidates(self) -> DataFrame:
+        """Strike from the chart those whom a whole cohort knows, then those a director knows."""
+        history = self._history
+        chart = number_rows(self._performers.drop("circle"), [F.desc("directors"), "performer"])
+        cohorts = (
+            history.directors.groupBy("cohort")
+            .agg(F.max("listed_performers").alias("most_listed"))
+            .join(history.implied.groupBy("cohort").count(), "cohort", "left")
         )
+        depth = F.expr("coalesce(count, 0) + most_listed + 1") + self._n
+        unknown = (
+            skew_join(count_up_to(cohorts, depth, "position"), chart, "position")
+            .join(history.implied, ["cohort", "performer"], "left_anti")
+            .select("cohort", "performer", "directors")
+        )
+        charts = in_group_order(
+            unknown, ["cohort"], [F.desc("directors"), "performer"], position=position()
+        )
+        directors = history.directors.select("director", "cohort")
+        ruled_out = history.listed.drop("titles").union(directors.select("*", "director"))
+        return first_missing(directors, ruled_out, charts, self._n)
 
 
-def _pairings(credits: DataFrame, titles: DataFrame, holdout_year: int) -> DataFrame:
-    """Each director and performer who share a title, with the number that are not held out."""
-    directed = participations(credits.where(F.col("category") == "director"))
-    dated = skew_join(directed, titles.select("tconst", "startYear"), "tconst")
-    cast = appearances(credits).withColumnRenamed("nconst", "performer")
-    held_out = F.count_if(F.col("startYear") >= holdout_year)
-    return (
-        skew_join(cast, dated.withColumnRenamed("nconst", "director"), "tconst")
-        .where(F.col("director") != F.col("performer"))
-        .groupBy(*_PAIR)
-        .agg((F.count("*") - held_out).alias("past_titles"))
+def _with_circles(history: Pairings) -> DataFrame:
+    closeness = F.struct("titles", "listed_performers", "director")
+    homes = (
+        skew_join(history.listed, history.directors.drop("cohort"), "director")
+        .groupBy("performer")
+        .agg(F.max(closeness)["director"].alias("home"))
+    )
+    # Circles are split by crowds, so that a crowd rules out either all of a circle or none.
+    return history.performers.join(homes, "performer", "left").select(
+        "performer", "directors", F.concat_ws(" ", "home", "crowds").alias("circle")
     )

@@ -15,7 +15,7 @@ MEMBERS_PER_TILE = 512
 FEW_OWNERS = 32
 
 # Bounds the list that travels with an owner's rows. Items beyond it are searched like any other.
-_MOST_HELD_BACK = 64
+_MOST_HELD_BACK = 16
 
 
 def matching_pairs(

@@ -60,16 +60,19 @@ def first_missing(owners: DataFrame, held: DataFrame, chart: DataFrame, n: int)
     """For each owner, the first ``n`` entries of a chart that the owner does not hold.
 
     ``owners`` has one row per owner and only key columns. ``chart`` numbers its entries from 1
-    in ``position``. ``held`` has distinct rows of an owner's key and an entry's key. The result
-    has the owner's key, the chart's columns and ``row_num``.
+    in ``position``; if it shares columns with ``owners``, those choose each owner's chart.
+    ``held`` has distinct rows of an owner's key and an entry's key. The result has the owner's
+    key, the chart's columns and ``row_num``.
 
     An owner of ``h`` entries lacks ``n`` among the first ``h + n`` at the latest. Only those are
     tried, so the work follows the size of ``held`` and not owners times entries.
     """
     owner = owners.columns
-    entry = [name for name in held.columns if name not in owner]
+    which_chart = [name for name in owner if name in chart.columns]
+    entry = which_chart + [name for name in held.columns if name not in owner]
     taken = skew_join(held, chart.select(*entry, "position"), entry).select(*owner, "position")
     holdings = owners.join(taken.groupBy(*owner).count(), owner, "left")
     tried = count_up_to(holdings, F.coalesce("count", F.lit(0)) + n, "position").drop("count")
     free = tried.join(taken, [*owner, "position"], "left_anti")
-    return skew_join(top_n_per_group(free, owner, ["position"], n), chart, "position")
+    first_free = top_n_per_group(free, owner, ["position"], n)
+    return skew_join(first_free, chart, [*which_chart, "position"])

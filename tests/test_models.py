@@ -113,40 +113,48 @@ def test_career_segments_are_tight_and_settled(catalog):
     assert_rows(sizes, Counter(people.segment).items())
 
 
-def pairings_in(catalog) -> tuple[Counter, set]:
-    """The number of titles of each past pairing, and the pairings of held-out titles."""
-    years = dict(rows_of(catalog.titles().select("tconst", "startYear")))
-    teams = defaultdict(lambda: defaultdict(set))
+def teams_in(catalog, held_out: bool) -> list[tuple[set, set]]:
+    """The directors and the cast of each title that is, or is not, held out."""
+    credited = defaultdict(set)
     for credit in catalog.credits().collect():
-        teams[credit.tconst][credit.category].add(credit.nconst)
-    past, later = Counter(), set()
-    for title, year in years.items():
-        cast = teams[title]["actor"] | teams[title]["actress"]
-        pairs = [(d, p) for d in teams[title]["director"] for p in cast - {d}]
-        (later if (year or 0) >= 2015 else past).update(pairs)
-    return past, later
+        credited[credit.tconst, credit.category].add(credit.nconst)
+    return [
+        (credited[title, "director"], credited[title, "actor"] | credited[title, "actress"])
+        for title, year in rows_of(catalog.titles().select("tconst", "startYear"))
+        if ((year or 0) >= 2015) == held_out
+    ]
 
 
-def test_recommendations_are_the_best_of_all_candidates(spark, awkward_folder):
+def pairings_of(teams) -> Counter:
+    return Counter((d, p) for directors, cast in teams for d in directors for p in cast - {d})
+
+
+@pytest.mark.parametrize("crowd_above", [10_000, 20])
+def test_recommendations_are_the_best_of_all_candidates(spark, awkward_folder, crowd_above):
     catalog = Catalog.open(spark, awkward_folder)
-    past, _ = pairings_in(catalog)
-    breadth, popularity = Counter(d for d, _ in past), Counter(p for _, p in past)
-    circle = {p: d for d, p in sorted(past, key=lambda pair: (past[pair], breadth[pair[0]], pair))}
-    ties = Counter((d, circle[p]) for d, p in past)
+    teams = teams_in(catalog, held_out=False)
+    crowds = [(d, c) for d, c in teams if min(len(d), len(c)) > 1 and len(d) * len(c) > crowd_above]
+    assert bool(crowds) == (crowd_above == 20)
+    past, listed = pairings_of(teams), pairings_of(team for team in teams if team not in crowds)
+    breadth, popularity = Counter(d for d, _ in listed), Counter(p for _, p in past)
+    by_closeness = sorted(listed, key=lambda pair: (listed[pair], breadth[pair[0]], pair))
+    circle = {p: (d, *(p in cast for _, cast in crowds)) for d, p in by_closeness}
+    ties = Counter((d, circle[p]) for d, p in listed)
     expected = []
-    for d in breadth:
+    for d in {d for d, _ in past}:
         scores = {
-            p: (ties[d, circle[p]] / breadth[d] + 0.01) * sqrt(popularity[p])
+            p: (ties[d, circle.get(p)] / max(breadth[d], 1) + 0.01) * sqrt(popularity[p])
             for p in popularity
             if p != d and (d, p) not in past
         }
         best = sorted(scores, key=lambda p: (-scores[p], p))[:10]
         expected += [(d, place, p) for place, p in enumerate(best, 1)]
-    assert_rows(CastingModel(catalog.credits(), catalog.titles()).recommend(), expected)
+    model = CastingModel(catalog.credits(), catalog.titles(), crowd_above=crowd_above)
+    assert_rows(model.recommend(), expected)
 
 
 def test_recommendations_come_true_more_often_than_popular_choices(catalog):
-    past, later = pairings_in(catalog)
+    past, later = (pairings_of(teams_in(catalog, held_out)) for held_out in (False, True))
     popularity = Counter(p for _, p in past)
     chart = sorted(popularity, key=lambda p: (-popularity[p], p))
     baseline = sum(

@@ -9,7 +9,7 @@ from screenlake.functions.periods import MICROS_PER_MINUTE, floor_to, utc_day
 from screenlake.sources import files
 from screenlake.sources.schemas import READINGS
 from screenlake.sources.versioned import VersionedTable
-from screenlake.streaming.batches import BatchLog, each_batch, newest
+from screenlake.streaming.batches import BatchLog, each_batch, first_sightings, newest
 
 
 class DailyActivity:
@@ -21,28 +21,25 @@ class DailyActivity:
 
     def writer(self, readings: DataFrame, titles: DataFrame) -> DataStreamWriter:
         def add(firsts: DataFrame, batch_id: int) -> None:
-            is_reading = F.col("updateId").isNotNull()
             per_title = firsts.groupBy("day", "tconst").agg(
-                F.count_if(is_reading).alias("readings"),
-                F.count_if(~is_reading).alias("titles"),
-                F.sum(F.when(is_reading, F.col("averageRating"))).alias("rating_sum"),
-                F.count_if(is_reading & F.col("late")).alias("late_readings"),
+                F.count("reading").alias("readings"),
+                F.count_if(F.col("reading").isNull()).alias("titles"),
+                F.sum("reading.averageRating").alias("rating_sum"),
+                F.count_if("reading.late").alias("late_readings"),
             )
             typed = per_title.join(titles.select("tconst", "titleType"), "tconst", "left")
             self._days.add_once(typed.drop("tconst"), ["day", "titleType"], f"batch {batch_id}")
 
-        # Each reading also stands in, without its id, for its title on its day. One removal of
-        # duplicates then leaves new readings and new titles, and all figures are plain sums.
         delay = F.unix_micros("receivedAt") - F.unix_micros("observedAt")
+        reading = F.struct("updateId", "averageRating", (delay > self._late_micros).alias("late"))
+        # A second row without the reading stands for its title on its day. One removal of copies
+        # then leaves the new readings and the new titles, and all figures are plain sums.
         sightings = usable_readings(READINGS.typed(readings)).select(
             utc_day("observedAt").alias("day"),
             "tconst",
-            F.explode(F.array("updateId", F.lit(None))).alias("updateId"),
-            "averageRating",
-            (delay > self._late_micros).alias("late"),
+            F.explode(F.array(reading, F.lit(None))).alias("reading"),
         )
-        unseen = sightings.dropDuplicates(["day", "tconst", "updateId"])
-        return each_batch(unseen, add, self._folder)
+        return each_batch(first_sightings(sightings), add, self._folder)
 
     def read(self) -> DataFrame:
         mean = "rating_sum / readings AS mean_rating"
@@ -68,7 +65,7 @@ class AttentionBursts:
 
     def writer(self, readings: DataFrame) -> DataStreamWriter:
         timed = READINGS.typed(readings).select("updateId", "tconst", "observedAt").dropna()
-        return each_batch(timed.dropDuplicates(["updateId"]), self._merge, self._folder)
+        return each_batch(first_sightings(timed), self._merge, self._folder)
 
     def read(self) -> DataFrame:
         stretches = _standing(self._stretches.read())

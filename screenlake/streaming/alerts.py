@@ -11,7 +11,7 @@ from screenlake.operators.joins import skew_join, union_all
 from screenlake.operators.ordered import in_group_order, previous
 from screenlake.sources import files
 from screenlake.sources.schemas import READINGS
-from screenlake.streaming.batches import BatchLog, each_batch, newest
+from screenlake.streaming.batches import BatchLog, each_batch, first_sightings, newest
 
 _EXACT = "decimal(22, 20)"
 _READING = ["updateId", "tconst", "observedAt", "averageRating"]
@@ -36,7 +36,7 @@ class RatingJumps:
 
     def writer(self, readings: DataFrame) -> DataStreamWriter:
         usable = usable_readings(READINGS.typed(readings)).select(_READING)
-        return each_batch(usable.dropDuplicates(["updateId"]), self._compare, self._folder)
+        return each_batch(first_sightings(usable), self._compare, self._folder)
 
     def read(self) -> DataFrame:
         standing = newest(self._alerts.read(), ["updateId"]).where("stands")

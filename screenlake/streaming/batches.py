@@ -10,6 +10,14 @@ from screenlake.sources import files
 from screenlake.sources.schemas import Table
 from screenlake.sources.scratch import ScratchTable
 
+# Without a watermark, state grows with the feed, so it belongs on disk and not on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: Table, file_format: str = "parquet", **options
@@ -25,16 +33,32 @@ def read_arrivals(
     return reader.format(file_format).load(str(folder))
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it.
+
+    Unlike ``dropDuplicates`` on a stream, an aggregation merges copies before the shuffle, so a
+    row that is delivered a great many times does not pile up in one task.
+    """
+    # In a stream this is the batch's own time, which a replay of the batch gets again.
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    return stamped.groupBy(*stream.columns).agg(is_new).where("_is_new").drop("_is_new")
+
+
 def each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, mode: str = "append"
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str
 ) -> DataStreamWriter:
-    """A writer that calls ``handle(rows, batch_id)``, with its checkpoint in ``folder``.
+    """A writer that calls ``handle(rows, batch_id)`` with the new and updated rows of each batch.
 
     A batch is first written to scratch space and read back in the caller's own session. Its
     stateful steps thus run once, its size is known to the planner, and adaptive execution, which
     stateful streams switch off, can split hot keys in what ``handle`` does.
+
+    The checkpoint goes to ``folder``. A session that has chosen no state store is set to RocksDB.
     """
     spark = stream.sparkSession
+    for setting, value in _STATE_ON_DISK.items():
+        spark.conf.set(setting, spark.conf.get(setting, value))
 
     def handle_as_table(batch: DataFrame, batch_id: int) -> None:
         table = ScratchTable(batch)
@@ -43,7 +67,7 @@ def each_batch(
         finally:
             table.discard()
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_as_table)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_as_table)
     return writer.option("checkpointLocation", files.join(folder, "checkpoint"))
 
 

@@ -70,7 +70,7 @@ class GenreChart:
 
         usable = usable_readings(READINGS.typed(readings))
         latest = latest_readings(usable, ["tconst"], ["averageRating"])
-        return each_batch(latest.select("tconst", "averageRating"), publish, self._folder, "update")
+        return each_batch(latest.select("tconst", "averageRating"), publish, self._folder)
 
     def read(self) -> DataFrame:
         return self._chart.read()

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from screenlake.analyses.standard import played_roles, with_names
 from screenlake.sources import files
 from screenlake.sources.schemas import CREDITS
-from screenlake.streaming.batches import BatchLog, each_batch
+from screenlake.streaming.batches import BatchLog, each_batch, first_sightings
 
 _COLUMNS = ["tconst", "ordering", "primaryName", "primaryTitle", "characters"]
 
@@ -24,9 +24,7 @@ class CastList:
             self._roles.write(with_names(batch, titles, people).select(_COLUMNS), batch_id)
 
         roles = played_roles(CREDITS.typed(credits, verbatim=["ordering"]))
-        unseen = roles.select("tconst", "ordering", "nconst", "characters").dropDuplicates(
-            ["tconst", "ordering"]
-        )
+        unseen = first_sightings(roles.select("tconst", "ordering", "nconst", "characters"))
         return each_batch(unseen, append, self._folder)
 
     def read(self) -> DataFrame:

@@ -9,6 +9,7 @@ import sys
 from collections.abc import Sequence
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from screenlake.analyses.views import run_sql
@@ -17,7 +18,6 @@ from screenlake.registry import QUERIES
 from screenlake.session import build_session
 from screenlake.sources import schemas
 from screenlake.sources.catalog import Catalog
-from screenlake.sources.schemas import CatalogError
 from screenlake.sources.sinks import LOSSLESS_CSV, PLAIN_CSV, publish_csv, publish_parquet
 from screenlake.streaming import activity, alerts, charts, credits
 from screenlake.streaming.batches import catch_up, read_arrivals
@@ -44,8 +44,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("screenlake").setLevel(logging.INFO)
     try:
         args.run(build_session(args.master, dict(args.conf)), args)
-    except CatalogError as error:
-        print(f"error: {error}", file=sys.stderr)
+    except (ValueError, AnalysisException) as error:
+        print(f"error: {str(error).strip().splitlines()[0]}", file=sys.stderr)
         return 1
     return 0
 

@@ -19,6 +19,9 @@ def skew_join(
     is still broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    own_types, other_types = dict(rows.dtypes), dict(other.dtypes)
+    if any(own_types.get(key) != other_types.get(key) for key in keys):
+        raise TypeError(f"both sides need {', '.join(keys)}, with the same types")
     key_hash = F.xxhash64(*keys)
     left, right = rows.withColumn("_key_hash", key_hash), other.withColumn("_key_hash", key_hash)
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")

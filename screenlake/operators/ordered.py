@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from screenlake.functions import ColumnOrName, as_column
-from screenlake.sources.scratch import checkpoint, materialize
+from screenlake.sources.scratch import ScratchTable, checkpoint
 
 
 @dataclass(frozen=True)
@@ -123,19 +123,21 @@ def in_group_order(
     )
     is_last = F.lead(F.lit(True)).over(in_slice).isNull()
     # Slice bounds come from a sample, so they must be fixed before two steps rely on them.
-    partial = materialize(
+    partial = ScratchTable(
         sliced.select(
             "*",
             *(each.within(in_slice).alias(name) for name, each in measures.items()),
             F.when(is_last, summary).alias("_summary"),
-        )
+        ),
+        was_cut=F.count_if(F.col("_slice") > 0) > 0,
     )
 
+    summaries = partial.rows.where(F.col("_summary").isNotNull() & partial.measured["was_cut"])
     # At most two rows per shuffle partition, however large the input is.
-    corrections = F.broadcast(_corrections(partial, measures))
+    corrections = F.broadcast(_corrections(summaries, measures))
     same_piece = [F.col("_slice") == F.col("_corrected_slice")]
     same_piece += [F.col(name).eqNullSafe(F.col("_group")[name]) for name in groups]
-    return partial.join(corrections, same_piece, "left").select(
+    return partial.rows.join(corrections, same_piece, "left").select(
         *rows.columns,
         *(
             each.combine(F.col(name), F.col("_correction")[name]).alias(name)
@@ -144,10 +146,9 @@ def in_group_order(
     )
 
 
-def _corrections(partial: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+def _corrections(summaries: DataFrame, measures: dict[str, Measure]) -> DataFrame:
     outer_groups = (
-        partial.where(F.col("_summary").isNotNull())
-        .groupBy("_slice")
+        summaries.groupBy("_slice")
         .agg(F.min("_summary").alias("first"), F.max("_summary").alias("last"))
         .select("_slice", F.inline(F.array_distinct(F.array("first", "last"))))
     )

@@ -32,9 +32,11 @@ class VersionedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The latest version, or an earlier one by its number, counted from 1."""
         latest = len(self.labels())
+        if not latest:
+            raise CatalogError(f"no version has been written to the table at {self.path} yet")
         version = latest if version is None else version
         if not 1 <= version <= latest:
-            raise CatalogError(f"the table at {self.path} has no version {max(version, 1)}")
+            raise CatalogError(f"the table at {self.path} has no version {version}")
         schema = self._last_written.get(version)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self._folder(version))

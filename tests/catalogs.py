@@ -215,3 +215,42 @@ class _AwkwardCatalog:
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     return _AwkwardCatalog(seed).tables()
+
+
+def studio_tables(seed: int = 1) -> dict[str, list[dict]]:
+    """Tables with something to learn, and some awkward rows among them.
+
+    Each of fifty studios has its own people, genre, region and level of quality, and one series
+    whose episodes have a length of their own. One star is a guest anywhere now and then.
+    """
+    chance = random.Random(seed)
+    tables = {name: rows[:60] for name, rows in awkward_tables(seed).items()}
+    for studio in range(50):
+        quality, episode_minutes = chance.uniform(4, 8), chance.choice([12, 25, 55])
+        directors = [f"n{studio}-d{number}" for number in range(3)]
+        performers = [f"n{studio}-p{number}" for number in range(20)]
+        for number in range(30):
+            key = f"t{studio}-{number}"
+            minutes = {"movie": 100, "short": 9, "tvEpisode": episode_minutes}
+            title_type = chance.choices(list(minutes), [studio % 3, 1, studio % 4])[0]
+            tables["title_basics"].append(
+                {
+                    "tconst": key,
+                    "titleType": title_type,
+                    "primaryTitle": chance.choice(_WORDS),
+                    "startYear": str(chance.randint(1985, 2024)),
+                    "runtimeMinutes": str(int(minutes[title_type] * chance.uniform(0.8, 1.25))),
+                    "genres": f"Genre {studio % 8},Genre {chance.randrange(20)}",
+                }
+            )
+            rating = f"{chance.gauss(quality, 0.7):.1f}"
+            tables["title_ratings"].append({"tconst": key, "averageRating": rating})
+            tables["title_akas"].append({"titleId": key, "region": f"R{studio % 10}"})
+            if title_type == "tvEpisode":
+                tables["title_episode"].append({"tconst": key, "parentTconst": f"series {studio}"})
+            team = [(key, person, "actress") for person in chance.sample(performers, 3)]
+            team.append((key, chance.choice(directors), "director"))
+            if chance.random() < 0.1:
+                team.append((key, "n-star", "actor"))
+            tables["title_principals"] += records("tconst nconst category", team)
+    return tables

@@ -41,6 +41,11 @@ def test_an_absent_file_ends_with_a_message(run, tmp_path):
     assert "name.basics.tsv.gz" in run("reports", tmp_path, tmp_path / "out", status=1)
 
 
+def test_a_wrong_statement_ends_with_a_message(run, dump):
+    assert "error: [UNRESOLVED_COLUMN" in run("sql", dump, "SELECT no FROM title_crew", status=1)
+    assert "error: [PARSE_SYNTAX_ERROR" in run("sql", dump, "SELEKT 1", status=1)
+
+
 def test_convert_and_then_query_with_a_parameter(run, dump, tmp_path):
     assert "title_principals" in run("convert", dump, tmp_path / "typed")
     out = tmp_path / "out"

@@ -11,13 +11,15 @@ from screenlake import Catalog
 from screenlake.models import genres, ratings, related, runtimes, segments
 from screenlake.models.casting import CastingModel
 from screenlake.sources.schemas import ALIASES, CREDITS, EPISODES, RATINGS, TITLES
-from tests.catalogs import typed
+from tests.catalogs import studio_tables, typed, write_catalog
 from tests.comparing import assert_rows, rows_of
 
 
-@pytest.fixture(scope="module")
-def catalog(spark, medium_folder):
-    return Catalog.open(spark, medium_folder)
+@pytest.fixture(scope="module", params=["studios", "medium"])
+def catalog(request, spark, medium_folder, tmp_path_factory):
+    if request.param == "medium":
+        return Catalog.open(spark, medium_folder)
+    return Catalog.open(spark, write_catalog(tmp_path_factory.mktemp("studios"), studio_tables()))
 
 
 def replaced_if_held_out(rows, column: str, has_label: str, value):

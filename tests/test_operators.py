@@ -129,6 +129,11 @@ def test_skew_join_equals_a_plain_join(spark, how):
     assert_rows(skew_join(rows, other, "g", how), rows_of(plain))
 
 
+def test_skew_join_refuses_keys_whose_hashes_would_not_match(spark):
+    with pytest.raises(TypeError, match="same types"):
+        skew_join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), "id")
+
+
 def test_quantiles_interpolate_like_numpy(spark):
     rows = [row for row in skewed_rows(70) if row[2] is not None] + [("single", 0, 9)]
     shares = [0.0, 0.25, 0.5, 0.9, 1.0]

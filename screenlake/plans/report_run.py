@@ -3,7 +3,8 @@
 import hashlib
 import logging
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from screenlake.operators.inspection import preview
 from screenlake.plans.conversion import spread_out
 from screenlake.session import run_together
 from screenlake.sources import files
-from screenlake.sources.catalog import Catalog
+from screenlake.sources.catalog import Catalog, dump_path
 from screenlake.sources.schemas import DUMP, Table
 from screenlake.sources.scratch import ScratchTable
 from screenlake.sources.sinks import LOSSLESS_CSV, CsvFormat
@@ -135,15 +136,11 @@ def run_reports(
     tables = [table for table in DUMP if names is None or needs[table.name]]
     dump = Catalog.from_dump(spark, input_folder, needs, quote)
     dump.register_views(tables)
-    for table in tables if preview_rows else ():
-        print(f"Table {table.name}")
-        spark.table(table.name).printSchema()
-        spark.table(table.name).show(preview_rows)
-
-    inputs = {
-        table.name: files.data_files(spark, files.join(input_folder, table.dump_file))
-        for table in tables
-    }
+    if preview_rows:
+        for table in tables:
+            _show_table(table.name, spark.table(table.name), preview_rows)
+
+    inputs = {each.name: files.data_files(spark, dump_path(input_folder, each)) for each in tables}
     folders = {
         name: _ReportFolder(
             spark,
@@ -153,7 +150,14 @@ def run_reports(
         for name in chosen
     }
     pending = [name for name in chosen if not (resume and folders[name].is_complete())]
-    _write_reports(spark, dump, {name: folders[name] for name in pending}, csv, at_once)
+    with _shared_tables_staged(spark, dump, input_folder, pending) as catalog:
+
+        def write(name: str) -> None:
+            csv.write(REPORTS[name].build(catalog), folders[name].path)
+            folders[name].mark_complete()
+            log.info("wrote %s", folders[name].path)
+
+        run_together(spark, write, pending, at_once)
 
     written = []
     for name, folder in folders.items():
@@ -194,36 +198,33 @@ def _needed_columns(names: Iterable[str]) -> dict[str, list[str]]:
     }
 
 
-def _write_reports(
-    spark: SparkSession,
-    dump: Catalog,
-    folders: Mapping[str, _ReportFolder],
-    csv: CsvFormat,
-    at_once: int,
-) -> None:
-    """Write reports, unpacking and parsing only once each table that several of them read."""
-    needs = _needed_columns(folders)
-    readers = Counter(table for name in folders for table in REPORTS[name].needs)
+@contextmanager
+def _shared_tables_staged(
+    spark: SparkSession, dump: Catalog, folder: str, names: Sequence[str]
+) -> Iterator[Catalog]:
+    """The dump, with each table that several of the reports read unpacked and typed only once."""
+    needs = _needed_columns(names)
+    readers = Counter(table for name in names for table in REPORTS[name].needs)
     shared = [table for table in DUMP if readers[table.name] > 1]
 
     def stage(table: Table) -> tuple[str, ScratchTable]:
-        return table.name, ScratchTable(spread_out(dump.raw(table).select(needs[table.name])))
+        raw = spread_out(dump.raw(table).select(needs[table.name]), dump_path(folder, table))
+        return table.name, ScratchTable(table.typed(raw))
 
     staged = dict(run_together(spark, stage, shared))
-    catalog = Catalog(lambda table: staged[table.name].rows if table in shared else dump.raw(table))
-
-    def write(name: str) -> None:
-        csv.write(REPORTS[name].build(catalog), folders[name].path)
-        folders[name].mark_complete()
-        log.info("wrote %s", folders[name].path)
-
     try:
-        run_together(spark, write, folders, at_once)
+        yield Catalog(lambda table: staged[table.name].rows if table in shared else dump.raw(table))
     finally:
         for table in staged.values():
             table.discard()
 
 
+def _show_table(name: str, rows: DataFrame, n: int) -> None:
+    print(f"Table {name}")
+    rows.printSchema()
+    rows.show(n)
+
+
 def _show_report(report: WrittenReport, n: int) -> None:
     ranked_by = REPORTS[report.name].order
     order = [F.desc_nulls_last(ranked_by[0]), F.asc_nulls_last(ranked_by[1])] if ranked_by else []

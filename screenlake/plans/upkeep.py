@@ -133,7 +133,8 @@ def upsert_weekly(table: VersionedTable, readings: DataFrame, quarantine: str) -
 
     weeks = staged.groupBy("week").count().orderBy("week").collect()
     batches = {f"week of {week}, {size} readings": week for week, size in weeks}
-    pending = [label for label in batches if label not in table.labels()]
+    applied = set(table.labels())
+    pending = [label for label in batches if label not in applied]
     for label in pending:
         upsert_ratings(table, staged.where(F.col("week").eqNullSafe(batches[label])), label)
     return pending

@@ -7,6 +7,7 @@ from screenlake.functions.aggregates import key_of_highest
 from screenlake.functions.text import folded
 from screenlake.operators.joins import skew_join
 from screenlake.operators.pairs import matching_pairs
+from screenlake.sources.scratch import materialize
 
 
 def duplicate_titles(titles: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -37,7 +38,8 @@ def likely_duplicate_people(people: DataFrame) -> DataFrame:
     between two. Names one slip apart share a pattern and no others do, so the work follows the
     number of pairs found and not the number of people born in a year.
     """
-    named = people.select("nconst", "birthYear", folded("primaryName").alias("name")).dropna()
+    known = people.dropna(subset=["nconst", "birthYear", "primaryName"])
+    named = materialize(known.select("nconst", "birthYear", folded("primaryName").alias("name")))
     # Even slots lie between characters, odd slots on them.
     slot = F.explode(F.sequence(F.lit(0), 2 * F.length("name")))
     head = F.left("name", F.shiftright("slot", 1))

@@ -12,6 +12,11 @@ from screenlake.sources.tsv import read_tsv
 Codes = str | Sequence[str]
 
 
+def dump_path(folder: str, table: Table) -> str:
+    """Where a dump keeps a table's file, or its folder of files."""
+    return files.join(folder, table.name.replace("_", ".") + ".tsv.gz")
+
+
 def parquet_path(folder: str, table: Table) -> str:
     """Where a catalogue folder keeps a table as Parquet."""
     return files.join(folder, f"{table.name}.parquet")
@@ -37,7 +42,7 @@ class Catalog:
         """
 
         def read(table: Table) -> DataFrame:
-            stored, dumped = parquet_path(folder, table), files.join(folder, table.dump_file)
+            stored, dumped = parquet_path(folder, table), dump_path(folder, table)
             if files.exists(spark, stored):
                 return spark.read.parquet(stored)
             if files.exists(spark, dumped):
@@ -61,7 +66,7 @@ class Catalog:
 
         def read(table: Table) -> DataFrame:
             columns = (needed or {}).get(table.name, list(table.columns))
-            return read_tsv(spark, files.join(folder, table.dump_file), columns, quote)
+            return read_tsv(spark, dump_path(folder, table), columns, quote)
 
         return cls(read)
 

@@ -1,10 +1,13 @@
 """File metadata on any file system that Spark can reach. Rows never pass through here."""
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+_FILES_OPEN_AT_ONCE = 64
+
 
 class FileInfo(NamedTuple):
     path: str
@@ -32,12 +35,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size_of(spark: SparkSession, uri: str) -> int:
-    """The size in bytes of a file named as ``DataFrame.inputFiles`` names it."""
-    system, location = locate(spark, unquote(uri))
-    return system.getFileStatus(location).getLen()
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, it can never be seen half written."""
     system, location = locate(spark, path)
@@ -65,18 +62,29 @@ def data_files(spark: SparkSession, path: str) -> list[FileInfo]:
     return sorted(found)
 
 
-def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line that is not blank in a plain or compressed UTF-8 file, if there is one."""
-    jvm = spark._jvm
-    system, location = locate(spark, path)
-    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf())
-    codec = codecs.getCodec(location)
-    stream = system.open(location)
-    try:
-        if codec is not None:
-            stream = codec.createInputStream(stream)
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = (line.removeprefix("\N{BYTE ORDER MARK}") for line in iter(reader.readLine, None))
-        return next((line for line in lines if line.strip(" \t")), None)
-    finally:
-        stream.close()
+def first_lines(spark: SparkSession, paths: Sequence[str]) -> list[str | None]:
+    """The first line that is not blank, if any, of plain or compressed files on one file system.
+
+    Like a listing, this costs one request per file, whatever the file's size.
+    """
+    if not paths:
+        return []
+    hadoop, io = spark._jvm.org.apache.hadoop, spark._jvm.java.io
+    system, _ = locate(spark, paths[0])
+    codecs = hadoop.io.compress.CompressionCodecFactory(system.getConf())
+    to_location, decoded, buffered = hadoop.fs.Path, io.InputStreamReader, io.BufferedReader
+
+    def first_line(path: str) -> str | None:
+        location = to_location(path)
+        codec, stream = codecs.getCodec(location), system.open(location)
+        try:
+            if codec is not None:
+                stream = codec.createInputStream(stream)
+            lines = iter(buffered(decoded(stream, "UTF-8")).readLine, None)
+            unmarked = (line.removeprefix("\N{BYTE ORDER MARK}") for line in lines)
+            return next((line for line in unmarked if line.strip(" \t")), None)
+        finally:
+            stream.close()
+
+    with ThreadPoolExecutor(_FILES_OPEN_AT_ONCE) as pool:
+        return list(pool.map(first_line, paths))

@@ -27,11 +27,6 @@ class Table:
     def key(self) -> str:
         return next(iter(self.columns))
 
-    @property
-    def dump_file(self) -> str:
-        """The name of the table's file in a dump, such as ``title.basics.tsv.gz``."""
-        return self.name.replace("_", ".") + ".tsv.gz"
-
     @property
     def raw_schema(self) -> str:
         """The schema of rows as they are delivered, with years, counts and ratings as text."""

@@ -4,12 +4,11 @@ import csv
 import re
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from screenlake.session import run_together
 from screenlake.sources import files
 from screenlake.sources.schemas import CatalogError, require_columns
 
@@ -27,7 +26,7 @@ def read_tsv(
     """
     paths = [file.path for file in files.data_files(spark, path) if file.size]
     layouts = defaultdict(list)
-    for file, header in zip(paths, run_together(spark, partial(files.first_line, spark), paths)):
+    for file, header in zip(paths, files.first_lines(spark, paths)):
         if header is not None:
             layouts[header].append(file)
     if not layouts:

@@ -80,18 +80,25 @@ class BatchLog:
     """A Parquet table with one partition per batch, so that a replayed batch replaces itself."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._spark, self._path, self._schema = spark, path, f"{schema}, batch bigint"
+        self._spark, self._path, self._schema = spark, path, schema
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(files.join(self._path, f"batch={batch_id}"))
+        rows.write.mode("overwrite").parquet(self._partition(batch_id))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those ``before`` one, with their ``batch`` number."""
+        schema = f"{self._schema}, batch bigint"
         if not files.exists(self._spark, self._path):
-            return self._spark.createDataFrame([], self._schema).where(F.lit(False))
-        rows = self._spark.read.schema(self._schema).parquet(self._path)
+            return self._spark.createDataFrame([], schema).where(F.lit(False))
+        rows = self._spark.read.schema(schema).parquet(self._path)
         return rows if before is None else rows.where(F.col("batch") < before)
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(self._partition(batch_id))
+
+    def _partition(self, batch_id: int) -> str:
+        return files.join(self._path, f"batch={batch_id}")
+
 
 def newest(logged: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Of the rows in a ``BatchLog``, the one from the latest batch for each key."""

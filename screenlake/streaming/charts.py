@@ -64,7 +64,7 @@ class GenreChart:
             self._readings.write(changed, batch_id)
             if not (batch_id and self._update_shortlist(changed, titles, batch_id)):
                 self._draw_up_shortlist(titles, ratings, batch_id)
-            chart = self._shortlist(batch_id).where(F.col("row_num") <= self._n)
+            chart = self._shortlists.read_batch(batch_id).where(F.col("row_num") <= self._n)
             columns = ["genre", "row_num", "tconst", "averageRating"]
             self._chart.commit(chart.select(columns), f"batch {batch_id}")
 
@@ -75,12 +75,9 @@ class GenreChart:
     def read(self) -> DataFrame:
         return self._chart.read()
 
-    def _shortlist(self, batch_id: int) -> DataFrame:
-        return self._shortlists.read().where(F.col("batch") == batch_id).drop("batch")
-
     def _update_shortlist(self, changed: DataFrame, titles: DataFrame, batch_id: int) -> bool:
         """Merge a batch into the shortlist, unless that would leave a genre with too few."""
-        before = self._shortlist(batch_id - 1).drop("row_num")
+        before = self._shortlists.read_batch(batch_id - 1).drop("row_num")
         unchanged = before.where("NOT is_bound").join(changed, "tconst", "left_anti")
         entries = before.where("is_bound").unionByName(unchanged)
         merged = ScratchTable(

@@ -151,6 +151,6 @@ def test_conversion_types_every_table_and_replaces_earlier_ones(spark, dump, tmp
 
 
 def test_only_large_gzip_files_are_spread_out(spark, dump):
-    rows = Catalog.open(spark, dump).raw(TITLES)
-    assert conversion.spread_out(rows).rdd.getNumPartitions() == 1
-    assert conversion.spread_out(rows, large_bytes=50).rdd.getNumPartitions() > 1
+    rows, path = Catalog.open(spark, dump).raw(TITLES), f"{dump}/title.basics.tsv.gz"
+    assert conversion.spread_out(rows, path).rdd.getNumPartitions() == 1
+    assert conversion.spread_out(rows, path, large_bytes=50).rdd.getNumPartitions() > 1

@@ -13,17 +13,23 @@ from screenlake.sources.scratch import ScratchTable, materialize
 
 log = logging.getLogger(__name__)
 
+_MERGING_SWEEPS = 4
+_REFINING_SWEEPS = 20
+
+# Sweeps end early once no more than this share of the nodes moves.
+_SETTLED = 0.02
+
 # Nodes move all at once, so two can keep swapping places. One in five sits out each sweep.
 _RESTING_ONE_IN = 5
 
 
-def co_star_communities(graph: CoStarGraph, sweeps: int = 4, min_gain: float = 0.02) -> DataFrame:
+def co_star_communities(graph: CoStarGraph, min_gain: float = 0.02) -> DataFrame:
     """Each performer's community, named by its lowest key. The same input gives the same split.
 
-    This is the Louvain method (Blondel et al., 2008). In each of up to ``sweeps`` sweeps, nodes
-    move to the neighbouring community that raises modularity most. Communities then become the
-    nodes of a smaller graph, until a level adds less than the share ``min_gain`` of modularity.
-    A cohort starts as one node, so a huge cast is weighed in full without its pairs being listed.
+    This is the Louvain method (Blondel et al., 2008) with refinement. Communities merge, level by
+    level, for as long as that raises modularity by the share ``min_gain``. Single people then
+    move to undo early mistakes, and if that gains as much, merging starts again. A cohort counts
+    as one node, so a huge cast is weighed in full without its pairs being listed.
     """
     listed = graph.edges.selectExpr(
         "coalesce(src_cohort, src) AS src", "coalesce(dst_cohort, dst) AS dst", "1D AS weight"
@@ -31,27 +37,18 @@ def co_star_communities(graph: CoStarGraph, sweeps: int = 4, min_gain: float = 0
     implied = graph.links.selectExpr(
         "cohort", "other", "double(size) * (other_size - int(cohort = other))"
     )
-    members = graph.people.withColumn("node", F.coalesce("cohort", "nconst"))
-    level = _Level(listed.union(implied))
-    for depth in count():
-        grouping = level.group_nodes(sweeps, depth)
-        if grouping is None:
-            break
-        coarser = _Level(relabel(level.edges, ["src", "dst"], grouping))
-        gain = coarser.modularity - level.modularity
-        log.info("level %d: modularity %.4f", depth, coarser.modularity)
-        if gain > 0:
-            members, level = relabel(members, ["node"], grouping), coarser
-        if gain <= min_gain * abs(level.modularity):
-            break
+    split, seeds = _Split(_Level(listed.union(implied)), min_gain), count()
+    while split.merge(next(seeds)) or split.refine(next(seeds)):
+        log.info("modularity %.4f", split.level.modularity)
 
-    members = materialize(members)
+    nodes = graph.people.withColumn("node", F.coalesce("cohort", "nconst"))
+    members = materialize(relabel(nodes, ["node"], split.grouping))
     names = members.groupBy("node").agg(F.min("nconst").alias("community"))
     return skew_join(members, names, "node").select("nconst", "co_stars", "community")
 
 
 class _Level:
-    """A weighted graph whose nodes are the communities found so far."""
+    """A weighted graph, and the ``modularity`` it has if each node is a community."""
 
     def __init__(self, edges: DataFrame):
         merged = ScratchTable(
@@ -63,38 +60,47 @@ class _Level:
             merged.rows.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree")),
             squares=F.expr("sum(degree * degree)"),
         )
-        self.edges, self._nodes = merged.rows, nodes.rows
+        self._edges, self.nodes = merged.rows, nodes.rows
         self._total, self._inside = merged.measured["total"], merged.measured["inside"]
         self.modularity = 0.0
         if self._total:
             self.modularity = (self._inside - nodes.measured["squares"] / self._total) / self._total
 
-    def group_nodes(self, sweeps: int, seed: int) -> DataFrame | None:
-        """Each node and its community, or nothing if no node is better off with another."""
+    def merged(self, grouping: DataFrame) -> "_Level":
+        """The graph whose nodes are the communities of a ``grouping``."""
+        return _Level(relabel(self._edges, ["src", "dst"], grouping))
+
+    def regroup(self, start: DataFrame | None, sweeps: int, seed: int) -> DataFrame | None:
+        """Each ``node`` and its ``community`` after some sweeps, or nothing if no node moves.
+
+        Nodes begin in the communities of ``start``, or else each in its own.
+        """
         if self._inside == self._total:
             return None
-        placed = self._nodes.selectExpr("*", "node AS community", "degree AS volume")
+        if start is None:
+            placed = self.nodes.selectExpr("*", "node AS community", "degree AS volume")
+        else:
+            placed = _with_volumes(materialize(self.nodes.join(start, "node")))
         latest = None
         for sweep in range(sweeps):
             resting = F.pmod(F.xxhash64(F.lit(seed), F.lit(sweep), "node"), _RESTING_ONE_IN) == 0
             table = ScratchTable(
                 self._move(placed, resting if sweep else F.lit(False)), moves=F.count_if("moved")
             )
-            if not table.measured["moves"]:
+            if table.measured["moves"]:
+                if latest:
+                    latest.discard()
+                latest, placed = table, _with_volumes(table.rows)
+            if table.measured["moves"] <= _SETTLED * table.count:
                 break
-            if latest:
-                latest.discard()
-            latest = table
-            volumes = table.rows.groupBy("community").agg(F.sum("degree").alias("volume"))
-            placed = skew_join(table.rows, volumes, "community")
         return latest.rows.select("node", "community") if latest else None
 
     def _move(self, placed: DataFrame, resting: Column) -> DataFrame:
-        """One sweep. ``placed`` has each node's degree, its community and that one's volume."""
+        """One sweep, in which each node joins the nearby community that suits it best."""
         offer = ["community", "volume", "is_lone"]
         offers = placed.selectExpr("node", "community", "volume", "volume = degree AS is_lone")
         ties = (
-            skew_join(self.edges.where("src <> dst"), offers.toDF("dst", *offer), "dst")
+            skew_join(self._edges.where("src <> dst"), offers.toDF("dst", *offer), "dst")
             .selectExpr("src AS node", *offer, "weight")
             .union(offers.withColumn("weight", F.lit(0.0)))
             .groupBy("node", *offer)
@@ -115,3 +121,38 @@ class _Level:
             .agg(best.alias("community"))
             .selectExpr("node", "degree", "community", "community <> home AS moved")
         )
+
+
+def _with_volumes(nodes: DataFrame) -> DataFrame:
+    """Add the ``volume`` of each node's community, which is the sum of its members' degrees."""
+    volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
+    return skew_join(nodes, volumes, "community")
+
+
+class _Split:
+    """The best ``grouping`` of a graph's nodes so far, and the ``level`` that it merges them into.
+
+    Each step keeps its outcome only if that is better, and tells whether it was notably better.
+    """
+
+    def __init__(self, finest: _Level, min_gain: float):
+        self._finest, self._min_gain = finest, min_gain
+        self.level, self.grouping = finest, finest.nodes.selectExpr("node", "node AS community")
+
+    def merge(self, seed: int) -> bool:
+        merges = self.level.regroup(None, _MERGING_SWEEPS, seed)
+        if merges is None:
+            return False
+        return self._offer(relabel(self.grouping, ["community"], merges), self.level.merged(merges))
+
+    def refine(self, seed: int) -> bool:
+        grouping = self._finest.regroup(self.grouping, _REFINING_SWEEPS, seed)
+        if grouping is None:
+            return False
+        return self._offer(grouping, self._finest.merged(grouping))
+
+    def _offer(self, grouping: DataFrame, level: _Level) -> bool:
+        gain = level.modularity - self.level.modularity
+        if gain > 0:
+            self.grouping, self.level = grouping, level
+        return gain > self._min_gain * abs(level.modularity)

@@ -186,3 +186,16 @@ def test_communities_match_planted_companies_and_are_repeatable(spark, configure
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     shuffled = credits_of(spark, casts).repartition(5)
     assert_rows(co_star_communities(co_star_graph(shuffled, crowd_above)), found)
+
+
+def test_communities_are_found_though_a_third_of_the_edges_cross_them(spark):
+    chance = random.Random(7)
+    casts = {}
+    for title in range(15_000):
+        home = chance.randrange(30)
+        away = home if chance.random() < 0.645 else chance.randrange(30)
+        casts[f"t{title}"] = {f"n{company}-{chance.randrange(100)}" for company in (home, away)}
+    neighbours = neighbours_in(casts)
+    planted = modularity(neighbours, {person: person.split("-")[0] for person in neighbours})
+    found = rows_of(co_star_communities(co_star_graph(credits_of(spark, casts))))
+    assert modularity(neighbours, {row[0]: row[2] for row in found}) >= planted - 0.05 > 0.55

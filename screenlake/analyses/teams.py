@@ -88,13 +88,15 @@ def _contending_pairings(crew: DataFrame, credits: DataFrame, n: int) -> DataFra
     the cast can make a chart that way, and those are never held back.
     """
     directors = listed_directors(crew)
-    cast = appearances(credits).withColumnRenamed("nconst", "performer")
-    widely_directed = crew.select("tconst", F.size(distinct_pieces("directors")).alias("size"))
-    costly = skew_join(cast, widely_directed.where(F.col("size") > _FEW_DIRECTORS), "tconst")
+    cast = materialize(appearances(credits).withColumnRenamed("nconst", "performer"))
+    sizes = crew.select("tconst", F.size(distinct_pieces("directors")).alias("size"))
+    costly = skew_join(cast, materialize(sizes.where(F.col("size") > _FEW_DIRECTORS)), "tconst")
     costliest = top_n_per_group(costly, ["performer"], [F.desc("size"), "tconst"], 1)
     # One more than n, because the director may be one of them.
     lowest_keys = top_n_per_group(costly, ["tconst"], ["performer"], n + 1)
-    held_back = costliest.join(lowest_keys, cast.columns, "left_anti").select(*cast.columns)
+    held_back = materialize(
+        costliest.join(lowest_keys, cast.columns, "left_anti").select(*cast.columns)
+    )
 
     met = skew_join(cast.join(held_back, cast.columns, "left_anti"), directors, "tconst")
     to_look_up = skew_join(met.drop("tconst"), held_back, "performer").distinct()

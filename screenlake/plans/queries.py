@@ -11,7 +11,7 @@ from screenlake.sources import files
 from screenlake.sources.catalog import Catalog
 from screenlake.sources.schemas import ACTING, CREDITS, TITLE_LINES, CatalogError
 from screenlake.sources.scratch import new_path
-from screenlake.sources.sinks import publish_parquet
+from screenlake.sources.sinks import LOSSLESS_CSV, publish_parquet
 from screenlake.sources.versioned import VersionedTable
 
 
@@ -19,10 +19,14 @@ def _target(spark: SparkSession, output: str | None) -> str:
     return output or new_path(spark, "output")
 
 
-def load_title_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered title files as one typed table, whatever their column order."""
+def load_title_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Delivered title files as one typed table, whatever their column order.
+
+    What is written is the list of all files that give no rows because they lack the key column.
+    """
     delivery = intake.Delivery(Catalog.open(spark, folder).raw(TITLE_LINES))
     delivery.warn_of_files_without_key()
+    LOSSLESS_CSV.write(delivery.files_without_key(), _target(spark, output))
     return delivery.load()
 
 

@@ -1,3 +1,5 @@
+"""Each command, run on the made-up sample dump."""
+
 import pyarrow.parquet as pq
 import pytest
 

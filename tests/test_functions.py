@@ -1,3 +1,5 @@
+"""Column expressions on made-up values, many of them malformed on purpose."""
+
 from datetime import date, datetime, timezone
 
 import pytest

@@ -6,11 +6,11 @@ from datetime import timedelta
 
 import pytest
 
-from screenlake import Catalog
+from screenlake import Catalog, CatalogError
 from screenlake.plans import exports, intake, queries, upkeep
 from screenlake.sources.schemas import ALIASES, RATINGS, READINGS, TITLES
 from screenlake.sources.versioned import VersionedTable
-from tests.catalogs import START, typed, write_tsv
+from tests.catalogs import START, typed, write_catalog, write_tsv
 from tests.comparing import assert_rows
 
 
@@ -52,6 +52,11 @@ def test_validation_stores_good_and_bad_lines_apart_and_can_be_repeated(delivery
     assert_rows(result.rejected.select("lineId", "reason"), reasons)
 
 
+def test_loading_writes_the_list_of_files_without_a_key(spark, awkward_folder, tmp_path):
+    queries.load_title_files(spark, awkward_folder, str(tmp_path))
+    assert_rows(spark.read.csv(str(tmp_path), header=True), [("file-3",), ("file-5",)])
+
+
 def test_lines_keep_their_order_when_a_file_is_split(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "500"})
     (tmp_path / "long.tsv").write_text("".join(f"line {n}\n" for n in range(1, 400)))
@@ -117,6 +122,12 @@ def test_titles_are_withdrawn_restored_and_versioned_over_several_dumps(spark, t
     assert_rows(stored(), [*after, ("gone", 1992, False, 3)])
 
 
+def test_a_dump_that_repeats_a_key_fails_its_confirmation(spark, tmp_path):
+    folder = write_catalog(tmp_path, {"title_basics_next": [{"tconst": "t1"}, {"tconst": "t1"}]})
+    with pytest.raises(CatalogError, match="repeats"):
+        queries.merge_title_dump(spark, folder)
+
+
 def test_region_totals_follow_each_dump_once(spark, tmp_path):
     releases = [("t1", "US"), ("t1", "US"), ("t1", "UA"), ("t2", "US"), ("t2", "FR"), ("t2", "")]
     aliases = typed(spark, ALIASES, "titleId region", releases)

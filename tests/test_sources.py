@@ -1,3 +1,5 @@
+"""Readers, writers, stored tables and scratch space."""
+
 from pathlib import Path
 from types import SimpleNamespace
 

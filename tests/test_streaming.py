@@ -13,7 +13,7 @@ from screenlake import Catalog
 from screenlake.sources.schemas import ALIASES, CREDITS, RATINGS, READINGS, TITLES
 from screenlake.streaming.activity import AttentionBursts, DailyActivity
 from screenlake.streaming.alerts import RatingJumps
-from screenlake.streaming.batches import catch_up, read_arrivals
+from screenlake.streaming.batches import catch_up, each_batch, first_sightings, read_arrivals
 from screenlake.streaming.charts import AdultRegionChart, GenreChart
 from screenlake.streaming.credits import CastList
 from tests.catalogs import START, arrow_table, awkward_tables, typed, write_tsv
@@ -95,6 +95,21 @@ def test_cast_list(spark, catalog, tmp_path):
     feed.check_against(recount)
 
 
+def test_copies_in_successive_batches_of_one_run_are_seen_once(spark, tmp_path):
+    inbox, seen = tmp_path / "inbox", {}
+    inbox.mkdir()
+    for number in range(1, 4):
+        rows = [reading(0, 0)] * 500 + [reading(number, 0)]
+        pq.write_table(arrow_table(READINGS, rows), inbox / f"{number}.parquet")
+
+    def note(batch, batch_id):
+        seen[batch_id] = [row.updateId for row in batch.collect()]
+
+    arrivals = read_arrivals(spark, inbox, READINGS, maxFilesPerTrigger=1)
+    catch_up(each_batch(first_sightings(arrivals), note, tmp_path / "job"))
+    assert len(seen) == 3 and sorted(sum(seen.values(), [])) == [0, 1, 2, 3]
+
+
 def test_adult_region_chart(spark, catalog, tmp_path):
     adult = {row.tconst for row in catalog.titles().where("isAdult = 1").collect()}
 

@@ -1,7 +1,7 @@
 """Sparse rule ensembles (Friedman and Popescu, 2008), fitted on a sample and run as columns."""
 
 import operator
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -77,38 +77,42 @@ def fit_rules(
     labels: np.ndarray,
     trees: int = 30,
     depth: int = 3,
-    penalty: float = 0.1,
+    min_penalty: float = 0.1,
     seed: int = 0,
 ) -> RuleEnsemble:
     """Take every path of some boosted trees as a rule, and keep those that the lasso weighs.
 
-    The L1 penalty on the summed log-loss is ``penalty`` times the root of the number of rows,
-    which is how the gain of a useless rule grows. If the 0/1 ``labels`` are all alike, or there
-    are none, the model is their smoothed mean.
+    The L1 penalty on the summed log-loss is the root of the number of rows times the noise that
+    the trees leave, or times ``min_penalty``: about what a useless rule gains by chance. If the
+    0/1 ``labels`` are all alike, or there are none, the model is their smoothed mean.
     """
     prior = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
     if len(np.unique(labels)) < 2:
         return RuleEnsemble(prior, {})
-    paths = _boosted_paths(statistics, labels, prior, trees, depth, np.random.default_rng(seed))
+    paths, noise = _boost(statistics, labels, prior, trees, depth, np.random.default_rng(seed))
     by_rows: dict[bytes, Rule] = {}
     for rule in sorted(paths, key=len):
         by_rows.setdefault(np.packbits(_applies(rule, statistics)).tobytes(), rule)
     rules = list(by_rows.values())
     design = np.array([np.ones(len(labels), bool), *(_applies(r, statistics) for r in rules)])
-    intercept, *weights = _lasso(design, labels, penalty * len(labels) ** 0.5).tolist()
+    penalty = max(noise, min_penalty) * len(labels) ** 0.5
+    intercept, *weights = _lasso(design, labels, penalty).tolist()
     return RuleEnsemble(intercept, {rule: weight for rule, weight in zip(rules, weights) if weight})
 
 
-def _boosted_paths(
+def _boost(
     statistics: dict[str, np.ndarray],
     labels: np.ndarray,
     prior: float,
     trees: int,
     depth: int,
     random: np.random.Generator,
-) -> Iterator[Rule]:
-    """The path to each node of trees that see half of the rows and of the statistics each."""
-    log_odds = np.full(len(labels), prior)
+) -> tuple[list[Rule], float]:
+    """The path to each node of the trees, and the spread of the residuals that they leave.
+
+    Each tree sees half of the rows and half of the statistics.
+    """
+    paths, log_odds = [], np.full(len(labels), prior)
     for _ in range(trees):
         odds = _sigmoid(log_odds)
         residuals, curvatures = labels - odds, odds * (1 - odds)
@@ -119,11 +123,12 @@ def _boosted_paths(
             seen = {name: statistics[name][rows] for name in names}
             if len(path) < depth and (split := _split(seen, residuals[rows], curvatures[rows])):
                 for side in (split, split._replace(above=False)):
-                    yield (*path, side)
+                    paths.append((*path, side))
                     nodes.append(((*path, side), rows[side.holds(seen)]))
             elif path:
                 step = residuals[rows].sum() / (curvatures[rows].sum() + 1)
                 log_odds[_applies(path, statistics)] += _SHRINKAGE * step
+    return paths, float(np.std(labels - _sigmoid(log_odds)))
 
 
 def _split(

@@ -5,9 +5,13 @@ rows of a matrix, and each step inserts one column of it, from the last to the f
 suffix per string. Collections are independent rows of a table. A pass over the table reads its
 files in sequence, advances every collection by some columns and writes the next files, so memory
 holds a few collections at a time and a lost executor costs part of one pass.
+
+Each string is followed by an *ending*, which takes the place of the usual end marker. Endings
+count in the order and in common prefixes, but suffixes that start inside them are not indexed.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,26 +28,37 @@ _SYMBOL_BITS = 9
 
 
 class Index(NamedTuple):
-    """The suffixes inserted so far, in sorted order, beginning with each string's empty one.
+    """The suffixes inserted so far, in sorted order, after one row for each string's ending.
 
     ``bwt`` has the byte before each suffix, plus 1, or 0 if none is known. ``lcp`` has the length
-    of the prefix that it shares with the one above. ``longest`` is the row of each string's longest.
+    of the prefix that it shares with the one above. ``shortest`` and ``longest`` have the rows of
+    each string's ending and of its longest suffix.
     """
 
     bwt: np.ndarray
     lcp: np.ndarray
+    shortest: np.ndarray
     longest: np.ndarray
 
     @staticmethod
-    def empty(strings: int) -> "Index":
-        return Index(np.zeros(strings, np.uint16), np.zeros(strings, np.uint16), np.arange(strings))
+    def of_endings(endings: Sequence[bytes]) -> "Index":
+        order = sorted(range(len(endings)), key=endings.__getitem__)
+        lcp = [0, *(_common_prefix(endings[a], endings[b]) for a, b in pairwise(order))]
+        rows = np.argsort(order)
+        return Index(np.zeros(len(rows), np.uint16), np.array(lcp, np.uint16), rows, rows.copy())
 
     @staticmethod
     def stored_in(row: dict) -> "Index":
         if row["bwt"] is None:
-            return Index.empty(len(row["strings"]))
-        types = {"bwt": np.uint16, "lcp": np.uint16, "longest": np.int64}
-        return Index(*(np.frombuffer(row[name], dtype).copy() for name, dtype in types.items()))
+            return Index.of_endings(row["endings"])
+        types = zip(Index._fields, [np.uint16, np.uint16, np.int64, np.int64])
+        return Index(*(np.frombuffer(row[name], dtype).copy() for name, dtype in types))
+
+
+def _common_prefix(left: bytes, right: bytes) -> int:
+    size = min(len(left), len(right))
+    difference = int.from_bytes(left[:size], "big") ^ int.from_bytes(right[:size], "big")
+    return size - (difference.bit_length() + 7) // 8
 
 
 def _range_minima(values: np.ndarray, starts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
@@ -58,7 +73,7 @@ def _range_minima(values: np.ndarray, starts: np.ndarray, lasts: np.ndarray) ->
 
 def insert_column(index: Index, column: np.ndarray) -> Index:
     """Put a symbol before each string's longest suffix. For 0, the string has not begun yet."""
-    bwt, lcp, longest = index
+    bwt, lcp, shortest, longest = index
     growing = np.flatnonzero(column)
     bwt[longest] = column
 
@@ -86,15 +101,15 @@ def insert_column(index: Index, column: np.ndarray) -> Index:
     new_bwt[is_old], new_lcp[is_old] = bwt, lcp
     new_lcp[lower + len(growing)] = shared
     longest[growing] = rows
-    return Index(new_bwt, new_lcp, longest)
+    return Index(new_bwt, new_lcp, shortest, longest)
 
 
-def insert_tails(index: Index, strings: Sequence[bytes], start: int) -> Index:
+def insert_columns(index: Index, strings: Sequence[bytes], start: int) -> Index:
     """Insert the columns of ``strings`` from the last one down to ``start``."""
     columns = np.zeros((max(max(map(len, strings)) - start, 0), len(strings)), np.uint16)
     for number, string in enumerate(strings):
-        tail = np.frombuffer(string[start:], np.uint8)
-        columns[: len(tail), number] = tail.astype(np.uint16) + 1
+        rest = np.frombuffer(string[start:], np.uint8)
+        columns[: len(rest), number] = rest.astype(np.uint16) + 1
     for column in columns[::-1]:
         index = insert_column(index, column)
     return index
@@ -108,7 +123,7 @@ def longest_repeats(index: Index) -> list[np.ndarray]:
     longer[np.argsort(index.bwt, kind="stable")] = np.arange(len(longer))
     longer[index.longest] = index.longest
 
-    rows, lengths, found = np.arange(count), np.zeros(count, int), []
+    rows, lengths, found = index.shortest, np.zeros(count, int), []
     while (unfinished := rows != index.longest).any():
         rows, lengths = longer[rows], lengths + unfinished
         found.append(repeats[rows])
@@ -120,9 +135,9 @@ def _advance(collections: DataFrame, start: int) -> DataFrame:
     def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in rows_of(batch):
-                index = insert_tails(Index.stored_in(row), row["strings"], start)
+                index = insert_columns(Index.stored_in(row), row["strings"], start)
                 row |= {name: array.tobytes() for name, array in index._asdict().items()}
-                row["strings"] = [string[:start] for string in row["strings"]]
+                row |= {"strings": [each[:start] for each in row["strings"]], "endings": []}
                 yield pa.RecordBatch.from_pylist([row], batch.schema)
 
     return collections.mapInArrow(advance, collections.schema)
@@ -133,12 +148,14 @@ def rows_of(batch: pa.RecordBatch) -> Iterator[dict]:
     return (batch.slice(number, 1).to_pylist()[0] for number in range(len(batch)))
 
 
-def build_indexes(collections: DataFrame, columns_per_pass: int = 256) -> ScratchTable:
-    """Use up each row's array of ``strings`` to build its ``Index``. Other columns are kept."""
+def build_indexes(collections: DataFrame, columns_per_pass: int = 160) -> ScratchTable:
+    """Use up each row's ``strings`` and ``endings`` to build its ``Index``. Other columns stay."""
     unbuilt = collections.withColumns(dict.fromkeys(Index._fields, F.lit(None).cast("binary")))
-    table = ScratchTable(unbuilt, width=F.max(F.array_max(F.transform("strings", F.length))))
-    width = table.measured["width"] or 0
-    if width > MAX_STRING_BYTES:
+    parts = ("strings", "endings")
+    sizes = {name: F.max(F.array_max(F.transform(name, F.length))) for name in parts}
+    table = ScratchTable(unbuilt, **sizes)
+    width, ending = (table.measured[name] or 0 for name in sizes)
+    if width + ending > MAX_STRING_BYTES:
         raise ValueError(f"strings may have at most {MAX_STRING_BYTES} bytes")
     for start in reversed(range(0, width, columns_per_pass)):
         earlier, table = table, ScratchTable(_advance(table.rows, start))

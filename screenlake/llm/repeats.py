@@ -4,7 +4,8 @@ One index over the whole corpus would be rewritten once per column, so the corpu
 collections that cannot share a repeat. Every window of the wanted length has an anchor: the
 stretch of least hash within it. Equal windows have equal anchors. Texts are cut into overlapping
 pieces whose windows share an anchor, and the pieces of an anchor go into one collection of
-``bwt``. Its common prefixes then tell which windows repeat.
+``bwt``. Its common prefixes then tell which windows repeat. No window starts after its anchor, so
+the rest of a piece from there on is just its ending in the index.
 """
 
 import math
@@ -14,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,15 +36,20 @@ from screenlake.sources.scratch import ScratchTable, materialize
 
 _WINDOWS_AT_ONCE = 1 << 15
 _COLLECTIONS_PER_TASK = 32
-_PIECES = "array<struct<start: int, size: int, anchor: long, piece: binary, loops: boolean>>"
+_PIECES = (
+    "array<struct<start: int, size: int, anchor: long, offset: int, piece: binary, loops: boolean>>"
+)
+_CONTENTS = (
+    "array<struct<piece: binary, anchor: long, crowded: boolean, indexed: int, text: binary>>"
+)
 _RESULT = "struct<kept: binary, removed_spans: array<struct<start: long, end: long>>>"
 
 
 def _cut(texts: list[bytes], length: int, slack: int) -> pa.Array:
     """The pieces of each text, for anchors that are ``slack`` bytes shorter than a window.
 
-    ``piece`` is a digest of the content. A piece ``loops`` if one occurrence of its anchor is
-    followed by another, as only then can two of its own windows be equal.
+    ``piece`` is a digest of the content, and ``offset`` is where the anchor first occurs in it. A
+    piece ``loops`` if some window starts after that, as only then can two of its own be equal.
     """
     data, bounds = b"".join(texts), offsets_of([len(text) for text in texts])
     window_ends = np.maximum(bounds[1:] - length + 1, bounds[:-1])
@@ -58,16 +65,14 @@ def _cut(texts: list[bytes], length: int, slack: int) -> pa.Array:
         runs = np.flatnonzero(opens)
         which, part = unfold(-(-np.diff(runs, append=len(opens)) // (slack + 1)))
         starts = runs[which] + part * (slack + 1)
-        ends = np.append(starts[1:], len(opens))
-
-        leaving = np.flatnonzero(hashes[: len(anchors)] == anchors)
-        loops = np.searchsorted(leaving, starts) < np.searchsorted(leaving, ends - 1)
-        found.append(np.stack([first + starts, ends - starts + length - 1, anchors[starts], loops]))
+        sizes = np.diff(starts, append=len(opens)) + length - 1
+        offsets = sliding_window_view(hashes, slack + 1)[starts].argmin(axis=1)
+        found.append(np.stack([first + starts, sizes, anchors[starts], offsets]))
 
     pieces = np.concatenate(found, axis=1)
     owners = np.searchsorted(bounds, pieces[0], "right") - 1
     inside = pieces[0] < window_ends[owners]
-    (starts, sizes, anchors, loops), owners = pieces[:, inside], owners[inside]
+    (starts, sizes, anchors, offsets), owners = pieces[:, inside], owners[inside]
     contents = (data[start:end] for start, end in zip(starts.tolist(), (starts + sizes).tolist()))
     return lists_of(
         owners,
@@ -75,19 +80,16 @@ def _cut(texts: list[bytes], length: int, slack: int) -> pa.Array:
         start=starts - bounds[owners],
         size=sizes,
         anchor=anchors,
+        offset=offsets,
         piece=list(map(xxhash.xxh3_128_digest, contents)),
-        loops=loops > 0,
+        loops=sizes - length > offsets,
     )
 
 
-def _slices(texts: list[bytes], wanted: pa.Array) -> list[list[tuple]]:
-    return [
-        [
-            (each["piece"], each["anchor"], each["crowded"], text[each["start"] : each["end"]])
-            for each in pieces
-        ]
-        for text, pieces in zip(texts, wanted.to_pylist())
-    ]
+def _contents(text: bytes, wanted: list[dict]) -> Iterator[tuple]:
+    for each in wanted:
+        content = text[each["start"] : each["start"] + each["size"]]
+        yield each["piece"], each["anchor"], each["crowded"], each["indexed"], content
 
 
 class _Division(NamedTuple):
@@ -108,7 +110,7 @@ def _divide(texts: DataFrame, length: int, slack: int, collection_size: int) ->
     everything.discard()
 
     distinct = materialize(
-        places.groupBy("anchor", "piece", "size", "loops").agg(
+        places.groupBy("anchor", "piece", "size", "offset", "loops").agg(
             F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("place")
         )
     )
@@ -121,19 +123,23 @@ def _divide(texts: DataFrame, length: int, slack: int, collection_size: int) ->
         "piece",
         "anchor",
         ((F.col("pieces") > collection_size) & (slack > 0)).alias("crowded"),
+        F.expr("if(any_loops, size, offset + 1) AS indexed"),
         "place.start",
-        (F.col("place.start") + F.col("size")).alias("end"),
+        "size",
     )
     wanted = materialize(
         skew_join(distinct, rivals, "anchor")
         .groupBy("place.doc_id")
         .agg(F.collect_list(request).alias("wanted"))
     )
-    returns = "array<struct<piece: binary, anchor: long, crowded: boolean, text: binary>>"
+
+    def fetch(chunk: list[bytes], requests: pa.Array) -> list[list[tuple]]:
+        return [list(_contents(*each)) for each in zip(chunk, requests.to_pylist())]
+
     contents = ScratchTable(
         pick(texts, wanted.select("doc_id"))
         .join(wanted, "doc_id")
-        .select(F.inline(over_texts(_slices, returns, F.col("text"), F.col("wanted")))),
+        .select(F.inline(over_texts(fetch, _CONTENTS, F.col("text"), F.col("wanted")))),
         crowded=F.count_if("crowded"),
     )
     twice = distinct.where("copies > 1").selectExpr("piece", "0L AS low", "bigint(size) AS high")
@@ -166,9 +172,11 @@ def _indexed_spans(divisions: list[_Division], length: int, collection_size: int
     indexes = build_indexes(
         pieces.withColumn("collection", F.pmod(F.xxhash64("anchor"), F.lit(count)))
         .repartition(min(tasks, count), "collection")
+        .withColumn("head", F.expr("substr(text, 1, indexed)"))
+        .withColumn("rest", F.expr("substr(text, indexed + 1)"))
         .groupBy("collection")
-        .agg(F.collect_list(F.struct("piece", "text")).alias("members"))
-        .selectExpr("members.piece AS pieces", "members.text AS strings")
+        .agg(F.collect_list(F.struct("piece", "head", "rest")).alias("members"))
+        .selectExpr("members.piece AS pieces", "members.head AS strings", "members.rest AS endings")
     )
     spans = materialize(indexes.rows.mapInArrow(read_off, "piece binary, low long, high long"))
     indexes.discard()
@@ -208,7 +216,7 @@ def _remove(texts: list[bytes], found: pa.Array) -> list[tuple]:
     return results
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, collection_size: int = 192) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, collection_size: int = 384) -> DataFrame:
     """Add the ``removed_spans`` of each text, in UTF-8 bytes, and the bytes that are ``kept``.
 
     A byte goes if it lies in a string of ``length`` bytes that also starts anywhere else, in the
@@ -218,8 +226,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, collection_size: int = 19
     A null text is empty. Of rows that share a ``doc_id`` the one with the greatest text is
     returned. Rows without an id neither count nor lose bytes.
     """
-    if not 0 < length <= MAX_STRING_BYTES // 2:
-        raise ValueError(f"length must be from 1 to {MAX_STRING_BYTES // 2}")
+    if not 0 < length <= MAX_STRING_BYTES // 4:
+        raise ValueError(f"length must be from 1 to {MAX_STRING_BYTES // 4}")
     docs = one_row_per_id(docs)
     texts, copies = distinct_texts(docs.where(F.octet_length("text") >= length))
     # A text that has an exact copy is repeated from its start to its end, wherever that is.

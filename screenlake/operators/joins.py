@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The columns that name a tile.
+TILE = ("_left_block", "_right_block")
+
 
 def skew_join(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -27,6 +30,42 @@ def skew_join(
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def in_tiles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], block: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the ``TILE`` columns, so that rows with equal keys meet in just one tile.
+
+    Each side's rows of a key are dealt into blocks of about ``block``, and a block is repeated for
+    every block of the other side. Both sides are read more than once.
+    """
+    sides = left.select(*keys, F.lit(0).alias("_side")).union(right.select(*keys, F.lit(1)))
+    blocks = [F.ceil(F.count_if(F.col("_side") == side) / block) for side in range(2)]
+    sizes = sides.groupBy(*keys).agg(F.array(*blocks).alias("_blocks"))
+
+    def dealt(rows: DataFrame, side: int) -> DataFrame:
+        own, others = F.col("_blocks")[side], F.col("_blocks")[1 - side]
+        return (
+            skew_join(rows, sizes.where(F.array_min("_blocks") > 0), keys)
+            .withColumn(TILE[side], F.pmod(F.xxhash64(*rows.columns), own))
+            .withColumn(TILE[1 - side], F.explode(F.sequence(F.lit(0), others - 1)))
+            .drop("_blocks")
+        )
+
+    return dealt(left, 0), dealt(right, 1)
+
+
+def fan_out_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], block: int = 1024
+) -> DataFrame:
+    """An inner join on keys that may have many rows on both sides.
+
+    Adaptive execution goes by the size of the input, so it would leave a few thousand rows that
+    make millions in one task. Here no key of the join makes more than about ``block`` squared.
+    """
+    left, right = in_tiles(left, right, keys, block)
+    return left.join(right.hint("merge"), [*keys, *TILE]).drop(*TILE)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, with columns matched by name."""
     return reduce(lambda left, right: left.unionByName(right), parts)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from screenlake.functions.aggregates import key_of_highest
 from screenlake.functions.text import folded
-from screenlake.operators.joins import skew_join
+from screenlake.operators.joins import fan_out_join, skew_join
 from screenlake.operators.pairs import matching_pairs
 from screenlake.sources.scratch import materialize
 
@@ -56,8 +56,8 @@ def likely_duplicate_people(people: DataFrame) -> DataFrame:
     )
 
     others = named.toDF("other", "birthYear", "other_name")
-    bearers = skew_join(named, slips, ["birthYear", "name"])
-    misspelt = skew_join(bearers, others, ["birthYear", "other_name"]).select(
+    bearers = materialize(skew_join(named, slips, ["birthYear", "name"]))
+    misspelt = fan_out_join(bearers, others, ["birthYear", "other_name"]).select(
         F.least("nconst", "other"), F.greatest("nconst", "other"), "birthYear", F.lit(1)
     )
     namesakes = matching_pairs(named, ["birthYear", "name"], "nconst").select(

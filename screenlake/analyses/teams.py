@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from screenlake.analyses.people import appearances, listed_directors, participations
 from screenlake.functions.lists import distinct_pieces
-from screenlake.operators.joins import skew_join
+from screenlake.operators.joins import fan_out_join, skew_join
 from screenlake.operators.pairs import matching_pairs, overlapping_sets
 from screenlake.operators.ranking import top_n_per_group
 from screenlake.sources.scratch import materialize
@@ -47,13 +47,13 @@ def recurring_trios(credits: DataFrame, titles: DataFrame, min_movies: int = 3)
     under its less busy member, whose few movies are the only ones that need to be looked at.
     """
     teams = _movie_teams(credits, titles)
-    pairs = overlapping_sets(teams, "nconst", "tconst", min_movies)
+    pairs = materialize(overlapping_sets(teams, "nconst", "tconst", min_movies))
     a_is_anchor = F.col("size_a") <= F.col("size_b")
     partners = pairs.select(
         F.when(a_is_anchor, F.col("a")).otherwise(F.col("b")).alias("anchor"),
         F.when(a_is_anchor, F.col("b")).otherwise(F.col("a")).alias("nconst"),
     )
-    anchor_movies = skew_join(teams.withColumnRenamed("nconst", "anchor"), partners, "anchor")
+    anchor_movies = fan_out_join(teams.withColumnRenamed("nconst", "anchor"), partners, ["anchor"])
     joint_movies = materialize(skew_join(anchor_movies, teams, ["tconst", "nconst"], "left_semi"))
     trio = F.sort_array(F.array("anchor", "a.nconst", "b.nconst"))
     return (
@@ -98,6 +98,7 @@ def _contending_pairings(crew: DataFrame, credits: DataFrame, n: int) -> DataFra
         costliest.join(lowest_keys, cast.columns, "left_anti").select(*cast.columns)
     )
 
-    met = skew_join(cast.join(held_back, cast.columns, "left_anti"), directors, "tconst")
+    searched = cast.join(held_back, cast.columns, "left_anti")
+    met = materialize(fan_out_join(searched, directors, ["tconst"]))
     to_look_up = skew_join(met.drop("tconst"), held_back, "performer").distinct()
     return met.unionByName(skew_join(to_look_up, directors, ["tconst", "director"], "left_semi"))

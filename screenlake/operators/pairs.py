@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from screenlake.operators.joins import skew_join
+from screenlake.operators.joins import fan_out_join, skew_join, union_all
 from screenlake.operators.ranking import top_n_per_group
 from screenlake.sources.scratch import materialize
 
@@ -17,6 +17,8 @@ FEW_OWNERS = 32
 # Bounds the list that travels with an owner's rows. Items beyond it are searched like any other.
 _MOST_HELD_BACK = 16
 
+_OWNER = ["owner", "size", "is_busy", "held"]
+
 
 def matching_pairs(
     members: DataFrame, keys: Sequence[str], member: str, tile: int = MEMBERS_PER_TILE
@@ -67,10 +69,11 @@ def overlapping_sets(
     owner ``a`` below ``b``, the number of ``shared`` items, their ``jaccard`` similarity,
     ``size_a`` and ``size_b``.
 
-    This is prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). If a set must share ``t``
-    items, then one of them lies outside its ``t - 1`` most common items. Those are held back
-    from the search and only looked up afterwards, so an item that very many owners have, such
-    as a huge cast or a ubiquitous person, pairs nobody by itself.
+    Owners are paired through their rare items directly. A common item, such as a huge cast or a
+    ubiquitous person, pairs nobody by itself if two items must be shared: owners of a few common
+    items meet only where they have the same two. Busy owners, of many, use prefix filtering
+    (Chaudhuri, Ganti and Kaushik, ICDE 2006). If a set must share ``t`` items, then one of them
+    lies outside its ``t - 1`` most common, so those are held back and only looked up afterwards.
     """
     if min_shared < 1:
         raise ValueError(f"min_shared must be at least 1, not {min_shared}")
@@ -85,15 +88,21 @@ def overlapping_sets(
     common_items = materialize(sets.groupBy("item").count().where(F.col("count") > few_owners))
     common = skew_join(sets, common_items, "item")
     owners = _owners(sets, common, min_shared, min_jaccard)
-    searched = materialize(skew_join(sets, owners, "owner").where("NOT array_contains(held, item)"))
+    marked = skew_join(sets, common_items, "item", "left")
+    entries = materialize(
+        skew_join(marked, owners, "owner").select(
+            "item", F.col("count").isNotNull().alias("is_common"), *owners.columns
+        )
+    )
 
     sides = [
         F.col(f"{side}.{field}").alias(side if field == "owner" else f"{field}_{side}")
         for side in "ab"
-        for field in owners.columns
+        for field in _OWNER
     ]
-    at_best = F.expr("least(count + size(array_union(held_a, held_b)), size_a, size_b)")
-    candidates = matching_pairs(searched, ["item"], "owner").groupBy(*sides).count()
+    held = "if(is_busy_a AND is_busy_b, array_union({0}), array_intersect({0}))"
+    at_best = F.expr(f"least(count + size({held.format('held_a, held_b')}), size_a, size_b)")
+    candidates = _meetings(entries).groupBy(*sides).agg(F.sum("counted").alias("count"))
     counted = _add_held_back_items(candidates.where(is_enough(at_best)), common)
     return counted.where(is_enough(F.col("shared"))).select(
         "a", "b", "shared", jaccard(F.col("shared")).alias("jaccard"), "size_a", "size_b"
@@ -101,29 +110,66 @@ def overlapping_sets(
 
 
 def _owners(sets: DataFrame, common: DataFrame, min_shared: int, min_jaccard: float) -> DataFrame:
-    """Each ``owner`` who has enough items, with their ``size`` and the items ``held`` back."""
-    depth = _MOST_HELD_BACK if min_jaccard else min(min_shared - 1, _MOST_HELD_BACK)
+    """Each ``owner`` who has enough items, with their ``size`` and the items ``held`` back.
+
+    Those are ordered from the commonest. Unless the owner ``is_busy``, they are all their common
+    items, of which ``must_share`` are needed to link them with anyone on these alone.
+    """
     commonest = (
-        top_n_per_group(common, ["owner"], [F.desc("count"), "item"], depth)
+        top_n_per_group(common, ["owner"], [F.desc("count"), "item"], _MOST_HELD_BACK + 1)
         .groupBy("owner")
         .agg(F.sort_array(F.collect_list(F.struct("row_num", "item")))["item"].alias("commonest"))
     )
+    items = F.coalesce("commonest", F.array())
     # The margin keeps floating-point error from demanding one item too many.
     must_share = F.greatest(F.lit(min_shared), F.ceil(F.col("size") * min_jaccard * (1 - 1e-12)))
-    spare = F.least(must_share - 1, F.lit(depth)).cast("int")
-    held = F.slice(F.coalesce("commonest", F.array()), 1, spare)
+    is_busy = (F.size(items) > _MOST_HELD_BACK) | (must_share == 1)
+    spare = F.least(F.when(is_busy, must_share - 1), F.lit(_MOST_HELD_BACK)).cast("int")
     return (
         sets.groupBy("owner")
         .agg(F.count("*").alias("size"))
         .where(F.col("size") >= min_shared)
         .join(commonest, "owner", "left")
-        .select("owner", "size", held.alias("held"))
+        .withColumns({"is_busy": is_busy, "held": F.slice(items, 1, spare)})
+        .select(*_OWNER, must_share.alias("must_share"))
+    )
+
+
+def _meetings(entries: DataFrame) -> DataFrame:
+    """Candidate owners ``a`` below ``b``, with 1 ``counted`` for each item that they meet on."""
+    owner = F.struct(*_OWNER)
+
+    def side(condition: str, name: str) -> DataFrame:
+        return entries.where(condition).select("item", owner.alias(name))
+
+    on_rare = side("NOT is_common", "a").join(side("NOT is_common", "b"), "item").where("a < b")
+
+    searched = "is_common AND NOT (is_busy AND array_contains(held, item))"
+    busy = materialize(side(f"is_busy AND {searched}", "a"))
+    with_busy = (
+        fan_out_join(busy, side(searched, "b"), ["item"])
+        .where("NOT b.is_busy OR a < b")
+        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    )
+
+    # Of t shared items, the two least common lie outside an owner's t - 2 commonest.
+    earlier = "filter(held, (x, i) -> i + 2 BETWEEN must_share AND array_position(held, item))"
+    two_items = materialize(
+        entries.where("is_common AND NOT is_busy").selectExpr(
+            "item", f"explode({earlier}) AS other_item", *_OWNER
+        )
+    )
+    on_two = matching_pairs(two_items, ["item", "other_item"], "owner")
+    return union_all(
+        pairs.select("a", "b", F.lit(counted).alias("counted"))
+        for pairs, counted in ((on_rare, 1), (with_busy, 1), (on_two, 0))
     )
 
 
 def _add_held_back_items(candidates: DataFrame, common: DataFrame) -> DataFrame:
-    """Add to each pair's ``count`` what both held back, and what one did and the other has."""
-    one_sided = "concat(array_except(held_a, held_b), array_except(held_b, held_a))"
+    """Add to each pair's ``count`` what both held back and, if both are busy, what just one did."""
+    either = "concat(array_except(held_a, held_b), array_except(held_b, held_a))"
+    one_sided = f"if(is_busy_a AND is_busy_b, {either}, NULL)"
     probes = candidates.selectExpr("*", f"explode_outer({one_sided}) AS item").selectExpr(
         "a",
         "b",

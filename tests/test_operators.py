@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from screenlake.operators import ordered
+from screenlake.operators import pairs as pair_search
 from screenlake.operators.inspection import preview, profile
-from screenlake.operators.joins import skew_join
+from screenlake.operators.joins import TILE, fan_out_join, in_tiles, skew_join
 from screenlake.operators.pairs import matching_pairs, overlapping_sets
 from screenlake.operators.quantiles import histogram, quantile
 from screenlake.operators.ranking import count_up_to, first_missing, top_k, top_n_per_group
@@ -134,6 +135,14 @@ def test_skew_join_refuses_keys_whose_hashes_would_not_match(spark):
         skew_join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), "id")
 
 
+def test_a_fan_out_join_equals_a_plain_one_and_is_cut_into_tiles(spark):
+    left = frame(spark, skewed_rows(60))
+    right = left.toDF("g", "other_step", "other_value").where("other_step % 2 = 0")
+    assert_rows(fan_out_join(left, right, ["g"], block=4), rows_of(left.join(right, "g")))
+    for side in in_tiles(left, right, ["g"], block=4):
+        assert side.groupBy("g", *TILE).count().where("count > 12").isEmpty()
+
+
 def test_quantiles_interpolate_like_numpy(spark):
     rows = [row for row in skewed_rows(70) if row[2] is not None] + [("single", 0, 9)]
     shares = [0.0, 0.25, 0.5, 0.9, 1.0]
@@ -168,6 +177,7 @@ def test_overlapping_sets_are_all_found(spark, min_shared, min_jaccard, few_owne
         for owner in range(90)
     }
     sets[90] = set(sets[0])
+    sets |= {owner: set(chance.sample(range(24), 19)) for owner in range(91, 96)}
     memberships = spark.createDataFrame([(o, i) for o in sets for i in sets[o]], "o int, i int")
     expected = []
     for a, b in combinations(sets, 2):
@@ -188,6 +198,20 @@ def test_an_item_that_everyone_has_pairs_nobody(spark):
     assert_rows(pairs.selectExpr("count(*)", "bool_and(b = a + 1)"), [(100_000, True)])
 
 
+def test_owners_in_a_grid_of_large_items_meet_only_where_they_share_two(spark, monkeypatch):
+    find, meetings = pair_search._meetings, []
+
+    def counted(entries):
+        meetings.append(find(entries))
+        return meetings[-1]
+
+    monkeypatch.setattr(pair_search, "_meetings", counted)
+    cells = spark.range(250 * 250 + 7).selectExpr("id", "id % 62500 AS cell")
+    memberships = cells.selectExpr("id", "explode(array(cell div 250, 250 + cell % 250)) AS item")
+    assert overlapping_sets(memberships, "id", "item", min_shared=2).count() == 7
+    assert meetings[0].count() == 7
+
+
 def test_profile_tells_missing_from_malformed(spark):
     rows = [("01", "-0.0", 1), ("1", "0", 1), ("x", "\\N", None), ("", "0,5", 2), (None, "2", 2)]
     table = spark.createDataFrame(rows, "n string, `a.b` string, typed int")

@@ -1,6 +1,7 @@
 """Groups of performers who mostly work among themselves."""
 
 import logging
+import math
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -8,72 +9,126 @@ from pyspark.sql import functions as F
 
 from screenlake.graph.costars import CoStarGraph
 from screenlake.graph.reach import relabel
-from screenlake.operators.joins import skew_join
+from screenlake.operators.joins import fan_out_join, skew_join, union_all
+from screenlake.operators.ranking import top_n_per_group
 from screenlake.sources.scratch import ScratchTable, materialize
 
 log = logging.getLogger(__name__)
 
-_MERGING_SWEEPS = 4
-_REFINING_SWEEPS = 20
-
-# Sweeps end early once no more than this share of the nodes moves.
-_SETTLED = 0.02
-
 # Nodes move all at once, so two can keep swapping places. One in five sits out each sweep.
 _RESTING_ONE_IN = 5
 
+_OFFER = ["community", "volume", "is_lone"]
+
 
-def co_star_communities(graph: CoStarGraph, min_gain: float = 0.02) -> DataFrame:
+def co_star_communities(graph: CoStarGraph, tolerance: float = 0.005) -> DataFrame:
     """Each performer's community, named by its lowest key. The same input gives the same split.
 
     This is the Louvain method (Blondel et al., 2008) with refinement. Communities merge, level by
-    level, for as long as that raises modularity by the share ``min_gain``. Single people then
-    move to undo early mistakes, and if that gains as much, merging starts again. A cohort counts
-    as one node, so a huge cast is weighed in full without its pairs being listed.
+    level, and single people then move to undo early mistakes. Both go on until neither raises
+    modularity by more than ``tolerance``. Everyone moves freely, also the members of a huge cast.
     """
-    listed = graph.edges.selectExpr(
-        "coalesce(src_cohort, src) AS src", "coalesce(dst_cohort, dst) AS dst", "1D AS weight"
-    )
-    implied = graph.links.selectExpr(
-        "cohort", "other", "double(size) * (other_size - int(cohort = other))"
-    )
-    split, seeds = _Split(_Level(listed.union(implied)), min_gain), count()
+    seats = graph.people.selectExpr("nconst AS node", "cohort", "1L AS members").dropna()
+    crowds = None if seats.isEmpty() else _Crowds(seats, graph.links)
+    finest = _Level(graph.edges.selectExpr("src", "dst", "1D AS weight"), crowds)
+    split, seeds = _Split(finest, tolerance), count()
     while split.merge(next(seeds)) or split.refine(next(seeds)):
         log.info("modularity %.4f", split.level.modularity)
 
-    nodes = graph.people.withColumn("node", F.coalesce("cohort", "nconst"))
+    nodes = graph.people.withColumn("node", F.col("nconst"))
     members = materialize(relabel(nodes, ["node"], split.grouping))
     names = members.groupBy("node").agg(F.min("nconst").alias("community"))
     return skew_join(members, names, "node").select("nconst", "co_stars", "community")
 
 
+class _Crowds:
+    """The edges that crowds imply, from how many ``members`` each ``node`` has in each ``cohort``.
+
+    A cohort's *reach* into a group is the number of the group's people who share a crowd with it.
+    """
+
+    def __init__(self, seats: DataFrame, links: DataFrame):
+        self._links = links
+        self._seats = materialize(seats.join(self._reach(seats), ["node", "cohort"]))
+
+    def merged(self, grouping: DataFrame) -> "_Crowds":
+        return _Crowds(self._regrouped(grouping), self._links)
+
+    def weights(self) -> DataFrame:
+        """Terms of each ``node``'s ``degree``, and of the part of it that stays ``inside``."""
+        spans = self._links.groupBy("cohort").agg(F.sum("other_size").alias("span"))
+        return skew_join(self._seats, spans, "cohort").selectExpr(
+            "node", "members * (span - 1D) AS degree", "members * (reach - 1D) AS inside"
+        )
+
+    def ties(self, offers: DataFrame, listed_ties: DataFrame) -> DataFrame:
+        """The implied weight from each node to the communities worth weighing.
+
+        Those are the ones that it has listed ties to, and the few that its cohorts reach furthest
+        into: the lightest, which gain the most, and the heaviest, which any lone node may join.
+        """
+        homes = offers.select("node", "community")
+        reach = self._reach(self._regrouped(homes)).toDF("community", "cohort", "mates")
+        reach = materialize(skew_join(reach, offers.select(_OFFER).distinct(), "community"))
+        nearest = union_all(
+            top_n_per_group(reach, ["cohort"], [F.desc("mates"), by_volume, _priority().desc()], 3)
+            for by_volume in (F.asc("volume"), F.desc("volume"))
+        )
+        choices = skew_join(self._seats, nearest, "cohort").select("node", "community")
+        choices = choices.union(listed_ties.select(choices.columns)).distinct()
+        seats = skew_join(self._seats, homes.toDF("node", "home"), "node")
+        weight = "members * double(mates - if(community = home, reach, 0)) AS weight"
+        tied = skew_join(skew_join(choices, seats, "node"), reach, ["cohort", "community"])
+        return tied.selectExpr("node", *_OFFER, weight)
+
+    def _regrouped(self, grouping: DataFrame) -> DataFrame:
+        seats = relabel(self._seats, ["node"], grouping).groupBy("node", "cohort")
+        return materialize(seats.agg(F.sum("members").alias("members")))
+
+    def _reach(self, seats: DataFrame) -> DataFrame:
+        mates = fan_out_join(seats.withColumnRenamed("cohort", "other"), self._links, ["other"])
+        return mates.groupBy("node", "cohort").agg(F.sum("members").alias("reach"))
+
+
+def _priority() -> Column:
+    """What decides between communities that are equally good."""
+    return F.xxhash64("community")
+
+
 class _Level:
     """A weighted graph, and the ``modularity`` it has if each node is a community."""
 
-    def __init__(self, edges: DataFrame):
-        merged = ScratchTable(
-            edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")),
-            total=F.sum("weight"),
-            inside=F.expr("sum(if(src = dst, weight, 0))"),
+    def __init__(self, edges: DataFrame, crowds: _Crowds | None):
+        self._edges = materialize(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+        self._crowds = crowds
+        weights = self._edges.selectExpr(
+            "src AS node", "weight AS degree", "if(src = dst, weight, 0) AS inside"
         )
         nodes = ScratchTable(
-            merged.rows.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree")),
+            (weights.union(crowds.weights()) if crowds else weights)
+            .groupBy("node")
+            .agg(F.sum("degree").alias("degree"), F.sum("inside").alias("inside")),
+            total=F.sum("degree"),
+            inside=F.sum("inside"),
             squares=F.expr("sum(degree * degree)"),
         )
-        self._edges, self.nodes = merged.rows, nodes.rows
-        self._total, self._inside = merged.measured["total"], merged.measured["inside"]
+        self.nodes = nodes.rows.drop("inside")
+        self._total, self._inside = nodes.measured["total"], nodes.measured["inside"]
         self.modularity = 0.0
         if self._total:
             self.modularity = (self._inside - nodes.measured["squares"] / self._total) / self._total
 
     def merged(self, grouping: DataFrame) -> "_Level":
         """The graph whose nodes are the communities of a ``grouping``."""
-        return _Level(relabel(self._edges, ["src", "dst"], grouping))
+        crowds = self._crowds and self._crowds.merged(grouping)
+        return _Level(relabel(self._edges, ["src", "dst"], grouping), crowds)
 
-    def regroup(self, start: DataFrame | None, sweeps: int, seed: int) -> DataFrame | None:
-        """Each ``node`` and its ``community`` after some sweeps, or nothing if no node moves.
+    def regroup(self, start: DataFrame | None, tolerance: float, seed: int) -> DataFrame | None:
+        """Each ``node`` and its ``community`` once moves have settled, or nothing if none moves.
 
-        Nodes begin in the communities of ``start``, or else each in its own.
+        Nodes begin in the communities of ``start``, or else each in its own. They have settled if
+        all their moves together promise no more modularity than ``tolerance``, or if two sweeps in
+        a row have not brought that much.
         """
         if self._inside == self._total:
             return None
@@ -81,31 +136,35 @@ class _Level:
             placed = self.nodes.selectExpr("*", "node AS community", "degree AS volume")
         else:
             placed = _with_volumes(materialize(self.nodes.join(start, "node")))
-        latest = None
-        for sweep in range(sweeps):
+        latest, reached = None, [-math.inf] * 2
+        for sweep in count():
             resting = F.pmod(F.xxhash64(F.lit(seed), F.lit(sweep), "node"), _RESTING_ONE_IN) == 0
             table = ScratchTable(
-                self._move(placed, resting if sweep else F.lit(False)), moves=F.count_if("moved")
+                self._move(placed, resting if sweep else F.lit(False)),
+                reached=F.sum("home_gain") / self._total,
+                promised=2 * F.sum(F.col("gain") - F.col("home_gain")) / self._total,
             )
-            if table.measured["moves"]:
+            if table.measured["promised"]:
                 if latest:
                     latest.discard()
                 latest, placed = table, _with_volumes(table.rows)
-            if table.measured["moves"] <= _SETTLED * table.count:
-                break
-        return latest.rows.select("node", "community") if latest else None
+            reached.append(table.measured["reached"])
+            if min(table.measured["promised"], reached[-1] - reached[-3]) <= tolerance:
+                return latest and latest.rows.select("node", "community")
 
     def _move(self, placed: DataFrame, resting: Column) -> DataFrame:
         """One sweep, in which each node joins the nearby community that suits it best."""
-        offer = ["community", "volume", "is_lone"]
         offers = placed.selectExpr("node", "community", "volume", "volume = degree AS is_lone")
         ties = (
-            skew_join(self._edges.where("src <> dst"), offers.toDF("dst", *offer), "dst")
-            .selectExpr("src AS node", *offer, "weight")
+            skew_join(self._edges.where("src <> dst"), offers.toDF("dst", *_OFFER), "dst")
+            .selectExpr("src AS node", *_OFFER, "weight")
             .union(offers.withColumn("weight", F.lit(0.0)))
-            .groupBy("node", *offer)
-            .agg(F.sum("weight").alias("weight"))
         )
+        if self._crowds:
+            ties = materialize(ties)
+            ties = ties.union(self._crowds.ties(ties.where("weight = 0"), ties))
+        ties = ties.groupBy("node", *_OFFER).agg(F.sum("weight").alias("weight"))
+
         homes = placed.selectExpr("node", "degree", "community AS home", "volume AS home_volume")
         stays = F.col("community") == F.col("home")
         others = F.when(stays, F.col("volume") - F.col("degree")).otherwise(F.col("volume"))
@@ -113,13 +172,15 @@ class _Level:
         # Of two lone nodes that would join each other, only the lighter one goes.
         is_lighter = F.expr("(degree, xxhash64(home)) < (volume, xxhash64(community))")
         may_go = ~F.expr("is_lone AND home_volume = degree") | is_lighter
-        best = F.max_by("community", F.struct(gain, stays, F.xxhash64("community")))
         return (
             skew_join(ties, homes, "node")
             .where(stays | (may_go & ~resting))
-            .groupBy("node", "degree", "home")
-            .agg(best.alias("community"))
-            .selectExpr("node", "degree", "community", "community <> home AS moved")
+            .groupBy("node", "degree")
+            .agg(
+                F.max_by("community", F.struct(gain, stays, _priority())).alias("community"),
+                F.max(gain).alias("gain"),
+                F.max(F.when(stays, gain)).alias("home_gain"),
+            )
         )
 
 
@@ -135,18 +196,18 @@ class _Split:
     Each step keeps its outcome only if that is better, and tells whether it was notably better.
     """
 
-    def __init__(self, finest: _Level, min_gain: float):
-        self._finest, self._min_gain = finest, min_gain
+    def __init__(self, finest: _Level, tolerance: float):
+        self._finest, self._tolerance = finest, tolerance
         self.level, self.grouping = finest, finest.nodes.selectExpr("node", "node AS community")
 
     def merge(self, seed: int) -> bool:
-        merges = self.level.regroup(None, _MERGING_SWEEPS, seed)
+        merges = self.level.regroup(None, self._tolerance, seed)
         if merges is None:
             return False
         return self._offer(relabel(self.grouping, ["community"], merges), self.level.merged(merges))
 
     def refine(self, seed: int) -> bool:
-        grouping = self._finest.regroup(self.grouping, _REFINING_SWEEPS, seed)
+        grouping = self._finest.regroup(self.grouping, self._tolerance, seed)
         if grouping is None:
             return False
         return self._offer(grouping, self._finest.merged(grouping))
@@ -155,4 +216,4 @@ class _Split:
         gain = level.modularity - self.level.modularity
         if gain > 0:
             self.grouping, self.level = grouping, level
-        return gain > self._min_gain * abs(level.modularity)
+        return gain > self._tolerance

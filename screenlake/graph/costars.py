@@ -1,6 +1,5 @@
 """The graph in which performers are joined if they share a title, and its dense parts."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,12 +11,15 @@ from screenlake.operators.joins import skew_join
 from screenlake.operators.pairs import matching_pairs
 from screenlake.sources.scratch import ScratchTable, materialize
 
+# A listed cast has no more members than this, which bounds the pairs and triples per appearance.
+CROWD_SIZE = 64
+
 
 @dataclass(frozen=True)
 class CoStarGraph:
     """The co-star graph, in a form that never lists the pairs within a huge cast.
 
-    A title is a *crowd* if its cast has more pairs than the whole catalogue has appearances.
+    A title with a large cast is a *crowd*, whose pairs and triples are counted in closed form.
     People who are in exactly the same crowds form a *cohort*, and two cohorts are *linked* if
     they share a crowd, which makes all their members co-stars. Only the pairs that are not
     implied in this way are listed as edges.
@@ -33,16 +35,14 @@ class CoStarGraph:
     links: DataFrame
 
 
-def co_star_graph(credits: DataFrame, crowd_above: int | None = None) -> CoStarGraph:
-    """Build the graph. ``crowd_above`` overrides the cast size from which a title is a crowd."""
-    cast = ScratchTable(appearances(credits))
-    if crowd_above is None:
-        crowd_above = math.isqrt(2 * cast.count)
-    sizes = cast.rows.groupBy("tconst").count()
+def co_star_graph(credits: DataFrame, crowd_above: int = CROWD_SIZE) -> CoStarGraph:
+    """Build the graph. It is the same graph whatever the cast size ``crowd_above`` is."""
+    cast = materialize(appearances(credits))
+    sizes = cast.groupBy("tconst").count()
     crowds = materialize(sizes.where(F.col("count") > crowd_above).select("tconst"))
-    cohorts, links = _cohorts(skew_join(cast.rows, crowds, "tconst", "left_semi"))
+    cohorts, links = _cohorts(skew_join(cast, crowds, "tconst", "left_semi"))
 
-    in_other_titles = skew_join(cast.rows, crowds, "tconst", "left_anti")
+    in_other_titles = skew_join(cast, crowds, "tconst", "left_anti")
     members = skew_join(in_other_titles, cohorts, "nconst", "left")
     pairs = matching_pairs(members, ["tconst"], "nconst").selectExpr(
         "a.nconst AS a", "b.nconst AS b", "a.cohort AS cohort", "b.cohort AS other"
@@ -79,28 +79,37 @@ def co_star_core(graph: CoStarGraph, k: int = 10) -> DataFrame:
     """The largest set of performers in which everyone has at least ``k`` co-stars.
 
     People with too few are removed, which can leave others with too few, until none are left.
-    Each step follows only the edges of those just removed.
+    Each step follows only the edges of those just removed. Whenever half of the edges are gone,
+    the rest are written anew, so later steps scan less and less.
     """
     is_weak = F.col("core_co_stars") < k
     remaining = graph.people.withColumn("core_co_stars", F.col("co_stars"))
-    earlier = None
+    edges, stored_ends, earlier = graph.edges, remaining.agg(F.sum("co_stars")).first()[0], None
     while True:
-        table = ScratchTable(_without(graph, remaining, is_weak), weak=F.count_if(is_weak))
+        table = ScratchTable(
+            _without(edges, graph.links, remaining, is_weak),
+            weak=F.count_if(is_weak),
+            ends=F.sum("core_co_stars"),
+        )
         if earlier:
             earlier.discard()
         if not table.measured["weak"]:
             return table.rows.select("nconst", "co_stars", "core_co_stars")
         remaining, earlier = table.rows, table
+        if table.measured["ends"] <= stored_ends / 2:
+            for end in ("src", "dst"):
+                edges = skew_join(edges, remaining.select("nconst").toDF(end), end, "left_semi")
+            edges, stored_ends = materialize(edges), table.measured["ends"]
 
 
-def _without(graph: CoStarGraph, remaining: DataFrame, leaves: Column) -> DataFrame:
+def _without(edges: DataFrame, links: DataFrame, remaining: DataFrame, leaves: Column) -> DataFrame:
     """The people who stay, with their counts reduced by the co-stars who leave."""
     leavers = remaining.where(leaves)
-    lost_edges = skew_join(graph.edges, leavers.selectExpr("nconst AS src"), "src").selectExpr(
+    lost_edges = skew_join(edges, leavers.selectExpr("nconst AS src"), "src").selectExpr(
         "dst AS nconst", "dst_cohort AS cohort", "bigint(NULL) AS co_stars", "-1L AS core_co_stars"
     )
     lost_in_crowds = (
-        graph.links.join(leavers.groupBy(F.col("cohort").alias("other")).count(), "other")
+        links.join(leavers.groupBy(F.col("cohort").alias("other")).count(), "other")
         .groupBy("cohort")
         .agg(F.sum("count").alias("lost"))
     )

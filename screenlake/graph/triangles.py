@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenlake.graph.costars import CoStarGraph
-from screenlake.operators.joins import skew_join, union_all
+from screenlake.operators.joins import fan_out_join, skew_join, union_all
 from screenlake.operators.pairs import matching_pairs
 from screenlake.sources.scratch import materialize
 
@@ -64,11 +64,21 @@ def _edges_between_cohorts(graph: CoStarGraph) -> DataFrame:
 
 
 def _with_common_neighbours(cohort_pairs: DataFrame, graph: CoStarGraph) -> DataFrame:
-    """Repeat each ``first`` and ``second`` for every ``cohort`` linked to both, with its size."""
-    to_first = graph.links.selectExpr("cohort", "size", "other AS first")
-    to_second = graph.links.selectExpr("cohort", "other AS second")
-    near_first = skew_join(cohort_pairs, to_first, "first")
-    return skew_join(near_first, to_second, ["cohort", "second"], "left_semi")
+    """Repeat each ``first`` and ``second`` for every ``cohort`` linked to both, with its size.
+
+    The search starts from the one with fewer links, so a person in very many crowds costs little.
+    """
+    spans = graph.links.groupBy("cohort").count()
+    spanned = skew_join(cohort_pairs, spans.toDF("first", "first_span"), "first")
+    oriented = skew_join(spanned, spans.toDF("second", "second_span"), "second").selectExpr(
+        *cohort_pairs.columns,
+        "if(first_span <= second_span, first, second) AS narrow",
+        "if(first_span <= second_span, second, first) AS wide",
+    )
+    to_narrow = graph.links.selectExpr("cohort", "size", "other AS narrow")
+    to_wide = graph.links.selectExpr("cohort", "other AS wide")
+    near = fan_out_join(materialize(oriented), to_narrow, ["narrow"])
+    return skew_join(near, to_wide, ["cohort", "wide"], "left_semi")
 
 
 def _ends_of_one_listed(graph: CoStarGraph) -> DataFrame:

@@ -166,6 +166,23 @@ def test_a_huge_cast_is_counted_in_full_without_listing_its_pairs(spark):
     assert_rows(core, [(size - 1, size)])
 
 
+def test_the_triples_that_are_tried_do_not_grow_with_the_cube_of_a_cast(spark):
+    large = spark.range(4 * 536).selectExpr("string(id % 4)", "string(id % 2001)")
+    small = spark.range(150_000).selectExpr("string(9 + id div 3)", "string(id)")
+    credits = large.union(small).toDF("tconst", "nconst")
+    graph = co_star_graph(credits.withColumn("category", F.lit("actor")))
+    triples = graph.edges.groupBy("src").count().selectExpr("sum(count * (count - 1) / 2)")
+    assert triples.first()[0] <= 150_000 and graph.links.count() < 50
+
+
+@pytest.mark.parametrize("crowd_above", [64, 12])
+def test_a_cast_that_cuts_across_companies_does_not_bind_its_members(spark, crowd_above):
+    casts = {f"t{title}": {f"n{title}-{member}" for member in range(13)} for title in range(6)}
+    casts["gala"] = {f"n{title}-{member}" for title in range(6) for member in range(3)}
+    found = rows_of(co_star_communities(co_star_graph(credits_of(spark, casts), crowd_above)))
+    assert modularity(neighbours_in(casts), {row[0]: row[2] for row in found}) > 0.6
+
+
 @pytest.mark.parametrize("crowd_above", [100, 6])
 def test_communities_match_planted_companies_and_are_repeatable(spark, configure, crowd_above):
     chance = random.Random(6)

@@ -35,9 +35,13 @@ def person_careers(
     people: DataFrame, credits: DataFrame, titles: DataFrame, ratings: DataFrame
 ) -> DataFrame:
     """Each person's number of titles, active years, mean rating and main line of work."""
-    careers = (
-        skew_join(participations(credits), _years_and_ratings(titles, ratings), "tconst")
-        .groupBy("nconst")
+    works = credits.groupBy("tconst", "nconst").agg(F.collect_set("category").alias("categories"))
+    # A title counts once for each of the person's categories in it, and once under null for all.
+    category = F.explode(F.array_append("categories", F.lit(None).cast("string")))
+    by_category = (
+        skew_join(works, _years_and_ratings(titles, ratings), "tconst")
+        .withColumn("category", category)
+        .groupBy("nconst", "category")
         .agg(
             F.count("*").alias("titles"),
             F.min("startYear").alias("first_year"),
@@ -45,20 +49,13 @@ def person_careers(
             F.avg("averageRating").alias("mean_rating"),
         )
     )
-    jobs = credits.select("tconst", "nconst", "category").dropna().distinct()
-    trades = (
-        skew_join(jobs, titles.select("tconst"), "tconst")
-        .groupBy("nconst", "category")
-        .count()
-        .groupBy("nconst")
-        .agg(key_of_highest("category", "count").alias("main_category"))
-    )
-    return (
-        people.select("nconst", "primaryName")
-        .join(careers, "nconst", "left")
-        .join(trades, "nconst", "left")
-        .fillna({"titles": 0})
+    overall = F.col("category").isNull()
+    careers = by_category.groupBy("nconst").agg(
+        *(F.max(F.when(overall, F.col(name))).alias(name) for name in by_category.columns[2:]),
+        key_of_highest("category", F.when(~overall, F.col("titles"))).alias("main_category"),
     )
+    named = people.select("nconst", "primaryName")
+    return named.join(careers, "nconst", "left").fillna({"titles": 0})
 
 
 def filmographies(credits: DataFrame, titles: DataFrame, ratings: DataFrame) -> DataFrame:

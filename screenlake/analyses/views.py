@@ -15,13 +15,10 @@ DATED_ROLES_VIEW = """
 """
 
 ROLES_BY_BIRTH_PERIOD = """
-    WITH careers AS (
-        SELECT nconst, count(*) AS roles, min(startYear) AS first_year
-        FROM dated_roles GROUP BY nconst
-    )
-    SELECT nconst, primaryName, roles, first_year
-    FROM name_basics JOIN careers USING (nconst)
+    SELECT nconst, primaryName, count(*) AS roles, min(startYear) AS first_year
+    FROM name_basics JOIN dated_roles USING (nconst)
     WHERE birthYear BETWEEN :first AND :last
+    GROUP BY nconst, primaryName
 """
 
 

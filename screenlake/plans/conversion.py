@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from screenlake.functions.values import quoted
 from screenlake.operators.joins import union_all
 from screenlake.session import run_together
-from screenlake.sources import files
-from screenlake.sources.catalog import Catalog, dump_path, parquet_path
+from screenlake.sources.catalog import Catalog, parquet_path
+from screenlake.sources.files import FileInfo
 from screenlake.sources.schemas import DUMP, Table
 
 # A gzip file cannot be split. Above this size, its reader hands the rows on to other tasks.
 LARGE_GZIP_BYTES = 32 << 20
 
 
-def spread_out(rows: DataFrame, path: str, large_bytes: int = LARGE_GZIP_BYTES) -> DataFrame:
-    """Repartition rows read from ``path`` if a large gzip file holds over one core's share."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    sizes = [file.size for file in files.data_files(spark, path) if file.name.endswith(".gz")]
+def spread_out(
+    rows: DataFrame, sources: Sequence[FileInfo], large_bytes: int = LARGE_GZIP_BYTES
+) -> DataFrame:
+    """Repartition rows if one large gzip file among their ``sources`` is over a core's share."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sizes = [file.size for file in sources if file.name.endswith(".gz")]
     if max(sizes, default=0) <= max(large_bytes, sum(sizes) / cores):
         return rows
     return rows.repartition(max(cores, sum(sizes) // large_bytes))
@@ -42,7 +43,7 @@ def store_typed_catalog(
     raw = {table.name: dump.raw(table) for table in tables}
 
     def convert(table: Table) -> None:
-        typed = table.typed(spread_out(raw[table.name], dump_path(input_folder, table)))
+        typed = table.typed_for_storage(spread_out(raw[table.name], dump.files_of(table)))
         typed.write.mode("overwrite").parquet(parquet_path(output_folder, table))
 
     run_together(spark, convert, tables)

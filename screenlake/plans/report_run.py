@@ -15,8 +15,8 @@ from screenlake.operators.inspection import preview
 from screenlake.plans.conversion import spread_out
 from screenlake.session import run_together
 from screenlake.sources import files
-from screenlake.sources.catalog import Catalog, dump_path
-from screenlake.sources.schemas import DUMP, Table
+from screenlake.sources.catalog import Catalog, Dump
+from screenlake.sources.schemas import DUMP, RATINGS, TITLES, Table
 from screenlake.sources.scratch import ScratchTable
 from screenlake.sources.sinks import LOSSLESS_CSV, CsvFormat
 
@@ -27,12 +27,14 @@ log = logging.getLogger(__name__)
 class Report:
     """How a report is built, the columns it needs of each table, and the order of a ranked one.
 
-    ``order`` names a column to sort by descending and then one to sort by ascending.
+    ``order`` names a column to sort by descending and then one to sort by ascending. A report
+    that ``reads_text`` is built from the dump itself, and never from tables that are typed already.
     """
 
     build: Callable[[Catalog], DataFrame]
     needs: Mapping[str, Sequence[str]]
     order: tuple[str, str] | None = None
+    reads_text: bool = False
 
 
 _DECADE_CHART_NEEDS = {
@@ -91,9 +93,19 @@ REPORTS = {
         _DECADE_CHART_NEEDS,
         order=("decade", "row_num"),
     ),
+    "top_titles_text_order": Report(
+        lambda dump: standard.top_titles_text_order(dump.raw(TITLES), dump.raw(RATINGS)),
+        {
+            "title_basics": ["tconst", "primaryTitle", "startYear", "genres"],
+            "title_ratings": ["tconst", "averageRating"],
+        },
+        order=("label", "row_num"),
+        reads_text=True,
+    ),
 }
 
-FULL_RUN = tuple(name for name in REPORTS if name != "top_titles_by_known_decade")
+_ON_REQUEST = ("top_titles_by_known_decade", "top_titles_text_order")
+FULL_RUN = tuple(name for name in REPORTS if name not in _ON_REQUEST)
 
 
 @dataclass(frozen=True)
@@ -140,7 +152,7 @@ def run_reports(
         for table in tables:
             _show_table(table.name, spark.table(table.name), preview_rows)
 
-    inputs = {each.name: files.data_files(spark, dump_path(input_folder, each)) for each in tables}
+    inputs = {table.name: dump.files_of(table) for table in tables}
     folders = {
         name: _ReportFolder(
             spark,
@@ -150,10 +162,11 @@ def run_reports(
         for name in chosen
     }
     pending = [name for name in chosen if not (resume and folders[name].is_complete())]
-    with _shared_tables_staged(spark, dump, input_folder, pending) as catalog:
+    with _shared_tables_staged(spark, dump, pending) as catalog:
 
         def write(name: str) -> None:
-            csv.write(REPORTS[name].build(catalog), folders[name].path)
+            report = REPORTS[name]
+            csv.write(report.build(dump if report.reads_text else catalog), folders[name].path)
             folders[name].mark_complete()
             log.info("wrote %s", folders[name].path)
 
@@ -200,20 +213,22 @@ def _needed_columns(names: Iterable[str]) -> dict[str, list[str]]:
 
 @contextmanager
 def _shared_tables_staged(
-    spark: SparkSession, dump: Catalog, folder: str, names: Sequence[str]
+    spark: SparkSession, dump: Dump, names: Sequence[str]
 ) -> Iterator[Catalog]:
     """The dump, with each table that several of the reports read unpacked and typed only once."""
     needs = _needed_columns(names)
     readers = Counter(table for name in names for table in REPORTS[name].needs)
     shared = [table for table in DUMP if readers[table.name] > 1]
 
+    def unpacked(table: Table) -> DataFrame:
+        return spread_out(dump.raw(table).select(needs[table.name]), dump.files_of(table))
+
     def stage(table: Table) -> tuple[str, ScratchTable]:
-        raw = spread_out(dump.raw(table).select(needs[table.name]), dump_path(folder, table))
-        return table.name, ScratchTable(table.typed(raw))
+        return table.name, ScratchTable(table.typed_for_storage(unpacked(table)))
 
     staged = dict(run_together(spark, stage, shared))
     try:
-        yield Catalog(lambda table: staged[table.name].rows if table in shared else dump.raw(table))
+        yield Catalog(lambda table: staged[table.name].rows if table in shared else unpacked(table))
     finally:
         for table in staged.values():
             table.discard()

@@ -1,6 +1,7 @@
 """Access to the tables of a catalogue, wherever they are kept."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,17 +59,12 @@ class Catalog:
         folder: str,
         needed: Mapping[str, Sequence[str]] | None = None,
         quote: str = "",
-    ) -> "Catalog":
+    ) -> "Dump":
         """Tab-separated dump files in a folder.
 
         ``needed`` names the columns that the files of a table must have; by default, all.
         """
-
-        def read(table: Table) -> DataFrame:
-            columns = (needed or {}).get(table.name, list(table.columns))
-            return read_tsv(spark, dump_path(folder, table), columns, quote)
-
-        return cls(read)
+        return Dump(spark, folder, needed or {}, quote)
 
     @classmethod
     def from_views(cls, spark: SparkSession) -> "Catalog":
@@ -124,3 +120,24 @@ class Catalog:
 
     def readings(self, **matching: Codes) -> DataFrame:
         return self.typed(schemas.READINGS, **matching)
+
+    def searches(self) -> DataFrame:
+        return self.typed(schemas.SEARCHES)
+
+
+class Dump(Catalog):
+    """A catalogue of tab-separated files, which are listed only once."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, needed: Mapping[str, Sequence[str]], quote: str
+    ):
+        def read(table: Table) -> DataFrame:
+            columns = needed.get(table.name, list(table.columns))
+            return read_tsv(spark, dump_path(folder, table), columns, quote, self.files_of(table))
+
+        super().__init__(read)
+        self._folder = folder
+        self._list = cache(partial(files.data_files, spark))
+
+    def files_of(self, table: Table) -> list[files.FileInfo]:
+        return self._list(dump_path(self._folder, table))

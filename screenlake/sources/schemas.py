@@ -11,6 +11,9 @@ from screenlake.functions.values import parse_as, quoted
 # The credit categories of people who play a part.
 ACTING = ("actor", "actress")
 
+# The metadata of a stored column whose missing values are all null already.
+_CLEAN = {"screenlake": "typed"}
+
 
 class CatalogError(ValueError):
     """A table, file or column that a job needs is absent or cannot be used."""
@@ -40,15 +43,28 @@ class Table:
 
         Undeclared columns stay text. Those typed already or named in ``verbatim`` pass through.
         """
+        raw_text = {
+            field.name
+            for field in rows.schema
+            if field.dataType.simpleString() == "string" and field.metadata != _CLEAN
+        }
         return rows.select(
             *(
                 parse_as(name, self.columns.get(name, "string")).alias(name)
-                if data_type == "string" and name not in verbatim
+                if name in raw_text and name not in verbatim
                 else F.col(quoted(name))
-                for name, data_type in rows.dtypes
+                for name in rows.columns
             )
         )
 
+    def typed_for_storage(self, rows: DataFrame) -> DataFrame:
+        """Like ``typed``, with a mark that spares readers from typing the text again.
+
+        Their filters on text columns then reach the Parquet scan, also those written in SQL.
+        """
+        marked = [F.col(quoted(name)).alias(name, metadata=_CLEAN) for name in rows.columns]
+        return self.typed(rows).select(*marked)
+
 
 def _table(name: str, **columns: str) -> Table:
     return Table(name, columns)
@@ -112,10 +128,11 @@ READINGS = _table(
     receivedAt="timestamp",
 )
 TITLE_LINES = _table("title_lines", lineId="bigint", fileName="string", line="string")
+SEARCHES = _table("title_searches", searchId="bigint", searchText="string")
 
 # The seven tables of a full dump, and the tables that are delivered after it.
 DUMP = (PEOPLE, ALIASES, TITLES, CREW, EPISODES, CREDITS, RATINGS)
-DELIVERIES = (NEXT_TITLES, READINGS, TITLE_LINES)
+DELIVERIES = (NEXT_TITLES, READINGS, TITLE_LINES, SEARCHES)
 
 
 def table_named(name: str) -> Table:

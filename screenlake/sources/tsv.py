@@ -7,24 +7,55 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from screenlake.functions.values import MISSING, quoted
 from screenlake.sources import files
 from screenlake.sources.schemas import CatalogError, require_columns
+from screenlake.sources.sinks import CsvFormat
+
+_DUMP_FORMAT = CsvFormat(
+    {
+        "sep": "\t",
+        "header": True,
+        "compression": "gzip",
+        "quote": "",
+        "escapeQuotes": False,
+        "nullValue": MISSING,
+        "emptyValue": MISSING,
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    }
+)
+
+
+def write_tsv(rows: DataFrame, path: str) -> None:
+    """Write a folder of dump files in place of whatever is there.
+
+    They have no quoting, so each tab or line break inside a value becomes a space.
+    """
+    flat = [F.translate(quoted(name), "\t\r\n", "   ").alias(name) for name in rows.columns]
+    _DUMP_FORMAT.write(rows.select(*flat), path)
 
 
 def read_tsv(
-    spark: SparkSession, path: str, needed: Sequence[str] = (), quote: str = ""
+    spark: SparkSession,
+    path: str,
+    needed: Sequence[str] = (),
+    quote: str = "",
+    listed: Sequence[files.FileInfo] | None = None,
 ) -> DataFrame:
     """Read a file, or a folder of files, as text columns named by each file's own header.
 
     Spark binds a CSV schema by position, so files are grouped by header and each group gets its
     own scan. Short lines are padded with null and surplus fields are dropped. Quotes are plain
-    text unless ``quote`` names one, because titles hold quotes that are never closed.
+    text unless ``quote`` names one, because titles hold quotes that are never closed. A caller
+    who has ``listed`` the files already can pass them.
 
     Raises ``CatalogError`` if there is no file, or a file lacks one of the ``needed`` columns.
     """
-    paths = [file.path for file in files.data_files(spark, path) if file.size]
+    paths = [file.path for file in listed or files.data_files(spark, path) if file.size]
     layouts = defaultdict(list)
     for file, header in zip(paths, files.first_lines(spark, paths)):
         if header is not None:

@@ -210,6 +210,10 @@ class _AwkwardCatalog:
             "title_akas": self.with_copies([self.alias(place) for place in range(900)]),
             "rating_updates": self.with_copies([self.reading(place) for place in range(900)]),
             "title_lines": self.lines(),
+            "title_searches": [
+                {"searchId": n, "searchText": self.list_of(lambda: self.name() or "", 3)}
+                for n in range(120)
+            ],
         }
 
 

@@ -9,6 +9,8 @@ from screenlake import Catalog
 from screenlake.operators.joins import skew_join
 from screenlake.operators.ordered import in_group_order, position
 from screenlake.registry import QUERIES
+from screenlake.sources.catalog import parquet_path
+from screenlake.sources.schemas import CREDITS, PEOPLE, TITLES
 
 
 def plan_of(rows) -> str:
@@ -44,6 +46,22 @@ def test_typed_tables_also_get_numeric_filters(spark, small_folder, tmp_path):
     assert "GreaterThanOrEqual(birthYear,1801)" in plan
 
 
+def test_a_callers_sql_filters_reach_the_scans_of_a_converted_catalogue(
+    spark, small_folder, tmp_path
+):
+    for table in (PEOPLE, CREDITS, TITLES):
+        typed = table.typed_for_storage(Catalog.open(spark, small_folder).raw(table))
+        typed.write.parquet(parquet_path(tmp_path, table))
+    pushed = " ".join(
+        re.findall("PushedFilters: .*", plan_of(QUERIES["sql_over_views"](spark, str(tmp_path))))
+    )
+    assert "In(category, [actor,actress])" in pushed and "(birthYear,1801)" in pushed
+
+
+def test_careers_scan_the_credits_once(spark, small_folder):
+    assert plan_of(QUERIES["person_careers"](spark, small_folder)).count("title_principals") == 1
+
+
 @pytest.mark.parametrize(
     "name", ["top_titles_by_decade", "top_titles_by_genre", "weekly_trending_titles"]
 )

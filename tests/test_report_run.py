@@ -10,6 +10,8 @@ from screenlake.analyses import standard
 from screenlake.analyses.views import run_sql
 from screenlake.plans import conversion
 from screenlake.plans.report_run import FULL_RUN, REPORTS, run_reports
+from screenlake.registry import QUERIES
+from screenlake.sources.files import data_files
 from screenlake.sources.schemas import CREW, RATINGS, TITLES
 from screenlake.sources.sinks import LOSSLESS_CSV, CsvFormat
 from tests import sample_dump
@@ -45,7 +47,7 @@ def test_full_run_writes_shows_and_registers_everything(spark, dump, tmp_path, c
 
 @pytest.mark.usefixtures("many_partitions")
 def test_ranked_reports_keep_their_order_across_files(spark, dump, tmp_path):
-    ranked = [name for name, report in REPORTS.items() if report.order]
+    ranked = [name for name in sample_dump.REPORTS if REPORTS[name].order]
     for report in run_reports(spark, dump, tmp_path / "out", ranked, preview_rows=0):
         rows = sample_dump.REPORTS[report.name]
         as_text = [["\\N" if cell is None else str(cell) for cell in row] for row in rows]
@@ -146,11 +148,19 @@ def test_conversion_types_every_table_and_replaces_earlier_ones(spark, dump, tmp
     assert dict(stored.raw(RATINGS).dtypes) == types
     totals = conversion.control_totals(stored, [RATINGS, CREW])
     assert_rows(totals, [("title_ratings", 6, 1, 25, 13), ("title_crew", 2, 4, 0, 20)])
-    for name, report in REPORTS.items():
-        assert_rows(report.build(stored), sample_dump.REPORTS[name])
+    for name, rows in sample_dump.REPORTS.items():
+        assert_rows(REPORTS[name].build(stored), rows)
 
 
 def test_only_large_gzip_files_are_spread_out(spark, dump):
     rows, path = Catalog.open(spark, dump).raw(TITLES), f"{dump}/title.basics.tsv.gz"
-    assert conversion.spread_out(rows, path).rdd.getNumPartitions() == 1
-    assert conversion.spread_out(rows, path, large_bytes=50).rdd.getNumPartitions() > 1
+    listed = data_files(spark, path)
+    assert conversion.spread_out(rows, listed).rdd.getNumPartitions() == 1
+    assert conversion.spread_out(rows, listed, large_bytes=50).rdd.getNumPartitions() > 1
+
+
+def test_charts_can_be_written_in_text_order_beside_the_usual_ones(spark, dump, tmp_path):
+    names = ["top_titles_by_genre", "top_titles_text_order"]
+    _, as_text = run_reports(spark, str(dump), str(tmp_path / "out"), names, preview_rows=0)
+    expected = QUERIES["top_titles_text_order"](spark, str(dump)).replace("\\N", None)
+    assert_rows(as_text.rows, expected.collect())

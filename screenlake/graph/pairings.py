@@ -6,22 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenlake.functions.aggregates import set_digest
-from screenlake.operators.joins import skew_join
+from screenlake.operators.joins import fan_out_join, skew_join
 from screenlake.sources.scratch import materialize
 
+CROWD_PAIRINGS = 10_000
+
 
 @dataclass(frozen=True)
 class Pairings:
     """All pairings, in a form that never multiplies a huge cast by its many directors.
 
-    A title is a *crowd* if it has more pairings than the whole catalogue has appearances.
+    A title with several directors, several performers and very many pairings is a *crowd*.
     Directors of exactly the same crowds form a *cohort*, which is paired with the casts of those
     crowds as a whole. Directors of no crowd have the empty text as their cohort.
 
-    ``implied``: each ``cohort`` and ``performer`` who share a crowd.
-    ``listed``: each other ``director``, with ``cohort``, and ``performer``, and their ``titles``.
-    ``directors``: ``director``, ``cohort`` and the number of ``listed_performers``.
-    ``performers``: ``performer``, a digest of their ``crowds`` and their number of ``directors``.
+    ``implied``: each ``cohort`` and ``performer``, and the number of ``crowds`` that they share.
+    ``listed``: each ``director``, with ``cohort``, and ``performer`` who share another title, the
+    number of all their joint ``titles``, and whether the pair is ``also_implied``.
+    ``directors``: ``director``, ``cohort`` and their number of ``performers``.
+    ``performers``: ``performer`` and their number of ``directors``.
+
+    The first two also pair people who direct themselves. The last two count only others, and hold
+    only those who have any.
     """
 
     implied: DataFrame
@@ -30,50 +36,57 @@ class Pairings:
     performers: DataFrame
 
 
-def find_pairings(directed: DataFrame, cast: DataFrame, crowd_above: int | None = None) -> Pairings:
+def find_pairings(
+    directed: DataFrame, cast: DataFrame, crowd_above: int = CROWD_PAIRINGS
+) -> Pairings:
     """Pair distinct rows of ``tconst`` and ``director`` with those of ``tconst`` and ``performer``.
 
-    Nobody pairs with themselves. ``crowd_above`` overrides the number of pairings of a crowd.
+    A crowd has more than ``crowd_above`` pairings. No count depends on that number.
     """
     sizes = directed.groupBy("tconst").agg(F.count("*").alias("directors"))
     sizes = sizes.where("directors > 1").join(cast.groupBy("tconst").count(), "tconst")
-    most_pairings = cast.count() if crowd_above is None else crowd_above
-    is_crowd = (F.col("count") > 1) & (F.col("count") > most_pairings / F.col("directors"))
+    is_crowd = (F.col("count") > 1) & (F.col("count") > crowd_above / F.col("directors"))
     crowds = materialize(sizes.where(is_crowd).select("tconst"))
     crowd_directors = skew_join(directed, crowds, "tconst", "left_semi")
-    crowd_cast = skew_join(cast, crowds, "tconst", "left_semi")
 
     by_director = crowd_directors.groupBy("director")
     cohorts = materialize(by_director.agg(set_digest("tconst").alias("cohort")))
     seats = skew_join(crowd_directors, cohorts, "director").groupBy("tconst", "cohort").count()
-    implied = materialize(skew_join(crowd_cast, seats, "tconst").drop("tconst").distinct())
+    implied = materialize(
+        fan_out_join(cast, seats.withColumnRenamed("count", "members"), ["tconst"])
+        .groupBy("cohort", "performer", "members")
+        .agg(F.count("*").alias("crowds"))
+    )
 
     other_titles = skew_join(directed, crowds, "tconst", "left_anti")
     with_cohorts = skew_join(other_titles, cohorts, "director", "left").fillna({"cohort": ""})
+    met = skew_join(cast, with_cohorts, "tconst").groupBy("director", "cohort", "performer").count()
     listed = materialize(
-        skew_join(
-            skew_join(cast, with_cohorts, "tconst").where("director <> performer"),
-            implied,
-            ["cohort", "performer"],
-            "left_anti",
+        skew_join(met, implied, ["cohort", "performer"], "left").selectExpr(
+            "director",
+            "cohort",
+            "performer",
+            "count + coalesce(crowds, 0) AS titles",
+            "crowds IS NOT NULL AS also_implied",
         )
-        .groupBy("director", "cohort", "performer")
-        .agg(F.count("*").alias("titles"))
     )
 
-    directors = (
-        listed.unionByName(cohorts, allowMissingColumns=True)
-        .groupBy("director", "cohort")
-        .agg(F.count("performer").alias("listed_performers"))
+    only_listed = listed.where("NOT also_implied AND director <> performer")
+    in_own_cast = implied.join(cohorts.toDF("performer", "cohort"), ["performer", "cohort"])
+    through_crowds = skew_join(cohorts, implied.groupBy("cohort").count(), "cohort")
+    directors = _positive_sums(
+        through_crowds.selectExpr("director", "cohort", "count AS performers")
+        .union(in_own_cast.selectExpr("performer", "cohort", "-1"))
+        .union(only_listed.selectExpr("director", "cohort", "1"))
     )
-    in_own_cohort = implied.join(cohorts.toDF("performer", "cohort"), ["performer", "cohort"])
-    digests = crowd_cast.groupBy("performer").agg(set_digest("tconst").alias("crowds"))
-    performers = (
-        implied.select("performer", "count")
-        .union(in_own_cohort.select("performer", F.lit(-1)))
-        .union(listed.select("performer", F.lit(1)))
-        .groupBy("performer")
-        .agg(F.sum("count").alias("directors"))
-        .join(digests, "performer", "left")
+    performers = _positive_sums(
+        implied.selectExpr("performer", "members AS directors")
+        .union(in_own_cast.selectExpr("performer", "-1"))
+        .union(only_listed.selectExpr("performer", "1"))
     )
-    return Pairings(implied.drop("count"), listed, materialize(directors), performers)
+    return Pairings(implied.drop("members"), listed, directors, performers)
+
+
+def _positive_sums(terms: DataFrame) -> DataFrame:
+    *keys, name = terms.columns
+    return materialize(terms.groupBy(*keys).agg(F.sum(name).alias(name)).where(F.col(name) > 0))

@@ -1,32 +1,42 @@
 """Recommending performers to directors."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from screenlake.graph.pairings import Pairings, find_pairings
+from screenlake.graph.pairings import CROWD_PAIRINGS, Pairings, find_pairings
 from screenlake.models import HOLDOUT_YEAR
-from screenlake.operators.joins import skew_join
+from screenlake.operators.joins import skew_join, union_all
 from screenlake.operators.ordered import in_group_order, number_rows, position
 from screenlake.operators.ranking import count_up_to, first_missing, top_n_per_group
 from screenlake.sources.schemas import ACTING
 from screenlake.sources.scratch import materialize
 
 _PAIR = ["director", "performer"]
+_ROSTER = ["cohort", "circle"]
 
-# The affinity that a director has for performers with whose circle they have no tie at all.
-_BASE_AFFINITY = 0.01
+# The ties that a director is taken to have with a circle from which they never cast.
+_BASE_TIES = 0.2
+
+
+def _score(ties: Column) -> Column:
+    return ((ties + _BASE_TIES) * F.sqrt("directors")).alias("score")
+
+
+def _by_popularity() -> list[Column | str]:
+    return [F.desc("directors"), "performer"]
 
 
 class CastingModel:
     """Recommends performers from the circles that a director already casts from.
 
     A performer belongs to the circle of the director they have made the most titles with. A
-    director's affinity for a circle is the share of their own performers who belong to it. A
-    candidate scores that affinity times the root of their number of directors. Having met in a
-    crowd (see ``Pairings``) rules a candidate out, but is no sign of affinity.
+    director's ties with a circle are its members who have acted in their titles. A candidate
+    scores those ties times the root of their number of directors. A director who also acts is
+    their own last candidate.
 
     Every candidate has a score and the best are found exactly, without scoring them all: within
-    a circle, and outside all familiar circles, candidates rank by popularity alone.
+    a circle, and outside all familiar circles, candidates rank by popularity alone. What a cohort
+    of ``Pairings`` has in common is worked out once for it, so ``crowd_above`` affects only cost.
     """
 
     def __init__(
@@ -35,7 +45,7 @@ class CastingModel:
         titles: DataFrame,
         n: int = 10,
         holdout_year: int = HOLDOUT_YEAR,
-        crowd_above: int | None = None,
+        crowd_above: int = CROWD_PAIRINGS,
     ):
         held_out = F.coalesce(F.col("startYear") >= holdout_year, F.lit(False)).alias("held_out")
         jobs = credits.where(F.col("category").isin("director", *ACTING)).select(
@@ -51,14 +61,16 @@ class CastingModel:
 
     def recommend(self) -> DataFrame:
         """Each director's best ``n`` performers among those they have not worked with."""
-        from_anywhere = self._most_popular.select(*_PAIR, "directors", F.lit(0.0))
-        score = (F.col("affinity") + _BASE_AFFINITY) * F.sqrt("directors")
-        scored = (
-            self._candidates_from_circles()
-            .union(from_anywhere)
-            .groupBy(*_PAIR)
-            .agg(F.max(score).alias("score"))
-        )
+        ties = self._ties()
+        seats = materialize(self._open_seats(ties))
+        oneself = self._history.directors.join(self._performers, F.expr("director = performer"))
+        offers = [
+            self._most_popular.select(*_PAIR, _score(F.lit(0))),
+            self._from_own_circles(ties, seats),
+            self._from_cohorts_circles(seats),
+            oneself.select(*_PAIR, F.lit(0.0).alias("score")),
+        ]
+        scored = union_all(offers).groupBy(*_PAIR).agg(F.max("score").alias("score"))
         best = top_n_per_group(scored, ["director"], [F.desc("score"), "performer"], self._n)
         return best.select("director", "row_num", "performer")
 
@@ -82,55 +94,81 @@ class CastingModel:
             jobs.where("NOT directs").selectExpr("tconst", "nconst AS performer"),
         )
 
-    def _candidates_from_circles(self) -> DataFrame:
-        listed = self._history.listed
-        rosters = in_group_order(
-            self._performers, ["circle"], [F.desc("directors"), "performer"], seat=position()
+    def _ties(self) -> DataFrame:
+        """Each director's ``own`` ties with each circle: those beyond the ties of their cohort."""
+        only_listed = self._history.listed.where("NOT also_implied")
+        met = skew_join(only_listed, self._performers, "performer")
+        return materialize(met.groupBy("director", *_ROSTER).agg(F.count("*").alias("own")))
+
+    def _open_seats(self, ties: DataFrame) -> DataFrame:
+        """Per cohort and familiar circle, the most popular members whom no crowd rules out.
+
+        There are enough to leave ``n`` for each director. ``shared`` are the cohort's ties.
+        """
+        in_crowds = skew_join(self._history.implied, self._performers, "performer")
+        demands = (
+            ties.select(*_ROSTER, "own", F.lit(0).alias("shared"))
+            .union(in_crowds.select(*_ROSTER, F.lit(0), F.lit(1)))
+            .groupBy(*_ROSTER)
+            .agg(F.max("own").alias("own"), F.sum("shared").alias("shared"))
         )
-        ties = skew_join(listed, self._performers, "performer").groupBy("director", "circle")
-        familiar = skew_join(ties.count(), self._history.directors, "director").selectExpr(
-            "director", "circle", "count", "count / listed_performers AS affinity"
+        rosters = in_group_order(self._performers, ["circle"], _by_popularity(), place=position())
+        places = count_up_to(demands, F.expr("own + shared + 1") + self._n, "place")
+        unknown = skew_join(places, rosters, ["circle", "place"]).join(
+            self._history.implied, ["cohort", "performer"], "left_anti"
         )
-        # Enough seats to leave n after those already known, and the director, are struck out.
-        seats = count_up_to(familiar, F.col("count") + self._n + 1, "seat")
+        members = materialize(unknown.drop("own", "place"))
+        return in_group_order(members, _ROSTER, _by_popularity(), seat=position())
+
+    def _from_own_circles(self, ties: DataFrame, seats: DataFrame) -> DataFrame:
+        tried = count_up_to(ties, F.col("own") + self._n + 1, "seat")
         return (
-            skew_join(seats, rosters, ["circle", "seat"])
+            skew_join(tried, seats, [*_ROSTER, "seat"])
             .where("director <> performer")
-            .join(listed, _PAIR, "left_anti")
-            .select(*_PAIR, "directors", "affinity")
+            .join(self._history.listed, _PAIR, "left_anti")
+            .select(*_PAIR, _score(F.col("own") + F.col("shared")))
         )
 
+    def _from_cohorts_circles(self, seats: DataFrame) -> DataFrame:
+        offers = seats.where("shared > 0").select("cohort", "performer", _score(F.col("shared")))
+        best = self._first_unknown(offers, [F.desc("score"), "performer"])
+        return best.select(*_PAIR, "score")
+
     def _most_popular_candidates(self) -> DataFrame:
         """Strike from the chart those whom a whole cohort knows, then those a director knows."""
-        history = self._history
-        chart = number_rows(self._performers.drop("circle"), [F.desc("directors"), "performer"])
-        cohorts = (
-            history.directors.groupBy("cohort")
-            .agg(F.max("listed_performers").alias("most_listed"))
-            .join(history.implied.groupBy("cohort").count(), "cohort", "left")
-        )
-        depth = F.expr("coalesce(count, 0) + most_listed + 1") + self._n
-        unknown = (
-            skew_join(count_up_to(cohorts, depth, "position"), chart, "position")
-            .join(history.implied, ["cohort", "performer"], "left_anti")
-            .select("cohort", "performer", "directors")
+        chart = number_rows(self._performers.drop("circle"), _by_popularity())
+        cohorts = self._history.directors.groupBy("cohort").agg(F.max("performers").alias("known"))
+        places = count_up_to(cohorts, F.col("known") + self._n + 1, "position")
+        unknown = skew_join(places, chart, "position").join(
+            self._history.implied, ["cohort", "performer"], "left_anti"
         )
-        charts = in_group_order(
-            unknown, ["cohort"], [F.desc("directors"), "performer"], position=position()
+        return self._first_unknown(unknown.drop("known", "position"), _by_popularity())
+
+    def _first_unknown(self, offers: DataFrame, order: list[Column | str]) -> DataFrame:
+        """For each director, the first ``n`` offers to their cohort whom they have not cast."""
+        charts = in_group_order(offers, ["cohort"], order, position=position())
+        directors = self._history.directors.select("director", "cohort")
+        known = self._history.listed.where("director <> performer")
+        ruled_out = known.select(*directors.columns, "performer").union(
+            directors.select("*", "director")
         )
-        directors = history.directors.select("director", "cohort")
-        ruled_out = history.listed.drop("titles").union(directors.select("*", "director"))
         return first_missing(directors, ruled_out, charts, self._n)
 
 
 def _with_circles(history: Pairings) -> DataFrame:
-    closeness = F.struct("titles", "listed_performers", "director")
-    homes = (
-        skew_join(history.listed, history.directors.drop("cohort"), "director")
-        .groupBy("performer")
-        .agg(F.max(closeness)["director"].alias("home"))
+    """Each performer's closest director: by joint titles, then by breadth, then by key."""
+    # Two of a cohort are enough, since one of them may be the performer.
+    broadest = top_n_per_group(
+        history.directors, ["cohort"], [F.desc("performers"), F.desc("director")], 2
     )
-    # Circles are split by crowds, so that a crowd rules out either all of a circle or none.
-    return history.performers.join(homes, "performer", "left").select(
-        "performer", "directors", F.concat_ws(" ", "home", "crowds").alias("circle")
+    contenders = [
+        skew_join(history.listed, history.directors.drop("cohort"), "director"),
+        skew_join(history.implied, broadest, "cohort").withColumnRenamed("crowds", "titles"),
+    ]
+    circles = (
+        union_all(each.select(*_PAIR, "titles", "performers") for each in contenders)
+        .where("director <> performer")
+        .groupBy("performer")
+        .agg(F.max(F.struct("titles", "performers", "director"))["director"].alias("circle"))
     )
+    return history.performers.join(circles, "performer")

@@ -1,64 +1,77 @@
-"""The models, run over the catalogue in a folder. Each logs how well it did."""
+"""The models, run over the catalogue in a folder.
 
-import logging
+Each prints how well it did and writes that as a small table, to ``report`` or else to a scratch
+folder that lasts until the application ends.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from screenlake.models import casting, genres, ratings, related, runtimes, segments
 from screenlake.sources.catalog import Catalog
 from screenlake.sources.schemas import ACTING
-from screenlake.sources.scratch import materialize
+from screenlake.sources.scratch import materialize, new_path
+from screenlake.sources.sinks import publish_parquet
 
-log = logging.getLogger(__name__)
 
+def _report(subject: str, summary: DataFrame, path: str | None) -> None:
+    path = path or new_path(summary.sparkSession, "report")
+    written = publish_parquet(summary, path)
+    print(f"Report on the {subject}, written to {path}")
+    written.show(truncate=False)
 
-def _report(subject: str, summary: DataFrame) -> None:
-    for row in summary.collect():
-        log.info("%s: %s", subject, row.asDict())
 
-
-def predict_title_ratings(spark: SparkSession, folder: str, **options) -> DataFrame:
+def predict_title_ratings(
+    spark: SparkSession, folder: str, report: str | None = None, **options
+) -> DataFrame:
     """A predicted rating for every title."""
     catalog = Catalog.open(spark, folder)
     known = catalog.ratings()
     predicted = ratings.predict_title_ratings(catalog.titles(), known, catalog.credits(), **options)
-    _report("rating predictions", ratings.rating_errors(predicted, known))
+    _report("rating predictions", ratings.rating_errors(predicted, known), report)
     return predicted
 
 
-def predict_title_genres(spark: SparkSession, folder: str, **options) -> DataFrame:
+def predict_title_genres(
+    spark: SparkSession, folder: str, report: str | None = None, **options
+) -> DataFrame:
     """A suggested genre for every title."""
     catalog = Catalog.open(spark, folder)
     titles = catalog.titles()
     predicted = materialize(genres.predict_title_genres(titles, catalog.credits(), **options))
-    _report("genre predictions", genres.genre_hit_rates(predicted, titles))
+    _report("genre predictions", genres.genre_hit_rates(predicted, titles), report)
     return predicted
 
 
-def impute_runtimes(spark: SparkSession, folder: str, **options) -> DataFrame:
+def impute_runtimes(
+    spark: SparkSession, folder: str, report: str | None = None, **options
+) -> DataFrame:
     """An estimated runtime for every title."""
     catalog = Catalog.open(spark, folder)
     titles = catalog.titles()
     estimated = materialize(runtimes.impute_runtimes(titles, catalog.episodes(), **options))
-    _report("runtime estimates", runtimes.runtime_errors(estimated, titles))
+    _report("runtime estimates", runtimes.runtime_errors(estimated, titles), report)
     return estimated
 
 
-def career_segments(spark: SparkSession, folder: str, **options) -> DataFrame:
+def career_segments(
+    spark: SparkSession, folder: str, report: str | None = None, **options
+) -> DataFrame:
     """Each person's kind of career."""
     catalog = Catalog.open(spark, folder)
     segmented = segments.career_segments(catalog.credits(), catalog.titles(), **options)
-    _report("career segment", segments.segment_profiles(segmented))
+    _report("career segments", segments.segment_profiles(segmented), report)
     return segmented.select("nconst", "titles", "segment")
 
 
-def recommend_cast(spark: SparkSession, folder: str, **options) -> DataFrame:
+def recommend_cast(
+    spark: SparkSession, folder: str, report: str | None = None, **options
+) -> DataFrame:
     """For each director, performers they have not yet worked with."""
     catalog = Catalog.open(spark, folder)
     credits = catalog.credits(category=["director", *ACTING])
     model = casting.CastingModel(credits, catalog.titles(), **options)
     recommended = materialize(model.recommend())
-    _report("cast recommendations", model.hits(recommended))
+    _report("cast recommendations", model.hits(recommended), report)
     return recommended
 
 

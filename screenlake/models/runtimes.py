@@ -24,10 +24,13 @@ def impute_runtimes(
     )
     training = examples.where(F.col("split") == "train")
     of_series = _medians(training.dropna(subset="parentTconst"), ["parentTconst"], "of_series")
-    of_type = _medians(training, ["titleType"], "of_type")
+    # A few rows, whose size the planner must know to spare the titles a shuffle by type.
+    of_type = materialize(_medians(training, ["titleType"], "of_type"))
     estimate = F.coalesce("of_series", "of_type", _medians(training, [], "of_all").scalar())
-    with_series = skew_join(examples, of_series, "parentTconst", "left")
-    return skew_join(with_series, of_type, "titleType", "left").select(
+    in_series = F.col("parentTconst").isNotNull()
+    with_series = skew_join(examples.where(in_series), of_series, "parentTconst", "left")
+    everything = with_series.unionByName(examples.where(~in_series), allowMissingColumns=True)
+    return skew_join(everything, of_type, "titleType", "left").select(
         "tconst", "split", estimate.alias("estimated_minutes")
     )
 

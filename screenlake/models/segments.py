@@ -12,6 +12,8 @@ from screenlake.sources.scratch import ScratchTable
 
 FEATURES = ["log_titles", "acting_share", "movie_share", "episode_share"]
 
+_MAX_STEPS = 1000
+
 
 def career_features(credits: DataFrame, titles: DataFrame) -> DataFrame:
     """Per person, how many titles they have and which shares are acting, movies and episodes."""
@@ -54,8 +56,10 @@ def career_segments(
     points = careers.rows.withColumn("features", array_to_vector(F.array(*scaled)))
 
     def fit(seed: int) -> KMeansModel:
-        k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment")
-        return k_means.fit(points)
+        model = KMeans(k=segments, seed=seed, maxIter=_MAX_STEPS, tol=0.01).fit(points)
+        if model.summary.numIter == _MAX_STEPS:
+            raise RuntimeError(f"the centres still move after {_MAX_STEPS} steps")
+        return model.setPredictionCol("segment")
 
     models = run_together(points.sparkSession, fit, range(starts))
     tightest = min(models, key=lambda model: model.summary.trainingCost)

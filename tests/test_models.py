@@ -1,6 +1,7 @@
 """Models beat naive guesses on held-out titles, and learn nothing from those titles."""
 
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from math import sqrt
 
 import numpy as np
@@ -8,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from screenlake import Catalog
-from screenlake.models import genres, ratings, related, runtimes, segments
+from screenlake.models import genres, queries, ratings, related, runtimes, segments
 from screenlake.models.casting import CastingModel
 from screenlake.sources.schemas import ALIASES, CREDITS, EPISODES, RATINGS, TITLES
+from screenlake.sources.scratch import materialize
 from tests.catalogs import studio_tables, typed, write_catalog
 from tests.comparing import assert_rows, rows_of
 
@@ -131,23 +133,22 @@ def pairings_of(teams) -> Counter:
     return Counter((d, p) for directors, cast in teams for d in directors for p in cast - {d})
 
 
-@pytest.mark.parametrize("crowd_above", [10_000, 20])
+@pytest.mark.parametrize("crowd_above", [10_000, 20, 3])
 def test_recommendations_are_the_best_of_all_candidates(spark, awkward_folder, crowd_above):
     catalog = Catalog.open(spark, awkward_folder)
     teams = teams_in(catalog, held_out=False)
-    crowds = [(d, c) for d, c in teams if min(len(d), len(c)) > 1 and len(d) * len(c) > crowd_above]
-    assert bool(crowds) == (crowd_above == 20)
-    past, listed = pairings_of(teams), pairings_of(team for team in teams if team not in crowds)
-    breadth, popularity = Counter(d for d, _ in listed), Counter(p for _, p in past)
-    by_closeness = sorted(listed, key=lambda pair: (listed[pair], breadth[pair[0]], pair))
-    circle = {p: (d, *(p in cast for _, cast in crowds)) for d, p in by_closeness}
-    ties = Counter((d, circle[p]) for d, p in listed)
+    assert any(min(len(d), len(c)) > 1 and len(d) * len(c) > 20 for d, c in teams)
+    past = pairings_of(teams)
+    breadth, popularity = Counter(d for d, _ in past), Counter(p for _, p in past)
+    circle = {p: d for d, p in sorted(past, key=lambda pair: (past[pair], breadth[pair[0]], pair))}
+    met = {(d, p) for directors, cast in teams for d in directors for p in cast}
+    ties = Counter((d, circle.get(p)) for d, p in met)
     expected = []
-    for d in {d for d, _ in past}:
+    for d in breadth:
         scores = {
-            p: (ties[d, circle.get(p)] / max(breadth[d], 1) + 0.01) * sqrt(popularity[p])
+            p: (ties[d, circle[p]] + 0.2) * sqrt(popularity[p]) * (p != d)
             for p in popularity
-            if p != d and (d, p) not in past
+            if (d, p) not in past
         }
         best = sorted(scores, key=lambda p: (-scores[p], p))[:10]
         expected += [(d, place, p) for place, p in enumerate(best, 1)]
@@ -155,6 +156,14 @@ def test_recommendations_are_the_best_of_all_candidates(spark, awkward_folder, c
     assert_rows(model.recommend(), expected)
 
 
+def test_a_director_who_acts_is_their_own_last_candidate(spark):
+    rows = [("t1", "d", "director"), ("t1", "a", "actor"), ("t2", "e", "director")]
+    rows += [("t2", "d", "actor"), ("t2", "z", "actor")]
+    credits = typed(spark, CREDITS, "tconst nconst category", rows)
+    model = CastingModel(credits, typed(spark, TITLES, "tconst", [("t1",), ("t2",)]))
+    assert_rows(model.recommend(), [("d", 1, "z"), ("d", 2, "d"), ("e", 1, "a")])
+
+
 def test_recommendations_come_true_more_often_than_popular_choices(catalog):
     past, later = (pairings_of(teams_in(catalog, held_out)) for held_out in (False, True))
     popularity = Counter(p for _, p in past)
@@ -182,7 +191,7 @@ def test_related_titles_are_near_and_share_people(catalog):
     found = rows_of(related.nearest_titles(vectors))
     assert Counter(row[1] for row in found) == dict.fromkeys(range(1, 11), len(keys))
     assert all(a != b and abs(s - similarity[place[a], place[b]]) < 1e-4 for a, _, b, s in found)
-    assert np.mean([s >= tenth_best[place[a]] - 1e-4 for a, _, _, s in found]) > 0.8
+    assert np.mean([s >= tenth_best[place[a]] - 1e-4 for a, _, _, s in found]) >= 0.9
 
     teams = defaultdict(set)
     for title, person in rows_of(catalog.credits().select("tconst", "nconst")):
@@ -191,6 +200,35 @@ def test_related_titles_are_near_and_share_people(catalog):
     assert np.mean([bool(a & b) for a, b in closest]) > 0.8
 
 
+def test_the_recall_of_related_titles_holds_in_a_larger_catalogue(spark, large_folder):
+    catalog = Catalog.open(spark, large_folder)
+    vectors = related.title_vectors(catalog.titles(), catalog.credits(), catalog.aliases())
+    vectors = materialize(vectors)
+    table = vectors.toPandas()
+    points, trials = np.stack(table.vector), table.index[::50]
+    tenth_best = np.partition(points[trials] @ points.T, -11)[:, -11]
+    found = related.nearest_titles(vectors).toPandas().groupby("tconst").similarity.agg(list)
+    assert len(found) == len(table)
+    assert (np.stack(found[table.tconst[trials]]) >= tenth_best[:, None] - 1e-4).mean() >= 0.9
+
+
+def test_each_model_writes_and_prints_its_report(spark, small_folder, tmp_path, capsys):
+    # The query, a column of its report, and the report's number of rows.
+    reports = {
+        queries.predict_title_ratings: ("baseline", 1),
+        queries.predict_title_genres: ("baseline", 1),
+        queries.impute_runtimes: ("baseline_error", 1),
+        queries.recommend_cast: ("baseline_hits", 1),
+        queries.career_segments: ("people", 8),
+    }
+    with ThreadPoolExecutor(5) as pool:
+        list(pool.map(lambda run: run(spark, small_folder, str(tmp_path / run.__name__)), reports))
+    assert capsys.readouterr().out.count("Report on") == 5
+    for query, (column, rows) in reports.items():
+        figures = spark.read.parquet(str(tmp_path / query.__name__)).toPandas().filter(like=column)
+        assert figures.shape == (rows, 1) and (figures >= 0).all(axis=None)
+
+
 def test_related_titles_of_a_catalogue_with_hardly_anything_in_it(spark):
     titles = typed(spark, TITLES, "tconst genres", [("t1", "Drama"), ("t2", "Drama"), ("t3", "")])
     credits = typed(spark, CREDITS, "tconst nconst", [("absent", "n1")])

@@ -16,6 +16,14 @@ def set_digest(member: ColumnOrName) -> Column:
     return F.concat_ws(":", *(F.bit_xor(F.xxhash64(F.lit(half), member)) for half in range(2)))
 
 
+def content_digest(*columns: ColumnOrName) -> Column:
+    """A short text that differs between groups whose rows differ, whatever their order."""
+    # As JSON, values keep their column even where others are null.
+    row_hash = F.xxhash64(F.to_json(F.struct(*columns)))
+    total = sum_or_zero(row_hash.cast("decimal(38, 0)")).cast("string")
+    return F.substring(F.sha2(total, 256), 1, 16)
+
+
 def key_of_highest(key: ColumnOrName, score: ColumnOrName) -> Column:
     """The key with the highest known score, ties going to the lowest key; null without scores."""
     score = as_column(score)

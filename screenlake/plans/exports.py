@@ -3,18 +3,20 @@
 Each job replaces its earlier output and returns rows that come from what it wrote.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenlake.analyses.characters import character_roles, malformed_character_lists
 from screenlake.functions.text import words
 from screenlake.operators.joins import skew_join
-from screenlake.operators.ordered import number_rows
+from screenlake.operators.ordered import in_group_order, number_rows, position
 from screenlake.operators.ranking import top_k, top_n_per_group
 from screenlake.sources import files
 from screenlake.sources.schemas import CREDITS
 from screenlake.sources.sinks import publish_csv, publish_parquet
 
+_CREDIT = ["ordering", "nconst", "category"]
+
 
 def export_aliases_csv(aliases: DataFrame, path: str) -> DataFrame:
     """Write every alias as CSV that reads back without loss, in any script."""
@@ -50,7 +52,8 @@ def title_records(
     """One nested record per title, with its rating, its series, its regions and its credits.
 
     Copies of a credit count once. ``ordering`` may still be text, which keeps apart credits that
-    differ only in a malformed one. A record is as large as its title's team.
+    differ only in a malformed one. A record is as large as its title's team; where teams can be
+    huge, pass no credits and publish ``title_credit_pages`` beside the records.
     """
     parents = titles.selectExpr("tconst AS parentTconst", "primaryTitle AS series_title")
     series = skew_join(episodes, parents, "parentTconst").select("tconst", "series_title")
@@ -59,7 +62,7 @@ def title_records(
     )
 
     records = titles
-    for part in (ratings, series, regions, _credit_lists(credits, people)):
+    for part in (ratings, series, regions, _listed(_named_credits(credits, people), "tconst")):
         records = records.join(part, "tconst", "left")
     return records.select(
         "tconst",
@@ -72,18 +75,36 @@ def title_records(
     )
 
 
-def _credit_lists(credits: DataFrame, people: DataFrame) -> DataFrame:
-    fields = ["ordering", "nconst", "category"]
-    distinct = credits.select("tconst", *fields).distinct()
-    named = skew_join(distinct, people.select("nconst", "primaryName"), "nconst", "left")
-    nulls_last = [key for name in fields for key in (F.col(name).isNull(), name)]
-    in_order = F.sort_array(F.collect_list(F.struct(*nulls_last, "primaryName")))
+def title_credit_pages(
+    titles: DataFrame, credits: DataFrame, people: DataFrame, page_size: int = 1000
+) -> DataFrame:
+    """The ``credits`` of ``title_records``, cut into pages that are numbered from 1.
+
+    No row and no task holds all credits of a huge title. A title without credits has no page.
+    """
+    named = _named_credits(skew_join(credits, titles, "tconst", "left_semi"), people)
+    keyed = named.withColumn("order", F.struct(*_credit_order()))
+    placed = in_group_order(keyed, ["tconst"], ["order"], place=position())
+    return _listed(placed.withColumn("page", F.ceil(F.col("place") / page_size)), "tconst", "page")
+
+
+def _named_credits(credits: DataFrame, people: DataFrame) -> DataFrame:
+    distinct = credits.select("tconst", *_CREDIT).distinct()
+    names = people.select("nconst", "primaryName")
+    return CREDITS.typed(skew_join(distinct, names, "nconst", "left"))
+
+
+def _credit_order() -> list[Column | str]:
+    return [key for name in _CREDIT for key in (F.col(name).isNull(), name)]
+
+
+def _listed(credits: DataFrame, *keys: str) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct(*_credit_order(), "primaryName")))
     entries = F.transform(
-        in_order, lambda entry: F.struct(*(entry[name] for name in [*fields, "primaryName"]))
+        in_order, lambda entry: F.struct(*(entry[name] for name in [*_CREDIT, "primaryName"]))
     )
     # Lists do not shrink when combined early, so plain rows are the cheaper thing to shuffle.
-    by_title = CREDITS.typed(named).repartition("tconst").groupBy("tconst")
-    return by_title.agg(entries.alias("credits"))
+    return credits.repartition(*keys).groupBy(*keys).agg(entries.alias("credits"))
 
 
 def build_search_index(

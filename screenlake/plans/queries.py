@@ -5,8 +5,8 @@ They write to ``output``, or else to a scratch folder that lasts until the appli
 
 from pyspark.sql import DataFrame, SparkSession
 
-from screenlake.analyses import readings
-from screenlake.plans import exports, intake, upkeep
+from screenlake.analyses import readings, searches
+from screenlake.plans import editions, exports, intake, upkeep, warehouse
 from screenlake.sources import files
 from screenlake.sources.catalog import Catalog
 from screenlake.sources.schemas import ACTING, CREDITS, TITLE_LINES, CatalogError
@@ -70,6 +70,16 @@ def title_records(spark: SparkSession, folder: str, output: str | None = None) -
     return publish_parquet(records, _target(spark, output))
 
 
+def title_credit_pages(
+    spark: SparkSession, folder: str, output: str | None = None, **options
+) -> DataFrame:
+    """Write each title's credits in pages of bounded size."""
+    catalog = Catalog.open(spark, folder)
+    credits = CREDITS.typed(catalog.raw(CREDITS), verbatim=["ordering"])
+    pages = exports.title_credit_pages(catalog.titles(), credits, catalog.people(), **options)
+    return publish_parquet(pages, _target(spark, output))
+
+
 def title_search_index(
     spark: SparkSession, folder: str, output: str | None = None, **options
 ) -> DataFrame:
@@ -81,6 +91,37 @@ def title_search_index(
     return exports.summarize_index(index, **options)
 
 
+def search_titles(
+    spark: SparkSession, folder: str, output: str | None = None, **options
+) -> DataFrame:
+    """Write the word index, and answer every logged search from it."""
+    catalog = Catalog.open(spark, folder)
+    index = exports.build_search_index(
+        catalog.titles(), catalog.aliases(), catalog.ratings(), _target(spark, output)
+    )
+    return searches.answer_searches(catalog.searches(), index, catalog.titles(), **options)
+
+
+def publish_dump_without_adult_titles(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Write a dump without adult titles and what depends on them, and return its lines."""
+    catalog, target = Catalog.open(spark, folder), _target(spark, output)
+    return editions.dump_lines(editions.publish_without_adult_titles(catalog, target))
+
+
+def consolidate_catalog(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the catalogue with titles that were entered twice made one, and sum each title up."""
+    return editions.consolidate(Catalog.open(spark, folder), _target(spark, output))
+
+
+def build_star_schema(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load the catalogue into a star schema with lasting ids, and return its credits resolved."""
+    schema = warehouse.StarSchema(spark, _target(spark, output))
+    schema.load(Catalog.open(spark, folder))
+    return schema.resolved_credits()
+
+
 def rating_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write each title's rating as periods of validity."""
     history = readings.rating_history(Catalog.open(spark, folder).readings())
@@ -99,19 +140,17 @@ def merge_title_dump(
     upkeep.store_titles(table, catalog.titles())
     merged = upkeep.merge_title_dump(table, catalog.next_titles())
     if confirm and upkeep.merge_title_dump(table, catalog.next_titles()) != merged:
-        raise CatalogError(f"merging again changed {table.path}: a dump repeats or lacks a key")
+        raise CatalogError(f"merging again changed {table.path}")
     return table.read()
 
 
-def refresh_region_totals(
-    spark: SparkSession, folder: str, output: str | None = None, label: str = "next dump"
-) -> DataFrame:
+def refresh_region_totals(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the adult releases per region, and update them from the titles that changed."""
     catalog = Catalog.open(spark, folder)
     titles, aliases = catalog.titles(), catalog.aliases()
     table = VersionedTable(spark, _target(spark, output))
     upkeep.store_region_totals(table, titles, aliases)
-    upkeep.refresh_region_totals(table, titles, catalog.next_titles(), aliases, label)
+    upkeep.refresh_region_totals(table, titles, catalog.next_titles(), aliases)
     return table.read()
 
 

@@ -6,13 +6,14 @@ Every step can be repeated without effect, and one that stops midway leaves the
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from screenlake.analyses.readings import latest_readings, reading_fault, usable_readings
+from screenlake.analyses.readings import reading_fault, usable_readings
 from screenlake.analyses.standard import adult_release_totals
-from screenlake.functions.aggregates import sum_or_zero
+from screenlake.functions.aggregates import content_digest, sum_or_zero
 from screenlake.functions.periods import utc_week_start
 from screenlake.operators.joins import skew_join
 from screenlake.quality.changes import TITLE_VALUES
-from screenlake.sources.schemas import RATINGS
+from screenlake.sources import files
+from screenlake.sources.schemas import RATINGS, CatalogError
 from screenlake.sources.scratch import new_path
 from screenlake.sources.versioned import VersionedTable
 
@@ -22,8 +23,8 @@ FIRST_DUMP = "first dump"
 def store_titles(table: VersionedTable, titles: DataFrame) -> None:
     """Start the stored titles from a dump, unless they have been started."""
     if not table.labels():
-        first = titles.selectExpr("tconst", *TITLE_VALUES, "false AS withdrawn", "1 AS version")
-        table.commit(first, FIRST_DUMP)
+        nothing = titles.limit(0).selectExpr("*", "false AS withdrawn", "1 AS version")
+        _merge_titles(table, nothing, titles, FIRST_DUMP)
 
 
 def merge_title_dump(
@@ -33,12 +34,19 @@ def merge_title_dump(
 
     A withdrawn title keeps its last values. A title's ``version`` rises with every change.
     Returns the table's numbers of ``titles``, ``withdrawn`` titles and ``changes`` so far.
+    A dump that repeats or lacks a key raises ``CatalogError`` and leaves the table as it was.
     """
+    return _merge_titles(table, table.read(), dump, label)
+
+
+def _merge_titles(
+    table: VersionedTable, stored: DataFrame, dump: DataFrame, label: str
+) -> dict[str, int]:
     values = F.struct(*TITLE_VALUES)
-    both = (
-        table.read()
-        .select("tconst", values.alias("old"), "withdrawn", "version")
-        .join(dump.select("tconst", values.alias("new")), "tconst", "full")
+    is_faulty = (F.count("*") > 1) | F.col("tconst").isNull()
+    delivered = dump.groupBy("tconst").agg(F.first(values).alias("new"), is_faulty.alias("faulty"))
+    both = stored.select("tconst", values.alias("old"), "withdrawn", "version").join(
+        delivered, "tconst", "full"
     )
     current, is_gone = F.coalesce("new", "old"), F.col("new").isNull()
     changed = ~current.eqNullSafe(F.col("old")) | (is_gone != F.col("withdrawn"))
@@ -47,6 +55,7 @@ def merge_title_dump(
         *(current[name].alias(name) for name in TITLE_VALUES),
         is_gone.alias("withdrawn"),
         F.coalesce(F.col("version") + changed.cast("int"), F.lit(1)).alias("version"),
+        "faulty",
     )
     totals = Observation()
     observed = merged.observe(
@@ -54,9 +63,22 @@ def merge_title_dump(
         F.count("*").alias("titles"),
         F.count_if("withdrawn").alias("withdrawn"),
         sum_or_zero(F.col("version") - 1).alias("changes"),
+        F.count_if("faulty").alias("faulty"),
     )
-    table.commit(observed, label)
-    return totals.get
+
+    def check_keys() -> None:
+        if totals.get["faulty"]:
+            raise CatalogError(f"a dump repeats or lacks a key, so {table.path} stays as it was")
+
+    table.commit(observed.drop("faulty"), label, check_keys)
+    return {name: total for name, total in totals.get.items() if name != "faulty"}
+
+
+def _basis(titles: DataFrame, aliases: DataFrame) -> str:
+    """A digest of all that the counts of adult releases depend on."""
+    adult = titles.where("isAdult = 1").selectExpr("tconst", "NULL")
+    relevant = aliases.select("titleId", "region").dropna().union(adult)
+    return relevant.agg(content_digest(*relevant.columns)).first()[0]
 
 
 def store_region_totals(table: VersionedTable, titles: DataFrame, aliases: DataFrame) -> None:
@@ -65,18 +87,26 @@ def store_region_totals(table: VersionedTable, titles: DataFrame, aliases: DataF
         totals = adult_release_totals(titles, aliases).selectExpr(
             "region", "0L AS old_total", "total AS gained", "0L AS lost", "total AS new_total"
         )
-        table.commit(totals, FIRST_DUMP)
+        table.commit(totals, f"nothing to {_basis(titles, aliases)}")
 
 
 def refresh_region_totals(
-    table: VersionedTable, old: DataFrame, new: DataFrame, aliases: DataFrame, label: str
+    table: VersionedTable, old: DataFrame, new: DataFrame, aliases: DataFrame
 ) -> None:
-    """Move the stored counts from the ``old`` dump of titles to the ``new`` one, named ``label``.
+    """Move the stored counts from the ``old`` dump of titles to the ``new`` one.
 
-    Only the aliases of titles that became or ceased to be adult are counted.
+    Only the aliases of titles that became or ceased to be adult are counted. Steps are known by
+    their content: repeating the last one changes nothing, and if the stored counts are not those
+    of ``old`` and these aliases, they are counted afresh first.
     """
-    if label in table.labels():
+    start, end = _basis(old, aliases), _basis(new, aliases)
+    label, last_label = f"{start} to {end}", ["", *table.labels()][-1]
+    if last_label == label:
         return
+    if last_label.endswith(start):
+        before = table.read().where("new_total > 0").select("region", "new_total")
+    else:
+        before = adult_release_totals(old, aliases)
     flips = (
         old.where("isAdult = 1")
         .selectExpr("tconst AS titleId", "-1 AS change")
@@ -90,8 +120,7 @@ def refresh_region_totals(
         .groupBy("region")
         .agg(F.expr("count_if(change > 0) AS gained"), F.expr("count_if(change < 0) AS lost"))
     )
-    before = table.read().where("new_total > 0").selectExpr("region", "new_total AS old_total")
-    moved = before.join(changes, "region", "full").fillna(0)
+    moved = before.toDF("region", "old_total").join(changes, "region", "full").fillna(0)
     table.commit(moved.withColumn("new_total", F.expr("old_total + gained - lost")), label)
 
 
@@ -107,18 +136,16 @@ def upsert_ratings(table: VersionedTable, readings: DataFrame, label: str) -> No
 
     The stored ``observedAt`` and ``updateId`` decide, so late and repeated readings do no harm.
     """
-    stored = table.read()
-    offered = stored.unionByName(usable_readings(readings).select(stored.columns))
-    latest = latest_readings(offered, ["tconst"], ["averageRating", "numVotes"])
-    table.commit(latest.select(stored.columns), label)
+    offered = usable_readings(readings).select(*RATINGS.columns, "observedAt", "updateId")
+    table.upsert(offered, "tconst", ["observedAt", "updateId"], label)
 
 
 def upsert_weekly(table: VersionedTable, readings: DataFrame, quarantine: str) -> list[str]:
     """Upsert a feed week by week of ``receivedAt``, and return the labels of the batches applied.
 
-    Batches that the table already has are skipped, so a stopped run goes on where it was; a week
-    that has grown since is applied again. Unusable readings go to ``quarantine`` with their
-    reason, one partition per week.
+    A batch is known by its content. One that the table already has is skipped, so a stopped run
+    goes on where it was, and any other delivery for the same week is applied. Unusable readings
+    are added to ``quarantine`` with their reason, each once, in one partition per week.
     """
     spark = table.spark
     weekly = readings.withColumn("week", utc_week_start("receivedAt"))
@@ -127,12 +154,17 @@ def upsert_weekly(table: VersionedTable, readings: DataFrame, quarantine: str) -
     weekly.write.partitionBy("week").parquet(staging)
     staged = spark.read.schema(weekly.schema).parquet(staging)
 
-    unusable = staged.withColumn("reason", reading_fault()).dropna(subset="reason")
-    writer = unusable.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("week").parquet(str(quarantine))
+    reading = ["updateId", *RATINGS.columns, F.unix_micros("observedAt")]
+    weeks = staged.groupBy("week").agg(content_digest(*reading)).orderBy("week").collect()
+    batches = {f"week of {week}, content {content}": week for week, content in weeks}
+
+    unusable = staged.withColumn("reason", reading_fault()).dropna(subset="reason").distinct()
+    if files.exists(spark, quarantine):
+        known = spark.read.schema(unusable.schema).parquet(str(quarantine))
+        in_feed = F.col("week").isin(list(batches.values())) | F.col("week").isNull()
+        unusable = unusable.subtract(known.where(in_feed).select(unusable.columns))
+    unusable.write.mode("append").partitionBy("week").parquet(str(quarantine))
 
-    weeks = staged.groupBy("week").count().orderBy("week").collect()
-    batches = {f"week of {week}, {size} readings": week for week, size in weeks}
     applied = set(table.labels())
     pending = [label for label in batches if label not in applied]
     for label in pending:

@@ -1,6 +1,7 @@
-"""A Parquet table whose content is replaced in one step."""
+"""A Parquet table whose content changes in one step."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,16 @@ from pyspark.sql.types import StructType
 from screenlake.sources import files
 from screenlake.sources.schemas import CatalogError
 
+# After this many upserts in a row, the next one writes the whole table.
+MAX_PENDING_UPSERTS = 16
+
+
+class _Commit(NamedTuple):
+    """A version's label and, if it holds only upserted rows, their key and ranking columns."""
+
+    label: str
+    merged_by: Sequence[str]
+
 
 class VersionedTable:
     """A table with one writer, kept as a folder of numbered versions.
@@ -22,32 +33,51 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
+        self._known: list[_Commit] = []
         self._last_written: dict[int, StructType] = {}
 
     def labels(self) -> list[str]:
         """The labels of the committed versions, oldest first."""
-        markers = files.list_names(self.spark, files.join(self.path, "_commits"))
-        return [unquote(name.partition("-")[2]) for name in markers if not name.startswith(".")]
+        return [commit.label for commit in self._commits()]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The latest version, or an earlier one by its number, counted from 1."""
-        latest = len(self.labels())
-        if not latest:
+        commits = self._commits()
+        if not commits:
             raise CatalogError(f"no version has been written to the table at {self.path} yet")
-        version = latest if version is None else version
-        if not 1 <= version <= latest:
+        version = len(commits) if version is None else version
+        if not 1 <= version <= len(commits):
             raise CatalogError(f"the table at {self.path} has no version {version}")
-        schema = self._last_written.get(version)
+        whole = self._last_whole(version)
+        schema = self._last_written.get(whole)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self._folder(version))
+        rows = reader.parquet(self._folder(whole))
+        if whole == version:
+            return rows
+        folders = map(self._folder, range(whole + 1, version + 1))
+        upserted = self.spark.read.schema(rows.schema).parquet(*folders)
+        return _merged(rows, upserted, *commits[version - 1].merged_by)
 
-    def commit(self, rows: DataFrame, label: str) -> None:
-        """Make ``rows``, which may be derived from ``read()``, the table's content."""
-        version = len(self.labels()) + 1
-        rows.write.mode("overwrite").parquet(self._folder(version))
-        marker = f"{version:010d}-{quote(label, safe='')}"
-        files.touch(self.spark, files.join(self.path, "_commits", marker))
-        self._last_written = {version: rows.schema}
+    def commit(self, rows: DataFrame, label: str, check: Callable[[], None] | None = None) -> None:
+        """Make ``rows``, which may be derived from ``read()``, the table's content.
+
+        ``check`` runs once they are written. If it raises, the table stays as it was.
+        """
+        self._last_written = {self._write(rows, _Commit(label, ()), check): rows.schema}
+
+    def upsert(self, rows: DataFrame, key: str, ranking: Sequence[str], label: str) -> None:
+        """Offer ``rows``. Of all rows of a ``key``, the table holds the greatest by ``ranking``.
+
+        Only the offered rows are written and readers merge them in, so the cost follows their
+        number and not the table's size. Now and then the table is written whole again.
+        """
+        version = len(self._commits())
+        if not version:
+            self.commit(_greatest(rows, key, *ranking), label)
+        elif version - self._last_whole(version) >= MAX_PENDING_UPSERTS:
+            self.commit(_merged(self.read(), rows, key, *ranking), label)
+        else:
+            self._write(_greatest(rows, key, *ranking), _Commit(label, [key, *ranking]))
 
     def add_once(self, rows: DataFrame, keys: Sequence[str], label: str) -> None:
         """Add ``rows`` to a table of sums by ``keys``, unless ``label`` has been added before."""
@@ -57,5 +87,43 @@ class VersionedTable:
             sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
             self.commit(both.groupBy(*keys).agg(*sums), label)
 
+    def _commits(self) -> list[_Commit]:
+        # The markers are listed again only if someone has begun a version that is not yet known.
+        if not self._known or files.exists(self.spark, self._folder(len(self._known) + 1)):
+            names = files.list_names(self.spark, files.join(self.path, "_commits"))
+            markers = [name.split("-", 1) for name in names if not name.startswith(".")]
+            self._known = [_Commit(unquote(label), head.split("+")[1:]) for head, label in markers]
+        return self._known
+
+    def _write(self, rows: DataFrame, commit: _Commit, check: Callable | None = None) -> int:
+        version = len(self._commits()) + 1
+        rows.write.mode("overwrite").parquet(self._folder(version))
+        if check:
+            check()
+        head = "+".join([f"{version:010d}", *commit.merged_by])
+        marker = f"{head}-{quote(commit.label, safe='')}"
+        files.touch(self.spark, files.join(self.path, "_commits", marker))
+        self._known.append(commit)
+        return version
+
+    def _last_whole(self, version: int) -> int:
+        while self._known[version - 1].merged_by:
+            version -= 1
+        return version
+
     def _folder(self, version: int) -> str:
         return files.join(self.path, f"version-{version:010d}")
+
+
+def _greatest(rows: DataFrame, key: str, *ranking: str) -> DataFrame:
+    others = [name for name in rows.columns if name not in (key, *ranking)]
+    best = rows.groupBy(key).agg(F.max(F.struct(*ranking, *others)).alias("_best"))
+    return best.select(key, "_best.*").select(rows.columns)
+
+
+def _merged(stored: DataFrame, offered: DataFrame, key: str, *ranking: str) -> DataFrame:
+    """Only rows whose key is offered are ranked. The others pass through as they are."""
+    keys = offered.select(key).distinct()
+    contested = stored.join(keys, key, "left_semi").unionByName(offered)
+    merged = stored.join(keys, key, "left_anti").unionByName(_greatest(contested, key, *ranking))
+    return merged.select(stored.columns)

@@ -5,12 +5,14 @@ import json
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from screenlake import Catalog, CatalogError
 from screenlake.plans import exports, intake, queries, upkeep
-from screenlake.sources.schemas import ALIASES, RATINGS, READINGS, TITLES
+from screenlake.sources import versioned
+from screenlake.sources.schemas import ALIASES, PEOPLE, RATINGS, READINGS, TITLES
 from screenlake.sources.versioned import VersionedTable
-from tests.catalogs import START, typed, write_catalog, write_tsv
+from tests.catalogs import START, records, typed, write_catalog, write_tsv
 from tests.comparing import assert_rows
 
 
@@ -122,10 +124,13 @@ def test_titles_are_withdrawn_restored_and_versioned_over_several_dumps(spark, t
     assert_rows(stored(), [*after, ("gone", 1992, False, 3)])
 
 
-def test_a_dump_that_repeats_a_key_fails_its_confirmation(spark, tmp_path):
-    folder = write_catalog(tmp_path, {"title_basics_next": [{"tconst": "t1"}, {"tconst": "t1"}]})
-    with pytest.raises(CatalogError, match="repeats"):
-        queries.merge_title_dump(spark, folder)
+@pytest.mark.parametrize("keys", [["t1", "t1"], ["t1", "\\N"]])
+def test_a_dump_that_repeats_or_lacks_a_key_leaves_the_table_as_it_was(spark, tmp_path, keys):
+    tables = {"title_basics": [{"tconst": "t1"}], "title_basics_next": records("tconst", zip(keys))}
+    folder, output = write_catalog(tmp_path, tables), str(tmp_path / "stored")
+    with pytest.raises(CatalogError, match="repeats or lacks"):
+        queries.merge_title_dump(spark, folder, output)
+    assert_rows(VersionedTable(spark, output).read().select("tconst", "version"), [("t1", 1)])
 
 
 def test_region_totals_follow_each_dump_once(spark, tmp_path):
@@ -136,17 +141,72 @@ def test_region_totals_follow_each_dump_once(spark, tmp_path):
     table = VersionedTable(spark, tmp_path)
     upkeep.store_region_totals(table, first, aliases)
     for _ in range(2):
-        upkeep.refresh_region_totals(table, first, second, aliases, "february")
+        upkeep.refresh_region_totals(table, first, second, aliases)
         assert_rows(table.read(), [("US", 2, 1, 2, 1), ("UA", 1, 0, 1, 0), ("FR", 0, 1, 0, 1)])
-    upkeep.refresh_region_totals(table, second, second, aliases, "march")
+    upkeep.refresh_region_totals(table, second, second, aliases)
     assert_rows(table.read(), [("US", 1, 0, 0, 1), ("FR", 1, 0, 0, 1)])
 
 
+def test_successive_dumps_into_one_table_equal_a_recount(spark, tmp_path_factory):
+    output = str(tmp_path_factory.mktemp("totals"))
+    # The third step repeats the first, and the last does not start where the one before ended.
+    for old, new in [(1, 2), (2, 1), (1, 2), (1, 3)]:
+        tables = {
+            "title_basics": records("tconst isAdult", [(f"t{n}", "1") for n in range(old)]),
+            "title_basics_next": records("tconst isAdult", [(f"t{n}", "1") for n in range(new)]),
+            "title_akas": records("titleId region", [(f"t{n}", "US") for n in range(3)]),
+        }
+        folder = write_catalog(tmp_path_factory.mktemp("dump"), tables)
+        totals = queries.refresh_region_totals(spark, folder, output)
+        assert_rows(totals.select("old_total", "new_total"), [(old, new)])
+
+
+def test_two_halves_of_a_week_equal_the_whole(spark, tmp_path_factory):
+    output = tmp_path_factory.mktemp("ratings")
+    for half in ([(1, "84"), (2, "6.0")], [(3, "n/a"), (4, "9.0")]):
+        rows = [(n, "t1", rating, "1", START, START) for n, rating in half]
+        feed = {"rating_updates": records(" ".join(READINGS.columns), rows)}
+        folder = write_catalog(tmp_path_factory.mktemp("half"), feed)
+        current = queries.upsert_ratings(spark, folder, str(output))
+    assert_rows(current, [("t1", 9.0, 1, START)])
+    assert_rows(spark.read.parquet(str(output / "quarantine")).select("updateId"), [(1,), (3,)])
+
+
+def test_an_upsert_writes_only_its_own_rows_until_the_table_is_compacted(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(versioned, "MAX_PENDING_UPSERTS", 2)
+    table = VersionedTable(spark, tmp_path)
+    table.commit(spark.range(100).selectExpr("id", "5L AS time"), "start")
+    for key, time in [(1, 9), (2, 3), (100, 1), (1, 7)]:
+        table.upsert(spark.createDataFrame([(key, time)] * 2, ["id", "time"]), "id", ["time"], "")
+    written = [spark.read.parquet(str(path)).count() for path in sorted(tmp_path.glob("version*"))]
+    assert written == [100, 1, 1, 101, 1]
+    assert_rows(VersionedTable(spark, tmp_path).read().where("time <> 5"), [(1, 9), (100, 1)])
+    assert_rows(table.read(version=3).where("time <> 5"), [(1, 9)])
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_the_credits_of_a_huge_title_are_paged_by_several_tasks(spark):
+    credits = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, 'epic', string(id)) AS tconst",
+        "int(id) AS ordering",
+        "'n1' AS nconst",
+        "'actor' AS category",
+    )
+    pages = exports.title_credit_pages(credits, credits, typed(spark, PEOPLE, "", []), 300)
+    found = pages.withColumn("task", F.spark_partition_id()).where("tconst = 'epic'").collect()
+    found.sort(key=lambda row: row.page)
+    assert [len(row.credits) for row in found] == [300] * 33 + [100]
+    assert [each.ordering for row in found for each in row.credits] == list(range(0, 30_000, 3))
+    assert len({row.task for row in found}) > 4
+
+
 class StopsAtThirdVersion(VersionedTable):
-    def commit(self, rows, label):
+    def upsert(self, *arguments):
         if len(self.labels()) == 2:
             raise InterruptedError
-        super().commit(rows, label)
+        super().upsert(*arguments)
 
 
 def test_upserts_resume_and_ignore_late_readings(spark, tmp_path):

@@ -6,33 +6,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from screenlake.analyses.readings import latest_readings, usable_readings
+from screenlake.analyses.readings import usable_readings
+from screenlake.functions.periods import utc_day
 from screenlake.operators.joins import skew_join, union_all
 from screenlake.operators.ordered import in_group_order, previous
 from screenlake.sources import files
 from screenlake.sources.schemas import READINGS
+from screenlake.sources.scratch import ScratchTable
+from screenlake.sources.versioned import VersionedTable
 from screenlake.streaming.batches import BatchLog, each_batch, first_sightings, newest
 
 _EXACT = "decimal(22, 20)"
 _READING = ["updateId", "tconst", "observedAt", "averageRating"]
-_READING_SCHEMA = "updateId bigint, tconst string, observedAt timestamp, averageRating double"
+_IN_TIME = ["observedAt", "updateId"]
+_STEP_SCHEMA = (
+    "updateId bigint, tconst string, observedAt timestamp, averageRating double, "
+    "previous_rating double"
+)
 
 
 class RatingJumps:
     """Readings whose rating is at least ``min_jump`` away from that of the reading before.
 
-    A late reading takes its place in the order and changes the verdict on the one after it, so
-    readings are kept, and alerts that are disproved are withdrawn.
+    Readings that come in order are compared with a table of each title's latest one. A late
+    reading takes its place in the order and changes the verdict on the one after it, so all are
+    logged, and alerts that are disproved are withdrawn. The log is read only for late readings,
+    and only from their day on.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_jump: float = 0.5):
         self._folder, self._min_jump = folder, Decimal(str(min_jump))
-        self._readings = BatchLog(spark, files.join(folder, "readings"), _READING_SCHEMA)
-        self._alerts = BatchLog(
-            spark,
-            files.join(folder, "alerts"),
-            f"{_READING_SCHEMA}, previous_rating double, stands boolean",
-        )
+        self._latest = VersionedTable(spark, files.join(folder, "latest"))
+        self._steps = BatchLog(spark, files.join(folder, "readings"), f"{_STEP_SCHEMA}, day date")
+        alerts = files.join(folder, "alerts")
+        self._alerts = BatchLog(spark, alerts, f"{_STEP_SCHEMA}, stands boolean")
 
     def writer(self, readings: DataFrame) -> DataStreamWriter:
         usable = usable_readings(READINGS.typed(readings)).select(_READING)
@@ -45,27 +52,48 @@ class RatingJumps:
         )
 
     def _compare(self, batch: DataFrame, batch_id: int) -> None:
-        self._readings.write(batch, batch_id)
-        known = _neighbours(self._readings.read(before=batch_id), batch)
+        readings = batch.withColumn("is_new", F.lit(True))
+        if batch_id:
+            readings = readings.union(self._neighbours(batch, batch_id).select("*", F.lit(False)))
         steps = in_group_order(
-            batch.withColumn("is_new", F.lit(True)).union(known.withColumn("is_new", F.lit(False))),
+            readings,
             ["tconst"],
-            ["observedAt", "updateId"],
+            _IN_TIME,
             previous_rating=previous("averageRating"),
             follows_new=previous("is_new"),
-        )
+        ).where("is_new OR follows_new")
+        # Sorted by day, so that a scan from some day on skips the pages of those before.
+        dated = steps.select(*_READING, "previous_rating", utc_day("observedAt").alias("day"))
+        self._steps.write(dated.sortWithinPartitions("day"), batch_id)
+
         # In binary, 4.1 - 3.6 falls just short of 0.5.
         now = F.col("averageRating").cast(_EXACT)
         before = F.col("previous_rating").cast(_EXACT)
         stands = F.coalesce(F.abs(now - before) >= self._min_jump, F.lit(False))
-        verdicts = steps.withColumn("stands", stands).where("if(is_new, stands, follows_new)")
+        verdicts = steps.withColumn("stands", stands).where("stands OR NOT is_new")
         self._alerts.write(verdicts.select(*_READING, "previous_rating", "stands"), batch_id)
+        if len(self._latest.labels()) == batch_id:
+            self._latest.upsert(batch, "tconst", _IN_TIME, f"batch {batch_id}")
 
+    def _neighbours(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Of each title in the batch, the earlier batches' readings from the one before it on."""
+        starts = batch.groupBy("tconst").agg(F.min("observedAt").alias("first_new"))
+        is_late = F.col("first_new") <= F.col("observedAt")
+        latest = ScratchTable(
+            self._latest.read(version=batch_id).join(starts, "tconst"),
+            late_since=F.min(F.when(is_late, F.unix_date(utc_day("first_new")))),
+        )
+        in_order = latest.rows.where(~is_late).select(_READING)
+        if latest.measured["late_since"] is None:
+            return in_order
 
-def _neighbours(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """Of each title in the batch, the stored readings from the last one before its new ones."""
-    starts = batch.groupBy("tconst").agg(F.min("observedAt").alias("first_new"))
-    of_titles = skew_join(history, starts, "tconst")
-    is_earlier = F.col("observedAt") < F.col("first_new")
-    last_before = latest_readings(of_titles.where(is_earlier), ["tconst"], ["averageRating"])
-    return union_all(part.select(_READING) for part in (last_before, of_titles.where(~is_earlier)))
+        since = F.date_from_unix_date(F.lit(latest.measured["late_since"]))
+        recent = self._steps.read(before=batch_id).where(F.col("day") >= since)
+        late_titles = latest.rows.where(is_late).select("tconst", "first_new")
+        later = newest(skew_join(recent, late_titles, "tconst").where(is_late), ["updateId"])
+        # The first of them knows the rating before it. That stands in as a reading without a time.
+        openings = later.groupBy("tconst").agg(
+            F.min_by("previous_rating", F.struct(*_IN_TIME)).alias("averageRating"),
+            *(F.lit(None).alias(name) for name in _IN_TIME),
+        )
+        return union_all(part.select(_READING) for part in (in_order, later, openings))

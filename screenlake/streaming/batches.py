@@ -6,17 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from screenlake.operators.joins import union_all
 from screenlake.sources import files
 from screenlake.sources.schemas import Table
 from screenlake.sources.scratch import ScratchTable
 
-# Without a watermark, state grows with the feed, so it belongs on disk and not on the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# This many batches of a log are merged into one folder, and as many of those folders again.
+MERGED_AT_ONCE = 16
 
 
 def read_arrivals(
@@ -54,11 +50,9 @@ def each_batch(
     stateful steps thus run once, its size is known to the planner, and adaptive execution, which
     stateful streams switch off, can split hot keys in what ``handle`` does.
 
-    The checkpoint goes to ``folder``. A session that has chosen no state store is set to RocksDB.
+    The checkpoint goes to ``folder``. The state store is the one that the session has chosen.
     """
     spark = stream.sparkSession
-    for setting, value in _STATE_ON_DISK.items():
-        spark.conf.set(setting, spark.conf.get(setting, value))
 
     def handle_as_table(batch: DataFrame, batch_id: int) -> None:
         table = ScratchTable(batch)
@@ -77,21 +71,57 @@ def catch_up(writer: DataStreamWriter) -> None:
 
 
 class BatchLog:
-    """A Parquet table with one partition per batch, so that a replayed batch replaces itself."""
+    """A Parquet table with one partition per batch, so that a replayed batch replaces itself.
+
+    Batches are numbered from 0 without gaps. Finished ones are also merged into ever larger
+    folders, so a read opens a number of folders that grows only with the logarithm of theirs.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark, self._path, self._schema = spark, path, schema
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        size = 1
+        while batch_id and batch_id % (size * MERGED_AT_ONCE) == 0:
+            size *= MERGED_AT_ONCE
+        if size > 1 and not self._is_merged(batch_id - size, size):
+            finished = self._read_range(batch_id - size, batch_id)
+            finished.write.mode("overwrite").parquet(self._merged(batch_id - size, size))
         rows.write.mode("overwrite").parquet(self._partition(batch_id))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those ``before`` one, with their ``batch`` number."""
+        if before is None:
+            names = files.list_names(self._spark, self._path)
+            numbers = [int(name.partition("=")[2]) for name in names if name.startswith("batch=")]
+            before = max(numbers, default=-1) + 1
+        return self._read_range(0, before)
+
+    def _read_range(self, first: int, end: int) -> DataFrame:
         schema = f"{self._schema}, batch bigint"
-        if not files.exists(self._spark, self._path):
-            return self._spark.createDataFrame([], schema).where(F.lit(False))
-        rows = self._spark.read.schema(schema).parquet(self._path)
-        return rows if before is None else rows.where(F.col("batch") < before)
+        merged, single = [], []
+        while first < end:
+            sizes = [MERGED_AT_ONCE**level for level in range(end.bit_length(), 0, -1)]
+            fitting = (size for size in sizes if first % size == 0 and first + size <= end)
+            size = next((size for size in fitting if self._is_merged(first, size)), 1)
+            if size > 1:
+                merged.append(self._merged(first, size))
+            else:
+                single.append(self._partition(first))
+            first += size
+        parts = [self._spark.createDataFrame([], schema).where(F.lit(False))]
+        if merged:
+            parts.append(self._spark.read.schema(schema).parquet(*merged))
+        if single:
+            reader = self._spark.read.schema(schema).option("basePath", self._path)
+            parts.append(reader.parquet(*single))
+        return union_all(parts)
+
+    def _merged(self, first: int, size: int) -> str:
+        return files.join(f"{self._path}-merged", f"{first}-to-{first + size - 1}")
+
+    def _is_merged(self, first: int, size: int) -> bool:
+        return files.exists(self._spark, files.join(self._merged(first, size), "_SUCCESS"))
 
     def read_batch(self, batch_id: int) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(self._partition(batch_id))

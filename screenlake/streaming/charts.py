@@ -10,7 +10,7 @@ from screenlake.functions.lists import distinct_pieces
 from screenlake.operators.ranking import top_n_per_group
 from screenlake.sources import files
 from screenlake.sources.schemas import ALIASES, READINGS
-from screenlake.sources.scratch import ScratchTable
+from screenlake.sources.scratch import ScratchTable, materialize
 from screenlake.sources.versioned import VersionedTable
 from screenlake.streaming.batches import BatchLog, each_batch, newest
 
@@ -24,9 +24,11 @@ class AdultRegionChart:
         self._chart = VersionedTable(spark, files.join(folder, "chart"))
 
     def writer(self, aliases: DataFrame, titles: DataFrame) -> DataStreamWriter:
+        adult = materialize(titles.where("isAdult = 1").select("tconst", "isAdult"))
+
         def publish(batch: DataFrame, batch_id: int) -> None:
             label = f"batch {batch_id}"
-            self._totals.add_once(adult_release_totals(titles, batch), ["region"], label)
+            self._totals.add_once(adult_release_totals(adult, batch), ["region"], label)
             self._chart.commit(leading_regions(self._totals.read(), self._k), label)
 
         return each_batch(ALIASES.typed(aliases.select("titleId", "region")), publish, self._folder)

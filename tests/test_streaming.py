@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from screenlake import Catalog
 from screenlake.sources.schemas import ALIASES, CREDITS, RATINGS, READINGS, TITLES
+from screenlake.streaming import batches
 from screenlake.streaming.activity import AttentionBursts, DailyActivity
 from screenlake.streaming.alerts import RatingJumps
 from screenlake.streaming.batches import catch_up, each_batch, first_sightings, read_arrivals
@@ -209,6 +210,36 @@ def test_a_late_reading_withdraws_the_alert_that_it_disproves(spark, tmp_path):
     assert_rows(feed.deliver([reading(4, 15, "3.5")]), [(*alert[:3], 3.5, 4.1)])
 
 
+def test_readings_that_come_in_order_need_none_of_the_log(spark, tmp_path):
+    feed = Feed(spark, tmp_path, RatingJumps, READINGS)
+    feed.deliver([reading(1, 0, "3.0"), reading(2, 10, "3.2")])
+    logged = list((feed.folder / "readings").glob("*/*.parquet"))
+    for file in logged:
+        file.write_text("spoilt on purpose, so that reading it fails")
+    alert = (3, "t1", START + timedelta(minutes=20), 3.2, 4.0)
+    assert logged
+    assert_rows(feed.deliver([reading(3, 20, "4.0"), reading(4, 0, "9", "t2")]), [alert])
+
+
+def test_a_long_log_is_read_from_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "MERGED_AT_ONCE", 2)
+    log = batches.BatchLog(spark, str(tmp_path / "log"), "id bigint")
+    for batch in [0, 1, 2, 3, 4, 4, 5, 6]:
+        log.write(spark.range(batch, batch + 1, numPartitions=1), batch)
+    assert_rows(log.read(), [(batch, batch) for batch in range(7)])
+    assert_rows(log.read(before=3), [(batch, batch) for batch in range(3)])
+    folders = {file.split("/")[-2] for file in log.read().inputFiles()}
+    assert folders == {"0-to-3", "4-to-5", "batch=6"}
+
+
+def test_starting_a_stream_leaves_the_session_as_it_was(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    before = session.conf.getAll
+    each_batch(read_arrivals(session, tmp_path, READINGS), print, tmp_path / "job")
+    assert session.conf.getAll == before
+
+
 def test_text_files_are_accepted_only_with_the_tables_header(spark, tmp_path):
     titles = typed(spark, TITLES, "tconst isAdult", [("t1", "1")])
     job = AdultRegionChart(spark, str(tmp_path / "job"))

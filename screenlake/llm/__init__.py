@@ -4,10 +4,3 @@ Operators take documents with a ``doc_id`` and a ``text`` and return them with f
 Other columns pass through, whatever their names; one that has the name of a result is replaced.
 No rows in give no rows out.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -29,11 +29,6 @@ def digest(value: Column) -> Column:
     return F.substring(F.unhex(F.sha2(value, 256)), 1, 16)
 
 
-def lottery(*values: Column | str) -> Column:
-    """A number from 0 to 1 that looks random but depends on the values alone."""
-    return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)
-
-
 def derive(
     rows: DataFrame, value: Column, columns: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
@@ -78,13 +73,6 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return materialize(chosen.union(rows.where(F.col(key).isNull())))
 
 
-def bounded_sample(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
-    """At most ``size`` distinct rows, chosen by their content and so the same in every run."""
-    ticket = lottery(F.lit(seed), *rows.columns)
-    share = 2 * size / max(rows.count(), 1)
-    return rows.where(ticket < share).distinct().orderBy(ticket).limit(size)
-
-
 def pick(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     """The documents with these ids or, for ``left_anti``, the others; cheap to read repeatedly."""
     table = ScratchTable(ids.toDF(spare_name()))

@@ -9,13 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenlake.llm.arrays import offsets_of, over_texts, unfold
-from screenlake.llm.frames import derive, lottery
+from screenlake.llm.frames import derive
 from screenlake.llm.gru import Network, new_network, probabilities, train
 from screenlake.operators.joins import skew_join
 from screenlake.operators.ranking import top_n_per_group
-from screenlake.sources.scratch import materialize
+from screenlake.operators.sampling import lottery
+from screenlake.sources.scratch import ScratchTable
 
 UNDETERMINED = "und"
+MAX_LANGUAGES = 256
 
 _SNIPPET_BYTES = 48
 _SNIPPETS_PER_TEXT = 8
@@ -81,9 +83,11 @@ def fit_languages(
 
 def _snippets(docs: DataFrame, max_docs: int, seed: int) -> DataFrame:
     known = docs.where("lang IS NOT NULL").select("lang", "text")
-    sizes = materialize(known.groupBy("lang").count())
+    sizes = ScratchTable(known.groupBy("lang").count())
+    if sizes.count > MAX_LANGUAGES:
+        raise ValueError(f"lang has {sizes.count} values, and at most {MAX_LANGUAGES} are learned")
     drawn = (
-        skew_join(known.where(_has_letter()), sizes, "lang")
+        skew_join(known.where(_has_letter()), sizes.rows, "lang")
         .withColumn("ticket", lottery(F.lit(seed), "text"))
         .where(F.col("ticket") * F.col("count") < 2 * max_docs)
     )

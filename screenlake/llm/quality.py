@@ -5,8 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from screenlake.llm.frames import bounded_sample, derive, whole_text
+from screenlake.llm.frames import derive, whole_text
 from screenlake.llm.rules import RuleEnsemble, fit_rules
+from screenlake.operators.sampling import bounded_sample
 
 
 def text_statistics(text: Column) -> dict[str, Column]:

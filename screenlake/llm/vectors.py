@@ -22,8 +22,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from screenlake.llm.components import local_roots, smallest_reachable
-from screenlake.llm.frames import annotate, bounded_sample, digest, one_row_per_id
+from screenlake.llm.frames import annotate, digest, one_row_per_id
 from screenlake.operators.joins import skew_join
+from screenlake.operators.sampling import bounded_sample
 from screenlake.session import shuffle_partitions
 from screenlake.sources.scratch import ScratchTable, materialize
 

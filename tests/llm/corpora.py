@@ -13,7 +13,8 @@ SCHEMAS = {
     "embeddings": {"vec_id": "int64", "embedding": pa.list_(pa.float32()), "label": "int32"},
 }
 
-ODD_TEXTS = [None, None, "", "", " \t\x0b\x0c\r", "\n\n", "one", "ONE", "12 34", "\x00", "İß🎬 Σ\xa0é"]
+ODD_TEXTS = [None, None, "", "", " \t\x0b\x0c\r", "\n\n"]
+ODD_TEXTS += ["one", "ONE", "12 34", "\x00", "İß🎬 Σ\xa0é"]
 
 # Names that the operators use for columns of their own along the way.
 CLASHING = """
@@ -42,7 +43,8 @@ def arrow_table(name: str, rows) -> pa.Table:
 
 def frame(spark, name: str, rows):
     """A table from tuples of its first columns, or from a mapping of ids to texts."""
-    return spark.createDataFrame(arrow_table(name, rows.items() if isinstance(rows, dict) else rows))
+    tuples = rows.items() if isinstance(rows, dict) else rows
+    return spark.createDataFrame(arrow_table(name, tuples))
 
 
 def write_tables(folder: Path, tables: dict) -> str:
@@ -62,7 +64,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
     base, notice, item = prose("base", 120), prose("notice", 12), prose("item", 14)
     texts = [*ODD_TEXTS, prose("long", 40_000), "ab" * 2_000, "x" * 5_000]
     texts += [base] * 15 + [edited(base, 1 + number % 3, number) for number in range(15)]
-    texts += [f"{prose(n, 30)}\n{' ' * n}{notice.title() if n % 2 else notice}\r" for n in range(12)]
+    texts += [f"{prose(n, 30)}\n{' ' * n}{[notice, notice.title()][n % 2]}\r" for n in range(12)]
     texts += [f"{prose(n, 20)} {item.replace(' ', ', ')}! {prose(-n, 9)}" for n in range(20, 24)]
     texts += [prose(n, 40).upper().replace(" ", "!! ") for n in range(30, 50)]
     texts += [f'🎬 Token="{"5f" * 10}" AKIA{"Q7" * 8}, ask jo.1@example.org or 10.1.2.3', "é" * 199]
@@ -73,7 +75,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
     labelled = [(vector, label) for vector in vectors for label in (1, 1, 2, None)]
     return {
         "documents": [(i, t, langs[i % 3], sources[i % 6]) for i, t in zip(ids, texts)],
-        "labels": [(i, None if i % 7 == 0 else int("!!" not in str(t))) for i, t in zip(ids, texts)],
+        "labels": [(i, int("!!" not in str(t)) if i % 7 else None) for i, t in zip(ids, texts)],
         "benchmark": [(9, item), (10, item), (10, item), (2, "One"), (3, None), (4, "?")],
         "embeddings": [(number, *row) for number, row in enumerate(labelled)],
     }

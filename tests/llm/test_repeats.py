@@ -50,7 +50,8 @@ def test_an_index_is_carried_from_pass_to_pass_in_files(spark):
 def test_a_repeat_must_be_long_enough_and_within_documents(spark):
     texts = {1: "xabcdey", 2: "abcdez", 3: "pqrs", 4: "tpqrs", 5: "-lm", 6: "nop", 7: "lmnop"}
     texts |= {8: "ööö", 9: "!ééééé?", 10: "uuuuu", 11: "vvvvvv"}
-    removed = {1: ([(1, 6)], b"xy"), 2: ([(0, 5)], b"z"), 9: ([(1, 11)], b"!?"), 11: ([(0, 6)], b"")}
+    removed = {1: ([(1, 6)], b"xy"), 2: ([(0, 5)], b"z")}
+    removed |= {9: ([(1, 11)], b"!?"), 11: ([(0, 6)], b"")}
     expected = [(doc, *removed.get(doc, ([], text.encode()))) for doc, text in texts.items()]
     result = remove_repeats(frame(spark, "documents", texts).coalesce(1), length=5)
     assert_rows(result.select("doc_id", "removed_spans", "kept"), expected)

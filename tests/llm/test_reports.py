@@ -5,12 +5,14 @@ from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
+import duckdb
 import pytest
 
+from screenlake.definitions import defined_queries, definition
 from screenlake.llm import queries
 from tests.comparing import rows_of
 from tests.llm import by_definition
-from tests.llm.corpora import read_rows
+from tests.llm.corpora import SCHEMAS, read_rows
 
 COLUMNS = {
     "common_line_report": "doc_id:bigint,n_lines:bigint,n_dropped:bigint,kept_sha256:string",
@@ -63,6 +65,14 @@ def test_duplicates_are_as_defined(corpus, name):
     assert corpus.report(name) == getattr(by_definition, name)(corpus.texts)
 
 
+@pytest.mark.parametrize("name", defined_queries("llm"))
+def test_report_gives_the_rows_of_its_sql(corpus, name):
+    database = duckdb.connect()
+    for table in SCHEMAS:
+        database.execute(f"CREATE VIEW {table} AS FROM '{corpus.folder}/{table}.parquet'")
+    assert corpus.report(name) == sorted(database.sql(definition("llm", name)).fetchall())
+
+
 def test_secrets_are_as_defined(corpus):
     found = corpus.report("secret_report")
     assert [row[:5] for row in found] == by_definition.secret_report(corpus.texts)

@@ -38,7 +38,7 @@ def derive(
     expression into every later filter that refers to it.
     """
     name = spare_name()
-    widened = rows.withColumn(name, F.explode(F.array(value)))
+    widened = rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
     return widened.withColumns(dict(columns(F.col(name)))).drop(name)
 
 

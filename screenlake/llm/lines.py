@@ -149,8 +149,8 @@ def drop_common_lines(
     number does not affect the result. Given a ``folder``, the runs outlast the call: documents of
     earlier calls then count too, and keep the lines that they brought.
 
-    A null text is one empty line. Of rows that share a ``doc_id`` the one with the greatest text
-    is returned. Rows without an id neither count nor lose lines.
+    A null text counts as one empty line and stays null. Of rows that share a ``doc_id`` the one
+    with the greatest text is returned. Rows without an id neither count nor lose lines.
     """
     docs = one_row_per_id(docs)
     shares = [step / batches for step in range(batches)]
@@ -180,7 +180,8 @@ def drop_common_lines(
 
 def _without_dropped_lines(lines: Column) -> dict[str, Column]:
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped_lines")
+    rejoined = F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
     return {
-        "text": F.array_join(F.transform(kept, lambda number: lines[number]), "\n"),
+        "text": F.when(F.size("dropped_lines") > 0, rejoined).otherwise(F.col("text")),
         "n_lines": F.size(lines).cast("long"),
     }

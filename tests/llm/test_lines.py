@@ -27,7 +27,7 @@ def test_a_common_line_stays_only_in_its_last_document(spark, batches):
         (4, "", 1, [0]),
         (5, texts[5], 3, []),
         (6, texts[6], 5, []),
-        (7, "", 1, []),
+        (7, None, 1, []),
     ]
     cleaned = drop_common_lines(frame(spark, "documents", texts), batches=batches)
     assert_rows(cleaned.select("doc_id", "text", "n_lines", "dropped_lines"), expected)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenlake import build_session
+from screenlake.functions.values import quoted
 from screenlake.llm.decontamination import decontaminate
 from screenlake.llm.jaccard import drop_near_duplicates
 from screenlake.llm.lines import drop_common_lines
@@ -30,12 +31,12 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that five or more documents share from all but one, and correct ``n_chars``."""
-    cleaned = drop_common_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    edited = F.col("row").withField("text", F.col("text"))
+    names, others = list(map(quoted, docs.columns)), F.col("others")
+    packed = docs.select("doc_id", "text", F.struct(*names).dropFields("text").alias("others"))
     if "n_chars" in docs.columns:
-        edited = edited.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    row = F.when(F.size("dropped_lines") > 0, edited).otherwise(F.col("row"))
-    return cleaned.select(F.inline(F.array(row)))
+        length = F.when(F.size("dropped_lines") > 0, F.length("text"))
+        others = others.withField("n_chars", length.otherwise(others["n_chars"]))
+    return drop_common_lines(packed).select("text", F.inline(F.array(others))).select(*names)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from screenlake.operators.joins import TILE, fan_out_join, in_tiles, skew_join
 from screenlake.operators.pairs import matching_pairs, overlapping_sets
 from screenlake.operators.quantiles import histogram, quantile
 from screenlake.operators.ranking import count_up_to, first_missing, top_k, top_n_per_group
+from screenlake.operators.sampling import bounded_sample
 from tests.comparing import assert_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -143,6 +144,13 @@ def test_a_fan_out_join_equals_a_plain_one_and_is_cut_into_tiles(spark):
         assert side.groupBy("g", *TILE).count().where("count > 12").isEmpty()
 
 
+def test_a_sample_is_bounded_and_ignores_the_layout(spark):
+    rows = spark.range(5000).selectExpr("if(id % 3 = 0, 0, id) AS value")
+    sample = rows_of(bounded_sample(rows, 100))
+    assert len(set(sample)) == 100
+    assert_rows(bounded_sample(rows.repartition(3), 100), sample)
+
+
 def test_quantiles_interpolate_like_numpy(spark):
     rows = [row for row in skewed_rows(70) if row[2] is not None] + [("single", 0, 9)]
     shares = [0.0, 0.25, 0.5, 0.9, 1.0]

@@ -36,8 +36,8 @@ class LineRuns:
 
     All runs are bucketed alike, so joining a batch against them shuffles the batch alone. Once
     ``fan_in`` runs share a level they are merged into one of the next, which keeps their number
-    logarithmic. The folder can be opened again later: a run counts once it is complete, and until
-    a merged run covers it.
+    logarithmic. A given ``folder`` can be opened again later: a run counts once it is complete,
+    and until a merged run covers it. Covered runs are deleted only from a scratch folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, fan_in: int = 3):
@@ -45,7 +45,7 @@ class LineRuns:
             raise ValueError("fan_in must be at least 2")
         self._spark, self._fan_in = spark, fan_in
         self._folder = folder or new_path(spark, "line-runs")
-        self._written: set[Run] = set()
+        self._is_scratch = not folder
         self.runs = self._live_runs()
         self._buckets = self.runs[0].buckets if self.runs else shuffle_partitions(spark)
 
@@ -79,7 +79,7 @@ class LineRuns:
                 return
             merged = Run(level + 1, peers[0].first, peers[-1].last, self._buckets)
             self.runs[-len(peers) :] = [self._write(self.totals(peers), merged)]
-            for run in self._written.intersection(peers):
+            for run in peers if self._is_scratch else ():
                 system, location = files.locate(self._spark, self._path(run))
                 system.delete(location, True)
 
@@ -107,7 +107,6 @@ class LineRuns:
             table, format="parquet", mode="overwrite", path=self._path(run)
         )
         self._spark.sql(f"DROP TABLE {table}")
-        self._written.add(run)
         return run
 
     def _read(self, run: Run) -> DataFrame:

@@ -41,7 +41,6 @@ def test_runs_are_compacted_and_can_be_opened_again(spark, tmp_path):
     folder = tmp_path / "the corpus's runs"
     runs = LineRuns(spark, str(folder), fan_in=2)
     assert [add(runs, doc) for doc in (5, 9, 1)][1:] == [[(1, 0, 1)], [(1, 0, 1), (0, 2, 2)]]
-    assert sorted(path.name for path in folder.iterdir()) == sorted(run.name for run in runs.runs)
 
     # A run without its marker is what a job leaves behind that stopped while writing.
     (folder / runs.runs[-1]._replace(first=3, last=3).name).mkdir()

@@ -17,6 +17,7 @@ TEXTS = [
     "4111 1111 1111 1111, 4111111111111111, 123-45-6789, DE89 3704 0044 0532 0130 00",
     "10.0.200.7, then 10.0.200.8.",
     "kim@mail.example.com",
+    "Guten Tag, Frau Dr",
 ]
 
 
@@ -55,7 +56,7 @@ def test_names_keep_their_script(texts):
 
 
 def test_a_text_without_personal_data_stays(texts):
-    assert texts[1] == TEXTS[1]
+    assert (texts[1], texts[-1]) == (TEXTS[1], TEXTS[-1])
 
 
 def test_formats_stay(texts):
@@ -69,7 +70,7 @@ def test_one_entity_has_one_surrogate_however_and_wherever_it_is_written(texts):
     assert full == "1" + national and "5557209" not in full and " +44 " in texts[4]
 
 
-def test_checksums_stay_valid(texts):
+def test_card_and_account_numbers_stay_valid(texts):
     spaced, card, ssn, iban = texts[5].split(", ")
     assert digits(spaced) == card != "4111111111111111" and ssn != "123-45-6789"
     assert sum(sum(divmod(int(d) * (2 - i % 2), 10)) for i, d in enumerate(card)) % 10 == 0
@@ -79,7 +80,7 @@ def test_checksums_stay_valid(texts):
 
 def test_the_key_alone_decides(spark, texts):
     assert replaced(spark, "one key", partitions=5) == texts
-    assert set(replaced(spark, "another key")) & set(texts) == {TEXTS[1]}
+    assert set(replaced(spark, "another key")) & set(texts) == {TEXTS[1], TEXTS[-1]}
 
 
 def test_surrogates_are_distinct_and_unreal_even_where_there_is_little_room(spark):

@@ -36,6 +36,8 @@ from screenlake.sources.scratch import ScratchTable, materialize
 
 _WINDOWS_AT_ONCE = 1 << 15
 _COLLECTIONS_PER_TASK = 32
+# Text that repeats itself faster than this is not cut at every period, as pieces would be too many.
+_SHORTEST_PERIOD = 32
 _PIECES = (
     "array<struct<start: int, size: int, anchor: long, offset: int, piece: binary, loops: boolean>>"
 )
@@ -62,6 +64,9 @@ def _cut(texts: list[bytes], length: int, slack: int) -> pa.Array:
 
         opens = np.append(True, anchors[1:] != anchors[:-1])
         opens[edges[(edges >= first) & (edges < first + len(opens))] - first] = True
+        # Cutting after each occurrence of an anchor turns periodic text into equal pieces.
+        leaving = np.flatnonzero(hashes[: len(opens) - 1] == anchors[:-1])
+        opens[leaving[np.diff(leaving, append=len(hashes)) >= _SHORTEST_PERIOD] + 1] = True
         runs = np.flatnonzero(opens)
         which, part = unfold(-(-np.diff(runs, append=len(opens)) // (slack + 1)))
         starts = runs[which] + part * (slack + 1)

@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC, so that a result which depends on the zone shows it.
@@ -20,9 +21,17 @@ def spark(tmp_path_factory):
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
+    drop_cluster_defaults(session)
     return session
 
 
+def drop_cluster_defaults(session) -> None:
+    """Forget Hadoop's many default settings. Shipping them is much of the cost of a tiny job."""
+    session._jvm.org.apache.hadoop.mapred.JobConf()
+    session._jvm.org.apache.hadoop.hdfs.HdfsConfiguration()
+    session.sparkContext._jsc.hadoopConfiguration().clear()
+
+
 @pytest.fixture
 def configure(spark):
     """Change Spark settings until the end of the test."""

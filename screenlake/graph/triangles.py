@@ -77,7 +77,7 @@ def _with_common_neighbours(cohort_pairs: DataFrame, graph: CoStarGraph) -> Data
     )
     to_narrow = graph.links.selectExpr("cohort", "size", "other AS narrow")
     to_wide = graph.links.selectExpr("cohort", "other AS wide")
-    near = fan_out_join(materialize(oriented), to_narrow, ["narrow"])
+    near = fan_out_join(oriented, to_narrow, ["narrow"])
     return skew_join(near, to_wide, ["cohort", "wide"], "left_semi")
 
 

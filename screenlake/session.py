@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # One step of an iterative job compiles more classes than the 100 that Spark would keep.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, every stream would compile its classes anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Streams have no watermark, so their state grows with the feed and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

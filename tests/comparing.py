@@ -7,8 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from screenlake.sources.schemas import DELIVERIES, DUMP
-
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "array<string>": "VARCHAR[]"}
 
 
@@ -53,12 +51,11 @@ def assert_rows(result: DataFrame, expected, ordered: bool = False) -> None:
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process database with the raw tables of a catalogue folder as views."""
+    """An in-process database with the Parquet tables of a folder as views."""
     database = duckdb.connect()
-    for table in DUMP + DELIVERIES:
-        path = Path(folder, f"{table.name}.parquet")
+    for path in Path(folder).glob("*.parquet"):
         source = path / "*.parquet" if path.is_dir() else path
-        database.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{source}')")
+        database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{source}')")
     return database
 
 

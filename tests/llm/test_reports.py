@@ -5,14 +5,13 @@ from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
-import duckdb
 import pytest
 
 from screenlake.definitions import defined_queries, definition
 from screenlake.llm import queries
-from tests.comparing import rows_of
+from tests.comparing import duckdb_over, rows_of
 from tests.llm import by_definition
-from tests.llm.corpora import SCHEMAS, read_rows
+from tests.llm.corpora import read_rows
 
 COLUMNS = {
     "common_line_report": "doc_id:bigint,n_lines:bigint,n_dropped:bigint,kept_sha256:string",
@@ -67,10 +66,8 @@ def test_duplicates_are_as_defined(corpus, name):
 
 @pytest.mark.parametrize("name", defined_queries("llm"))
 def test_report_gives_the_rows_of_its_sql(corpus, name):
-    database = duckdb.connect()
-    for table in SCHEMAS:
-        database.execute(f"CREATE VIEW {table} AS FROM '{corpus.folder}/{table}.parquet'")
-    assert corpus.report(name) == sorted(database.sql(definition("llm", name)).fetchall())
+    expected = duckdb_over(corpus.folder).sql(definition("llm", name))
+    assert corpus.report(name) == sorted(expected.fetchall())
 
 
 def test_secrets_are_as_defined(corpus):

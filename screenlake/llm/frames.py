@@ -51,14 +51,14 @@ def annotate(
     """Add ``columns`` that are made from the row of ``findings`` whose first column is ``key``.
 
     They get that row as a struct, or null where there is none. The findings are written out
-    first, so Spark knows if they are small enough to broadcast and can split a hot key if not.
+    first, so that Spark can split a hot key. They grow with the corpus and are never broadcast.
     """
     key_name, found = spare_name(), spare_name()
     first, *others = findings.columns
     packed = materialize(findings).select(
         F.col(first).alias(key_name), F.struct(*others).alias(found)
     )
-    joined = rows.join(packed, key == F.col(key_name), "left")
+    joined = rows.join(packed.hint("merge"), key == F.col(key_name), "left")
     return joined.withColumns(dict(columns(F.col(found)))).drop(key_name, found)
 
 

@@ -228,17 +228,18 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     may be null or repeated. Texts without personal data, null ones included, stay as they are.
     """
     text = F.col("text")
-    affected = (
-        docs.select("text")
-        .where(entities.has_personal_data(text))
-        .withColumn("names", entities.name_words(text))
+    # Scanning twice is what spares the many texts without personal data from being shuffled.
+    is_affected = entities.has_personal_data(text).eqNullSafe(True)
+    clean, affected_rows = docs.where(~is_affected), materialize(docs.where(is_affected))
+    affected = materialize(
+        affected_rows.select("text", entities.name_words(text).alias("names"))
         .select(
             digest(text).alias("digest"),
             "names",
             F.regexp_extract_all(text, entities.mention_pattern(F.col("names")), 0).alias("all"),
         )
+        .distinct()
     )
-    affected = materialize(affected.distinct())
     mention, kind = F.col("mention"), F.col("kind")
     mentions = materialize(
         affected.select("digest", F.posexplode("all").alias("place", "mention"))
@@ -256,8 +257,10 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
         gaps = F.split(text, entities.mention_pattern(found["names"]))
         parts = F.zip_with(gaps, found["edits"]["written"], lambda a, b: F.concat_ws("", a, b))
         return {
-            "text": F.when(found.isNull(), text).otherwise(F.array_join(parts, "")),
+            "text": F.coalesce(F.array_join(parts, ""), text),
             "pii_kinds": F.coalesce(found["edits"]["kind"], F.array()),
         }
 
-    return annotate(docs, digest(text), edits.join(affected.drop("all"), "digest"), rewritten)
+    findings = edits.join(affected.drop("all"), "digest")
+    edited = annotate(affected_rows, digest(text), findings, rewritten)
+    return edited.union(clean.withColumn("pii_kinds", F.array()))

@@ -187,7 +187,7 @@ def find_contamination(
     Each row is scanned on its own, whatever its id. Null texts have no words. Items that share an
     id are listed once, and an item without an id hits words but is not listed.
     """
-    name = spare_name()
+    name = spare_name(docs, "found")
     found = _with_findings(docs, name, benchmark, width, max_broadcast_bytes)
     fields = found.schema[name].dataType.names
     return found.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
@@ -206,7 +206,7 @@ def decontaminate(
     """
     if remove not in ("documents", "spans"):
         raise ValueError("remove must be 'documents' or 'spans'")
-    name = spare_name()
+    name = spare_name(docs, "found")
     found = _with_findings(docs, name, benchmark, width, max_broadcast_bytes)
     if remove == "documents":
         return found.where(F.col(name)["n_hit"] == 0).drop(name)

@@ -1,6 +1,5 @@
 """DataFrame steps that the corpus operators share."""
 
-import uuid
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
@@ -14,9 +13,10 @@ from screenlake.sources.scratch import ScratchTable, materialize
 MAX_BROADCAST_IDS = 2_000_000
 
 
-def spare_name() -> str:
-    """A name for a temporary column, which no column of the caller has."""
-    return f"_{uuid.uuid4().hex}"
+def spare_name(rows: DataFrame, stem: str) -> str:
+    """A name for a temporary column, which no column of ``rows`` has."""
+    name = f"_{stem}"
+    return spare_name(rows, name) if name in map(str.lower, rows.columns) else name
 
 
 def whole_text() -> Column:
@@ -37,7 +37,7 @@ def derive(
     The value comes out of a generator, since the optimizer would copy a plain column's
     expression into every later filter that refers to it.
     """
-    name = spare_name()
+    name = spare_name(rows, "derived")
     widened = rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
     return widened.withColumns(dict(columns(F.col(name)))).drop(name)
 
@@ -53,7 +53,7 @@ def annotate(
     They get that row as a struct, or null where there is none. The findings are written out
     first, so that Spark can split a hot key. They grow with the corpus and are never broadcast.
     """
-    key_name, found = spare_name(), spare_name()
+    key_name, found = spare_name(rows, "key"), spare_name(rows, "found")
     first, *others = findings.columns
     packed = materialize(findings).select(
         F.col(first).alias(key_name), F.struct(*others).alias(found)
@@ -75,7 +75,7 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
 
 def pick(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     """The documents with these ids or, for ``left_anti``, the others; cheap to read repeatedly."""
-    table = ScratchTable(ids.toDF(spare_name()))
+    table = ScratchTable(ids.toDF(spare_name(docs, "picked")))
     listed = F.col("doc_id") == table.rows[0]
     if table.count <= MAX_BROADCAST_IDS:
         return docs.join(F.broadcast(table.rows), listed, how)

@@ -19,7 +19,7 @@ ODD_TEXTS += ["one", "ONE", "12 34", "\x00", "İß🎬 Σ\xa0é"]
 # Names that the operators use for columns of their own along the way.
 CLASHING = """
     a anchor b block cohort component count digest hash key kind line lines node original piece
-    pool row seed spans statistics ticket token _key_hash _slice
+    pool row seed spans statistics ticket token _derived _found __found _KEY _key_hash _picked
 """.split()
 
 

@@ -138,7 +138,10 @@ def _in_blocks(members: DataFrame, search: Search) -> ScratchTable:
 
 def _meeting_blocks(members: DataFrame) -> DataFrame:
     """The pairs of blocks that share a combination, other than within a settled cohort."""
-    postings = members.select(F.explode("combinations").alias("key"), "block.*").distinct()
+    # The members of a block are alike, so their combinations are pooled before they become rows.
+    pooled = F.array_distinct(F.flatten(F.collect_list("combinations"))).alias("keys")
+    blocks = members.groupBy("block").agg(pooled)
+    postings = materialize(blocks.select(F.explode("keys").alias("key"), "block.*"))
     cohorts = postings.select("key", F.col("cohort").alias("other")).distinct()
     # Cohorts are matched before their parts, so a settled one is never paired with itself.
     opposite = postings.join(cohorts, "key").where(

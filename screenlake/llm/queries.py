@@ -46,7 +46,7 @@ def common_line_report(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id",
         "n_lines",
         _count("dropped_lines").alias("n_dropped"),
-        F.sha2("text", 256).alias("kept_sha256"),
+        F.sha2(whole_text(), 256).alias("kept_sha256"),
     )
 
 

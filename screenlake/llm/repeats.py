@@ -9,6 +9,7 @@ the rest of a piece from there on is just its ending in the index.
 """
 
 import math
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,13 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenlake.llm.arrays import (
-    as_bytes,
     lists_of,
     offsets_of,
     over_texts,
     rolling_hashes,
     rolling_minima,
     unfold,
+    without_spans,
 )
 from screenlake.llm.bwt import MAX_STRING_BYTES, Index, build_indexes, longest_repeats, rows_of
 from screenlake.llm.frames import annotate, distinct_texts, one_row_per_id, pick
@@ -34,6 +35,7 @@ from screenlake.operators.joins import skew_join, union_all
 from screenlake.session import shuffle_partitions
 from screenlake.sources.scratch import ScratchTable, materialize
 
+_FAR = 1 << 62
 _WINDOWS_AT_ONCE = 1 << 15
 _COLLECTIONS_PER_TASK = 32
 # Text that repeats itself faster than this is not cut at every period, as pieces would be too many.
@@ -44,7 +46,6 @@ _PIECES = (
 _CONTENTS = (
     "array<struct<piece: binary, anchor: long, crowded: boolean, indexed: int, text: binary>>"
 )
-_RESULT = "struct<kept: binary, removed_spans: array<struct<start: long, end: long>>>"
 
 
 def _cut(texts: list[bytes], length: int, slack: int) -> pa.Array:
@@ -151,11 +152,13 @@ def _divide(texts: DataFrame, length: int, slack: int, collection_size: int) ->
     return _Division(places, twice, contents)
 
 
-def _merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
-    """The maximal runs that some spans cover."""
-    starts, ends = np.sort(starts), np.sort(ends)
-    gaps = np.flatnonzero(starts[1:] > ends[:-1])
-    return list(zip(np.append(starts[:1], starts[gaps + 1]), np.append(ends[gaps], ends[-1:])))
+def _merged(spans: DataFrame) -> DataFrame:
+    """Per ``doc_id``, the maximal ``runs`` that its spans from ``low`` to ``high`` cover."""
+    edges = [F.sort_array(F.collect_list(name)).alias(name) for name in ("low", "high")]
+    starts = "filter(low, (edge, i) -> i = 0 OR edge > high[i - 1])"
+    ends = "filter(high, (edge, i) -> i = size(low) - 1 OR edge < low[i + 1])"
+    runs = f"zip_with({starts}, {ends}, (a, b) -> struct(a AS start, b AS end)) AS runs"
+    return spans.groupBy("doc_id").agg(*edges).selectExpr("doc_id", runs)
 
 
 def _indexed_spans(divisions: list[_Division], length: int, collection_size: int) -> DataFrame:
@@ -165,8 +168,8 @@ def _indexed_spans(divisions: list[_Division], length: int, collection_size: int
         for row in (row for batch in batches for row in rows_of(batch)):
             spans = []
             for piece, repeats in zip(row["pieces"], longest_repeats(Index.stored_in(row))):
-                starts = np.flatnonzero(repeats >= length)
-                spans += [(piece, *span) for span in _merged(starts, starts + length)]
+                runs = re.finditer(b"\x01+", (repeats >= length).tobytes())
+                spans += [(piece, run.start(), run.end() + length - 1) for run in runs]
             if spans:
                 yield pa.record_batch(list(map(pa.array, zip(*spans))), ["piece", "low", "high"])
 
@@ -203,24 +206,17 @@ def _repeated_spans(texts: DataFrame, length: int, collection_size: int) -> Data
         texts = contents.rows.where("crowded").select(F.col("piece").alias("doc_id"), "text")
 
     indexed = _indexed_spans(divisions, length, collection_size)
-    spans = indexed.limit(0)
+    spans = None
     for places, twice, _ in reversed(divisions):
-        known = union_all([indexed, twice, spans.toDF(*indexed.columns)])
+        known = indexed.union(twice)
+        if spans:
+            known = known.union(_merged(spans).select("doc_id", F.inline("runs")))
         spans = skew_join(places, known, "piece").selectExpr(
             "doc_id", "start + low AS low", "start + high AS high"
         )
     return spans
 
 
-def _remove(texts: list[bytes], found: pa.Array) -> list[tuple]:
-    results = []
-    for text, spans in zip(texts, found):
-        runs = _merged(*(each.to_numpy() for each in spans.values.flatten())) if spans else []
-        edges = [0, *(edge for run in runs for edge in run), len(text)]
-        results.append((b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), runs))
-    return results
-
-
 def remove_repeats(docs: DataFrame, length: int = 400, collection_size: int = 384) -> DataFrame:
     """Add the ``removed_spans`` of each text, in UTF-8 bytes, and the bytes that are ``kept``.
 
@@ -236,21 +232,14 @@ def remove_repeats(docs: DataFrame, length: int = 400, collection_size: int = 38
     docs = one_row_per_id(docs)
     texts, copies = distinct_texts(docs.where(F.octet_length("text") >= length))
     # A text that has an exact copy is repeated from its start to its end, wherever that is.
-    copied = copies.selectExpr("explode(array(doc_id, original))", "0L", "bigint(NULL)").distinct()
-    found = (
-        _repeated_spans(texts, length, collection_size)
-        .union(copied)
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("low", "high")).alias("spans"))
-    )
+    copied = copies.select(F.explode(F.array("doc_id", "original")), F.lit(0), F.lit(_FAR))
+    found = _merged(_repeated_spans(texts, length, collection_size).union(copied.distinct()))
 
     def columns(row: Column) -> dict[str, Column]:
-        end = F.length(as_bytes(F.col("text")))
         spans = F.transform(
-            F.coalesce(row["spans"], F.array()),
-            lambda span: span.withField("high", F.coalesce(span["high"], end)),
+            F.coalesce(row["runs"], F.array()),
+            lambda run: run.withField("end", F.least(run["end"], F.octet_length("text"))),
         )
-        result = over_texts(_remove, _RESULT, F.col("text"), spans)
-        return {name: result[name] for name in ("kept", "removed_spans")}
+        return {"removed_spans": spans, "kept": without_spans(F.col("text"), spans)}
 
     return annotate(docs, F.col("doc_id"), found, columns)

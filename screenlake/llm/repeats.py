@@ -11,6 +11,7 @@ the rest of a piece from there on is just its ending in the index.
 import math
 import re
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,6 @@ from screenlake.llm.arrays import (
     over_texts,
     rolling_hashes,
     rolling_minima,
-    unfold,
     without_spans,
 )
 from screenlake.llm.bwt import MAX_STRING_BYTES, Index, build_indexes, longest_repeats, rows_of
@@ -38,48 +38,41 @@ from screenlake.sources.scratch import ScratchTable, materialize
 _FAR = 1 << 62
 _WINDOWS_AT_ONCE = 1 << 15
 _COLLECTIONS_PER_TASK = 32
-# Text that repeats itself faster than this is not cut at every period, as pieces would be too many.
-_SHORTEST_PERIOD = 32
 _PIECES = (
-    "array<struct<start: int, size: int, anchor: long, offset: int, piece: binary, loops: boolean>>"
+    "array<struct<start: int, size: int, anchor: long, offset: int, piece: binary, sequel: int>>"
 )
 _CONTENTS = (
-    "array<struct<piece: binary, anchor: long, crowded: boolean, indexed: int, text: binary>>"
+    "array<struct<piece: binary, anchor: long, crowded: boolean, offset: int, text: binary>>"
 )
 
 
 def _cut(texts: list[bytes], length: int, slack: int) -> pa.Array:
     """The pieces of each text, for anchors that are ``slack`` bytes shorter than a window.
 
-    ``piece`` is a digest of the content, and ``offset`` is where the anchor first occurs in it. A
-    piece ``loops`` if some window starts after that, as only then can two of its own be equal.
+    All windows of a piece first meet their anchor at its ``offset``, so no two of them are equal.
+    ``piece`` is a digest of the content. Periodic text gives the same piece over and over: only
+    the first is listed, and its ``sequel`` is the number of further bytes that the others cover.
     """
     data, bounds = b"".join(texts), offsets_of([len(text) for text in texts])
     window_ends = np.maximum(bounds[1:] - length + 1, bounds[:-1])
     edges = np.concatenate([bounds, window_ends])
-    found = [np.empty((4, 0), np.int64)]
+    found, digests = [np.empty((6, 0), np.int64)], []
     for first in range(0, len(data) - length + 1, _WINDOWS_AT_ONCE):
-        stretch = np.frombuffer(data[first : first + _WINDOWS_AT_ONCE + length - 1], np.uint8)
-        hashes = rolling_hashes(stretch, length - slack).view(np.int64)
-        anchors = rolling_minima(hashes, slack + 1)
-
-        opens = np.append(True, anchors[1:] != anchors[:-1])
-        opens[edges[(edges >= first) & (edges < first + len(opens))] - first] = True
-        # Cutting after each occurrence of an anchor turns periodic text into equal pieces.
-        leaving = np.flatnonzero(hashes[: len(opens) - 1] == anchors[:-1])
-        opens[leaving[np.diff(leaving, append=len(hashes)) >= _SHORTEST_PERIOD] + 1] = True
-        runs = np.flatnonzero(opens)
-        which, part = unfold(-(-np.diff(runs, append=len(opens)) // (slack + 1)))
-        starts = runs[which] + part * (slack + 1)
-        sizes = np.diff(starts, append=len(opens)) + length - 1
-        offsets = sliding_window_view(hashes, slack + 1)[starts].argmin(axis=1)
-        found.append(np.stack([first + starts, sizes, anchors[starts], offsets]))
-
-    pieces = np.concatenate(found, axis=1)
-    owners = np.searchsorted(bounds, pieces[0], "right") - 1
-    inside = pieces[0] < window_ends[owners]
-    (starts, sizes, anchors, offsets), owners = pieces[:, inside], owners[inside]
-    contents = (data[start:end] for start, end in zip(starts.tolist(), (starts + sizes).tolist()))
+        stretch = data[first : first + _WINDOWS_AT_ONCE + length - 1]
+        pieces = _anchored_runs(stretch, edges - first, length, slack)
+        pieces[0] += first
+        owners = np.searchsorted(bounds, pieces[0], "right") - 1
+        pieces = np.vstack([pieces, owners])[:, pieces[0] < window_ends[owners]]
+        starts, sizes, _, _, owners = pieces.tolist()
+
+        contents = (xxhash.xxh3_128_digest(data[at : at + size]) for at, size in zip(starts, sizes))
+        runs = [(piece, len(list(run))) for (_, piece), run in groupby(zip(owners, contents))]
+        places = offsets_of([count for _, count in runs])
+        sequels = pieces[0, places[1:] - 1] - pieces[0, places[:-1]]
+        found.append(np.vstack([pieces[:, places[:-1]], sequels]))
+        digests += [piece for piece, _ in runs]
+
+    starts, sizes, anchors, offsets, owners, sequels = np.concatenate(found, axis=1)
     return lists_of(
         owners,
         len(texts),
@@ -87,15 +80,28 @@ def _cut(texts: list[bytes], length: int, slack: int) -> pa.Array:
         size=sizes,
         anchor=anchors,
         offset=offsets,
-        piece=list(map(xxhash.xxh3_128_digest, contents)),
-        loops=sizes - length > offsets,
+        piece=digests,
+        sequel=sequels,
     )
 
 
+def _anchored_runs(data: bytes, cuts: np.ndarray, length: int, slack: int) -> np.ndarray:
+    """The starts, sizes, anchors and offsets of all pieces. New ones also start at the ``cuts``."""
+    hashes = rolling_hashes(np.frombuffer(data, np.uint8), length - slack).view(np.int64)
+    anchors = rolling_minima(hashes, slack + 1)
+    leaves_anchor = hashes[: len(anchors) - 1] == anchors[:-1]
+    opens = np.append(True, leaves_anchor | (anchors[1:] != anchors[:-1]))
+    opens[cuts[(cuts >= 0) & (cuts < len(opens))]] = True
+    starts = np.flatnonzero(opens)
+    sizes = np.diff(starts, append=len(opens)) + length - 1
+    offsets = sliding_window_view(hashes, slack + 1)[starts].argmin(axis=1)
+    return np.stack([starts, sizes, anchors[starts], offsets])
+
+
 def _contents(text: bytes, wanted: list[dict]) -> Iterator[tuple]:
     for each in wanted:
         content = text[each["start"] : each["start"] + each["size"]]
-        yield each["piece"], each["anchor"], each["crowded"], each["indexed"], content
+        yield each["piece"], each["anchor"], each["crowded"], each["offset"], content
 
 
 class _Division(NamedTuple):
@@ -110,26 +116,22 @@ class _Division(NamedTuple):
 def _divide(texts: DataFrame, length: int, slack: int, collection_size: int) -> _Division:
     cut = over_texts(lambda chunk: _cut(chunk, length, slack), _PIECES, F.col("text"))
     everything = ScratchTable(texts.select("doc_id", F.inline(cut)))
-    uses = F.sum(F.col("loops").cast("int") + 1).alias("uses")
-    shared = everything.rows.groupBy("anchor").agg(uses).where("uses > 1").drop("uses")
+    copies = F.expr("sum(if(sequel > 0, 2, 1)) AS copies")
+    shared = everything.rows.groupBy("anchor").agg(copies).where("copies > 1").drop("copies")
     places = materialize(skew_join(everything.rows, shared, "anchor"))
     everything.discard()
 
     distinct = materialize(
-        places.groupBy("anchor", "piece", "size", "offset", "loops").agg(
-            F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("place")
+        places.groupBy("anchor", "piece", "size", "offset").agg(
+            copies, F.min(F.struct("doc_id", "start")).alias("place")
         )
     )
-    rivals = (
-        distinct.groupBy("anchor")
-        .agg(F.count("*").alias("pieces"), F.max("loops").alias("any_loops"))
-        .where("pieces > 1 OR any_loops")
-    )
+    rivals = distinct.groupBy("anchor").agg(F.count("*").alias("pieces")).where("pieces > 1")
     request = F.struct(
         "piece",
         "anchor",
         ((F.col("pieces") > collection_size) & (slack > 0)).alias("crowded"),
-        F.expr("if(any_loops, size, offset + 1) AS indexed"),
+        "offset",
         "place.start",
         "size",
     )
@@ -180,8 +182,8 @@ def _indexed_spans(divisions: list[_Division], length: int, collection_size: int
     indexes = build_indexes(
         pieces.withColumn("collection", F.pmod(F.xxhash64("anchor"), F.lit(count)))
         .repartition(min(tasks, count), "collection")
-        .withColumn("head", F.expr("substr(text, 1, indexed)"))
-        .withColumn("rest", F.expr("substr(text, indexed + 1)"))
+        .withColumn("head", F.expr("substr(text, 1, offset + 1)"))
+        .withColumn("rest", F.expr("substr(text, offset + 2)"))
         .groupBy("collection")
         .agg(F.collect_list(F.struct("piece", "head", "rest")).alias("members"))
         .selectExpr("members.piece AS pieces", "members.head AS strings", "members.rest AS endings")
@@ -212,7 +214,7 @@ def _repeated_spans(texts: DataFrame, length: int, collection_size: int) -> Data
         if spans:
             known = known.union(_merged(spans).select("doc_id", F.inline("runs")))
         spans = skew_join(places, known, "piece").selectExpr(
-            "doc_id", "start + low AS low", "start + high AS high"
+            "doc_id", "start + low AS low", "start + high + sequel AS high"
         )
     return spans
 

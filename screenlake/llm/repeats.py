@@ -37,7 +37,7 @@ from screenlake.sources.scratch import ScratchTable, materialize
 
 _FAR = 1 << 62
 _WINDOWS_AT_ONCE = 1 << 15
-_COLLECTIONS_PER_TASK = 32
+_COLLECTIONS_PER_TASK = 8
 _PIECES = (
     "array<struct<start: int, size: int, anchor: long, offset: int, piece: binary, sequel: int>>"
 )

@@ -52,7 +52,7 @@ def secret_report(texts: dict) -> list[tuple]:
     rows = []
     for doc, text in texts.items():
         spans = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, pattern, group, least in patterns
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= least

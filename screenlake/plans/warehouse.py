@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from screenlake.functions.lists import distinct_pieces
 from screenlake.operators.joins import skew_join
 from screenlake.operators.ordered import number_rows
+from screenlake.operators.spread import KeySpread, tasks_for
 from screenlake.session import run_together
 from screenlake.sources import files
 from screenlake.sources.catalog import Catalog
 from screenlake.sources.schemas import CREDITS
 from screenlake.sources.versioned import VersionedTable
 
+_SHOWN = ["title_id", "person_id", "ordering", "category"]
+_PERSON = ["nconst", "primaryName", "unknown_person"]
+
 
 class StarSchema:
     """The versioned tables ``titles``, ``people``, ``genres``, ``title_genres`` and ``credits``.
@@ -54,19 +58,25 @@ class StarSchema:
         title_ids, person_ids, genre_ids = run_together(self._spark, load_dimension, dimensions)
         linked = skew_join(links.join(title_ids, "tconst"), genre_ids, "genre")
         self.title_genres.commit(linked.select("title_id", "genre_id"), label)
-        facts = skew_join(skew_join(credits.distinct(), title_ids, "tconst"), person_ids, "nconst")
-        self.credits.commit(facts.drop("tconst", "nconst"), label)
+        by_title, by_person = KeySpread(credits, ["tconst"]), KeySpread(credits, ["nconst"])
+        facts = by_title.join(credits, title_ids, distinct=True).drop("tconst")
+        self.credits.commit(by_person.join(facts, person_ids).drop("nconst"), label)
 
     def resolved_credits(self) -> DataFrame:
         """Each stored credit with its title and person; ``placeholder`` if either is one."""
+        credits, titles = self.credits.read(), self.titles.read()
+        tasks = tasks_for(titles)
         genre_lists = (
             skew_join(self.title_genres.read(), self.genres.read(), "genre_id")
+            .repartition(tasks, "title_id")
             .groupBy("title_id")
             .agg(F.sort_array(F.collect_list("genre")).alias("genres"))
         )
-        titles = self.titles.read().join(genre_lists, "title_id", "left")
+        titles = titles.repartition(tasks, "title_id").join(genre_lists, "title_id", "left")
         people = self.people.read().withColumnRenamed("placeholder", "unknown_person")
-        named = skew_join(skew_join(self.credits.read(), titles, "title_id"), people, "person_id")
+        # A title has more columns than a person, so it is added last and never shuffled per credit.
+        with_people = KeySpread(credits, ["person_id"]).join(credits.select(_SHOWN), people)
+        named = KeySpread(credits, ["title_id"]).join(with_people.select(*_SHOWN, *_PERSON), titles)
         return named.select(
             "tconst",
             "ordering",

@@ -8,7 +8,8 @@ from screenlake.functions.lists import distinct_pieces
 from screenlake.functions.text import words
 from screenlake.models import HOLDOUT_YEAR, time_split
 from screenlake.models.features import FEATURE, features_from, person_features
-from screenlake.operators.joins import skew_join, union_all
+from screenlake.operators.joins import union_all
+from screenlake.operators.spread import KeySpread
 from screenlake.sources.scratch import materialize
 
 
@@ -38,13 +39,15 @@ def predict_title_genres(
         )
     )
     training = examples.where(F.col("split") == "train")
+    by_title, by_feature = KeySpread(features, ["tconst"]), KeySpread(features, FEATURE)
+    labelled = by_title.join(features, training).select(
+        "tconst", *FEATURE, F.posexplode("genres").alias("pos", "genre")
+    )
     # Every training title has exactly one first genre, so those count a feature's titles.
+    counts = {"titles": F.count("*"), "listed_first": F.count_if(F.col("pos") == 0)}
     confidence = F.max("titles") / (F.sum("listed_first") + prior_titles)
     ballots = (
-        skew_join(features, training, "tconst")
-        .select(*FEATURE, F.posexplode("genres").alias("pos", "genre"))
-        .groupBy(*FEATURE, "genre")
-        .agg(F.count("*").alias("titles"), F.count_if(F.col("pos") == 0).alias("listed_first"))
+        by_feature.sums(labelled, "genre", **counts)
         .groupBy(*FEATURE)
         .agg(
             key_of_highest("genre", "titles").alias("genre"),
@@ -53,16 +56,13 @@ def predict_title_genres(
         )
     )
     winners = (
-        skew_join(features, ballots, FEATURE)
-        .groupBy("tconst", "genre")
-        .agg(F.sum("weight").alias("weight"))
+        by_title.sums(by_feature.join(features, ballots), "genre", weight=F.sum("weight"))
         .groupBy("tconst")
         .agg(key_of_highest("genre", "weight").alias("genre"))
     )
     predicted = F.coalesce("genre", _commonest_genre(training).scalar())
-    return examples.join(winners, "tconst", "left").select(
-        "tconst", "split", predicted.alias("predicted_genre")
-    )
+    voted = by_title.by_key(examples).join(winners, "tconst", "left")
+    return voted.select("tconst", "split", predicted.alias("predicted_genre"))
 
 
 def _commonest_genre(examples: DataFrame) -> DataFrame:

@@ -11,8 +11,11 @@ from screenlake.functions.text import words
 from screenlake.operators.joins import skew_join
 from screenlake.operators.ordered import in_group_order, number_rows, position
 from screenlake.operators.ranking import top_k, top_n_per_group
+from screenlake.operators.spread import KeySpread, tasks_for
+from screenlake.session import shuffle_partitions
 from screenlake.sources import files
 from screenlake.sources.schemas import CREDITS
+from screenlake.sources.scratch import ScratchTable
 from screenlake.sources.sinks import publish_csv, publish_parquet
 
 _CREDIT = ["ordering", "nconst", "category"]
@@ -61,8 +64,9 @@ def title_records(
         F.sort_array(F.collect_set("region")).alias("regions")
     )
 
+    teams = _listed(_named_credits(credits, people), tasks_for(credits), "tconst")
     records = titles
-    for part in (ratings, series, regions, _listed(_named_credits(credits, people), "tconst")):
+    for part in (ratings, series, regions, teams):
         records = records.join(part, "tconst", "left")
     return records.select(
         "tconst",
@@ -81,30 +85,45 @@ def title_credit_pages(
     """The ``credits`` of ``title_records``, cut into pages that are numbered from 1.
 
     No row and no task holds all credits of a huge title. A title without credits has no page.
+    Only the credits of titles that may need several pages are numbered.
     """
-    named = _named_credits(skew_join(credits, titles, "tconst", "left_semi"), people)
+    credits = credits.where(F.col("tconst").isNotNull())
+    tasks, sizes = tasks_for(credits), credits.groupBy("tconst").count()
+    long = ScratchTable(sizes.where(F.col("count") > page_size).select("tconst"))
+    on_one_page = _named_credits(skew_join(credits, long.rows, "tconst", "left_anti"), people)
+    pages = (
+        _listed(on_one_page, tasks, "tconst")
+        .join(titles.select("tconst").repartition(tasks, "tconst"), "tconst", "left_semi")
+        .selectExpr("tconst", "1L AS page", "credits")
+    )
+    if not long.count:
+        return pages
+
+    known = long.rows.join(titles, "tconst", "left_semi")
+    named = _named_credits(skew_join(credits, known, "tconst", "left_semi"), people)
     keyed = named.withColumn("order", F.struct(*_credit_order()))
     placed = in_group_order(keyed, ["tconst"], ["order"], place=position())
-    return _listed(placed.withColumn("page", F.ceil(F.col("place") / page_size)), "tconst", "page")
+    paged = placed.withColumn("page", F.ceil(F.col("place") / page_size))
+    many = max(tasks, shuffle_partitions(credits.sparkSession))
+    return pages.union(_listed(paged, many, "tconst", "page"))
 
 
 def _named_credits(credits: DataFrame, people: DataFrame) -> DataFrame:
-    distinct = credits.select("tconst", *_CREDIT).distinct()
-    names = people.select("nconst", "primaryName")
-    return CREDITS.typed(skew_join(distinct, names, "nconst", "left"))
+    credits, names = credits.select("tconst", *_CREDIT), people.select("nconst", "primaryName")
+    return CREDITS.typed(KeySpread(credits, ["nconst"]).join(credits, names, "left", distinct=True))
 
 
 def _credit_order() -> list[Column | str]:
     return [key for name in _CREDIT for key in (F.col(name).isNull(), name)]
 
 
-def _listed(credits: DataFrame, *keys: str) -> DataFrame:
+def _listed(credits: DataFrame, tasks: int, *keys: str) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct(*_credit_order(), "primaryName")))
     entries = F.transform(
         in_order, lambda entry: F.struct(*(entry[name] for name in [*_CREDIT, "primaryName"]))
     )
     # Lists do not shrink when combined early, so plain rows are the cheaper thing to shuffle.
-    return credits.repartition(*keys).groupBy(*keys).agg(entries.alias("credits"))
+    return credits.repartition(tasks, *keys).groupBy(*keys).agg(entries.alias("credits"))
 
 
 def build_search_index(

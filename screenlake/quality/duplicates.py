@@ -1,14 +1,18 @@
 """Titles and people that were entered more than once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenlake.functions.aggregates import key_of_highest
 from screenlake.functions.text import folded
 from screenlake.operators.joins import fan_out_join, skew_join
 from screenlake.operators.pairs import matching_pairs
+from screenlake.operators.spread import KeySpread
 from screenlake.sources.scratch import materialize
 
+# Half of a name has about eight patterns.
+_HALVES_PER_TASK = 125_000
+
 
 def duplicate_titles(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     """Titles that share type, year and name with another, and the most-voted entry to keep.
@@ -40,14 +44,7 @@ def likely_duplicate_people(people: DataFrame) -> DataFrame:
     """
     known = people.dropna(subset=["nconst", "birthYear", "primaryName"])
     named = materialize(known.select("nconst", "birthYear", folded("primaryName").alias("name")))
-    # Even slots lie between characters, odd slots on them.
-    slot = F.explode(F.sequence(F.lit(0), 2 * F.length("name")))
-    head = F.left("name", F.shiftright("slot", 1))
-    tail = F.substr("name", F.shiftright(F.col("slot") + 3, 1))
-    spellings = named.select("birthYear", "name").distinct()
-    patterns = spellings.withColumn("slot", slot).select(
-        "birthYear", F.xxhash64(head, tail).alias("pattern"), "name"
-    )
+    patterns = materialize(_shared_patterns(named.select("birthYear", "name").distinct()))
     slips = (
         matching_pairs(patterns, ["pattern", "birthYear"], "name")
         .select("birthYear", F.col("a.name").alias("name"), F.col("b.name").alias("other_name"))
@@ -64,3 +61,34 @@ def likely_duplicate_people(people: DataFrame) -> DataFrame:
         "a.nconst", "b.nconst", "birthYear", F.lit(0)
     )
     return misspelt.union(namesakes).toDF("nconst_a", "nconst_b", "birthYear", "distance")
+
+
+def _shared_patterns(spellings: DataFrame) -> DataFrame:
+    """Each ``birthYear``, ``pattern`` and ``name``, less patterns that only one name can have.
+
+    A wildcard leaves one half of its pattern intact. Names are shuffled by those halves, of which
+    each has four, and their many patterns are then made and counted within a task. Under a half
+    that is too common for one task, all patterns are kept.
+    """
+    # The wildcard ``replaces`` one character or none, at a place from ``first`` to ``last``.
+    halves = (
+        materialize(spellings)
+        .selectExpr("*", "explode(array(0, 1)) AS replaces")
+        .selectExpr("*", "length(name) + 1 - replaces AS size", "shiftright(size, 1) AS middle")
+        .selectExpr(
+            "*",
+            "stack(2, left(name, middle), middle, size - 1,"
+            " right(name, size - middle), 0, middle - 1) AS (intact, first, last)",
+        )
+        .where("first <= last")
+        .withColumn("half", F.xxhash64("birthYear", "intact", "first", "last"))
+    )
+
+    def patterns(rows: DataFrame) -> DataFrame:
+        pattern = F.expr("xxhash64(left(name, place), substr(name, place + replaces + 1))")
+        places = rows.withColumn("place", F.explode(F.sequence("first", "last")))
+        return places.select("half", "birthYear", pattern.alias("pattern"), "name")
+
+    common, others = map(patterns, KeySpread(halves, ["half"], _HALVES_PER_TASK).split(halves))
+    counted = others.withColumn("names", F.count("*").over(Window.partitionBy("pattern", "half")))
+    return counted.where("names > 1").drop("names").union(common).drop("half")
